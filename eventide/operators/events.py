@@ -270,10 +270,13 @@ def session_summary_by_day(ev: DataFrame) -> DataFrame:
     df = _narrow(ev, ["session_id"], F.col("session_id").isNotNull())
     s = df.groupBy("session_id").agg(F.min("time").alias("t0"), F.max("time").alias("t1"),
                                      F.count(F.lit(1)).alias("n"))
-    dur = (F.unix_micros("t1") - F.unix_micros("t0")) / 1e6
+    dur_us = F.unix_micros("t1") - F.unix_micros("t0")
+    n = F.count(F.lit(1))
+    # Integer sums divided once, so the means do not depend on summation order.
     return (s.groupBy(F.to_date("t0").alias("day"))
-             .agg(F.count(F.lit(1)).alias("sessions"), F.avg("n").alias("avg_events"),
-                  F.count_if(F.col("n") == 1).alias("bounces"), F.avg(dur).alias("avg_duration_s")))
+             .agg(n.alias("sessions"), (F.sum("n").cast("double") / n).alias("avg_events"),
+                  F.count_if(F.col("n") == 1).alias("bounces"),
+                  (F.sum(dur_us).cast("double") / n / 1e6).alias("avg_duration_s")))
 
 
 # ---------------------------------------------------------------- live counters

@@ -278,8 +278,9 @@ def session_summary_by_day(spark, base):
 
 SESSION_SUMMARY_BY_DAY_SQL = f"""WITH {_EV},
 s AS (SELECT session_id, min(t) AS t0, max(t) AS t1, count(*) AS n FROM ev WHERE session_id IS NOT NULL GROUP BY 1)
-SELECT CAST(t0 AS DATE) AS day, count(*) AS sessions, avg(n) AS avg_events, count(*) FILTER (WHERE n = 1) AS bounces,
-       avg((epoch_us(t1) - epoch_us(t0)) / 1e6) AS avg_duration_s
+SELECT CAST(t0 AS DATE) AS day, count(*) AS sessions, sum(n)::DOUBLE / count(*) AS avg_events,
+       count(*) FILTER (WHERE n = 1) AS bounces,
+       sum(epoch_us(t1) - epoch_us(t0))::DOUBLE / count(*) / 1e6 AS avg_duration_s
 FROM s GROUP BY 1"""
 
 

@@ -133,25 +133,12 @@ def stream_latency_stats(spark, base, root=None, max_files_per_trigger=None, n=1
     return _changelog_job(spark, root, "latency_stats", sj.latency_stats(stream, n), ["endpoint"])
 
 
-def current_sessions(log: DataFrame) -> DataFrame:
-    """Sessions from the session changelog, minus rows superseded by a merge.
-
-    A superseded session lies inside a later, larger session of the same user.
-    Sorting a user's session rows by start, a row is superseded when an earlier-
-    starting row (or a row with the same start and more events) reaches its end."""
-    w = Window.partitionBy("user_id").orderBy("session_start", F.desc("session_end"), F.desc("events"))
-    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return (log.withColumn("_reach", reach)
-               .filter(F.col("_reach").isNull() | (F.col("_reach") < F.col("session_start")))
-               .drop("_reach"))
-
-
-def stream_sessionize(spark, base, root=None, max_files_per_trigger=None, gap="30 minutes"):
+def stream_sessionize(spark, base, root=None, max_files_per_trigger=None, gap="30m"):
     """User sessions split by more than ``gap`` of inactivity, from the event stream."""
     root = _setup(spark, "sessionize", root)
     stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    log = _changelog_job(spark, root, "sessions", sj.sessions(stream, gap), ["user_id", "window_start"])
-    return current_sessions(log).select("user_id", "session_start", "session_end", F.col("events").cast("bigint"))
+    log = _changelog_job(spark, root, "sessions", sj.sessions(stream, gap), ["user_id", "session_start"])
+    return log.filter(~F.col("deleted")).select("user_id", "session_start", "session_end", "events")
 
 
 def stream_dedupe_events(spark, base, root=None, max_files_per_trigger=None, within="5s"):

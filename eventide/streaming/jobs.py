@@ -94,16 +94,65 @@ def page_users(stream: DataFrame) -> DataFrame:
                   .dropDuplicates(["page", "user_id"]))
 
 
-def sessions(stream: DataFrame, gap: str = "30 minutes", lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Per user session windows: start, last event time and events (update mode).
-
-    A session that later merges with another is re-emitted under its new start; the
-    superseded row is removed when the table is read (see ``current_sessions``)."""
-    df = distinct_events(stream.select("event_id", "time", "user_id"), lateness).filter(F.col("user_id").isNotNull())
-    return (df.groupBy("user_id", F.session_window("time", gap).alias("s"))
-              .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
-                   F.count(F.lit(1)).alias("events"))
-              .select("user_id", F.col("s.start").alias("window_start"), "session_start", "session_end", "events"))
+SESSION_STATE = T.StructType([T.StructField("s0", T.ArrayType(T.LongType())),
+                              T.StructField("s1", T.ArrayType(T.LongType())),
+                              T.StructField("n", T.ArrayType(T.LongType()))])
+SESSION_OUT = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
+                            T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
+                            T.StructField("deleted", T.BooleanType())])
+
+
+def _session_update(gap_us: int, horizon_us: int):
+    # Everything the function uses is defined inside it, so Python workers need only
+    # pandas, not this package.
+    def merge(spans):
+        out = []
+        for a, b, n in sorted(spans):
+            if out and a - out[-1][1] <= gap_us:
+                out[-1][1] = max(out[-1][1], b)
+                out[-1][2] += n
+            else:
+                out.append([a, b, n])
+        return [tuple(x) for x in out]
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        old = list(zip(*state.get)) if state.exists else []
+        spans = list(old)
+        for pdf in pdfs:
+            spans.extend((t, t, 1) for t in pdf["_u"].tolist())
+        new = merge(spans)
+        before, after = set(old), set(new)
+        rows = [(s0, s1, n, False) for s0, s1, n in new if (s0, s1, n) not in before]
+        gone = {s0 for s0, _, _ in old} - {s0 for s0, _, _ in new}
+        rows += [(s0, s0, 0, True) for s0 in sorted(gone)]
+        if new:
+            top = max(b for _, b, _ in new)
+            new = [x for x in new if x[1] >= top - horizon_us]
+            state.update(([x[0] for x in new], [x[1] for x in new], [x[2] for x in new]))
+        if rows:
+            to_ts = lambda u: pd.Timestamp(u, unit="us", tz="UTC")
+            yield pd.DataFrame({"user_id": [key[0]] * len(rows),
+                                "session_start": [to_ts(r[0]) for r in rows],
+                                "session_end": [to_ts(r[1]) for r in rows],
+                                "events": [r[2] for r in rows], "deleted": [r[3] for r in rows]})
+
+    return update
+
+
+def sessions(stream: DataFrame, gap: str = "30m", lateness: str = "7d") -> DataFrame:
+    """Per user sessions broken by more than ``gap`` of inactivity (update mode).
+
+    State per user is its sessions (start, end, events) within ``lateness`` of its
+    newest event, so a late event is placed by its time and may extend or join
+    sessions.  Each change is emitted: the new or grown session, and a ``deleted``
+    row for a session start that no longer exists after a merge."""
+    g = tu.micros(tu.period(gap))
+    h = tu.micros(tu.period(lateness))
+    df = (stream.select("event_id", "time", "user_id").filter(F.col("user_id").isNotNull())
+                .withWatermark("time", "7 days").dropDuplicates(["event_id", "time"])
+                .select("user_id", F.unix_micros("time").alias("_u")))
+    return df.groupBy("user_id").applyInPandasWithState(_session_update(g, h), SESSION_OUT, SESSION_STATE, "update",
+                                                        GroupStateTimeout.NoTimeout)
 
 
 # ------------------------------------------------------------------ latency buffers
