@@ -5,8 +5,9 @@ A rule fires at tick T (a whole UTC minute) when the mean of its metric over
 ``(T - window_minutes, T]`` compares true with its threshold.  Samples are first
 summed per metric and *ceiling* minute: a sample at ``s`` lies in ``(T - w, T]``
 exactly when its ceiling minute lies in ``[T - w + 1 min, T]``.  Per rule, the window
-sums then become differences of running sums over a minute grid, so the work after
-the first aggregation grows with the number of minutes, never with the samples.
+sum only changes at minutes where samples enter or leave it, so evaluation works on
+those change points (segments of constant state), never on the raw samples and never
+on a dense grid of every minute unless per-tick rows are asked for.
 """
 
 from __future__ import annotations
@@ -53,71 +54,89 @@ def firing_expr(mean: Column, cond: Column, threshold: Column) -> Column:
     return out
 
 
-def evaluate_minutes(rules: DataFrame, sums: DataFrame, first_tick, last_tick) -> DataFrame:
-    """Evaluate enabled rules at every whole minute from ``first_tick`` to ``last_tick``
-    against per-minute sums (output of :func:`minute_sums`).
-
-    Returns rule_id, tick, samples, mean_value (NULL without samples) and firing."""
-    t0 = minute_index(tu.ts(first_tick))
-    t1 = minute_index(tu.ts(last_tick))
+def _enabled(rules: DataFrame) -> DataFrame:
     r = rules.filter(F.col("enabled")).select(
         F.col("id").alias("rule_id"), "metric_name", "condition", "threshold",
         F.col("window_minutes").cast("bigint").alias("w"))
-    r = small_side(r)
-    # Grid of minutes per rule: every tick, plus the w minutes before the first tick
-    # whose running sum is subtracted.
-    grid = r.select("rule_id", "w", F.explode(F.sequence(t0 - F.col("w"), t1)).alias("m"))
-    lo = t0 - F.lit(1)
-    data = (sums.join(r.select("metric_name", "rule_id", "w"), "metric_name")
-                .filter((F.col("m") > lo - F.col("w")) & (F.col("m") <= t1))
-                .select("rule_id", "m", "s", "c"))
-    rows = (grid.select("rule_id", "m", F.lit(None).cast("decimal(38,9)").alias("s"), F.lit(0).cast("bigint").alias("c"))
-                .unionByName(data.select("rule_id", "m", F.col("s").cast("decimal(38,9)"), "c"))
-                .groupBy("rule_id", "m").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
-    # One row per rule and minute: the running sums are bounded by the minute span.
-    w = Window.partitionBy("rule_id").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    run = (rows.withColumn("ps", F.sum(F.coalesce("s", F.lit(0).cast("decimal(38,9)"))).over(w))
-               .withColumn("pc", F.sum("c").over(w)))
-    back = run.select(F.col("rule_id").alias("rb"), F.col("m").alias("mb"), F.col("ps").alias("ps0"),
-                      F.col("pc").alias("pc0"))
-    ticks = (run.filter((F.col("m") >= t0) & (F.col("m") <= t1))
-                .join(r.select("rule_id", "w", "condition", "threshold"), "rule_id")
-                .join(back, (F.col("rule_id") == F.col("rb")) & (F.col("mb") == F.col("m") - F.col("w")))
-                .select("rule_id", "m", "condition", "threshold",
-                        (F.col("pc") - F.col("pc0")).alias("samples"), (F.col("ps") - F.col("ps0")).alias("sum")))
-    mean = F.when(F.col("samples") > 0, F.col("sum").cast("double") / F.col("samples"))
-    return ticks.select(
-        "rule_id", F.timestamp_micros(F.col("m") * F.lit(MINUTE)).alias("tick"),
-        F.col("samples").cast("bigint").alias("samples"), mean.alias("mean_value"),
-        firing_expr(mean, F.col("condition"), F.col("threshold")).alias("firing"))
+    return small_side(r)
+
+
+def segments(rules: DataFrame, sums: DataFrame, first_tick, last_tick) -> DataFrame:
+    """Per enabled rule, the ticks from ``first_tick`` to ``last_tick`` cut into
+    segments ``[m0, m1)`` (minute indexes) over which the window sum and count do
+    not change.
+
+    A sample minute ``m`` enters the window of tick ``m`` and leaves it at tick
+    ``m + w``; running sums over these change points give each segment's sum and
+    count.  The change points per rule are at most twice the minutes with samples,
+    so no dense minute grid is built.  Returns rule_id, m0, m1, samples,
+    mean_value and firing."""
+    t0 = minute_index(tu.ts(first_tick))
+    t1 = minute_index(tu.ts(last_tick))
+    r = _enabled(rules)
+    d = (sums.join(r.select("metric_name", "rule_id", "w"), "metric_name")
+             .filter((F.col("m") > t0 - F.col("w")) & (F.col("m") <= t1))
+             .select("rule_id", "m", "w", F.col("s").cast("decimal(38,9)").alias("s"), "c"))
+    zero = F.lit(0).cast("decimal(38,9)")
+    marks = (d.select("rule_id", F.col("m").alias("x"), "s", "c")
+              .unionByName(d.select("rule_id", (F.col("m") + F.col("w")).alias("x"), (-F.col("s")).alias("s"),
+                                    (-F.col("c")).alias("c")))
+              .unionByName(r.select("rule_id", t0.alias("x"), zero.alias("s"), F.lit(0).cast("bigint").alias("c")))
+              .groupBy("rule_id", "x").agg(F.sum("s").alias("s"), F.sum("c").alias("c")))
+    w = Window.partitionBy("rule_id").orderBy("x")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    seg = (marks.withColumn("cs", F.sum("s").over(run)).withColumn("cc", F.sum("c").over(run))
+                .withColumn("m1", F.coalesce(F.lead("x").over(w), t1 + 1))
+                .filter((F.col("x") <= t1) & (F.col("m1") > t0))
+                .select("rule_id", F.greatest("x", t0).alias("m0"), F.least("m1", t1 + 1).alias("m1"),
+                        F.col("cc").cast("bigint").alias("samples"), "cs"))
+    mean = F.when(F.col("samples") > 0, F.col("cs").cast("double") / F.col("samples"))
+    rr = r.select("rule_id", "condition", "threshold")
+    return (seg.join(rr, "rule_id")
+               .select("rule_id", "m0", "m1", "samples", mean.alias("mean_value"),
+                       firing_expr(mean, F.col("condition"), F.col("threshold")).alias("firing")))
+
+
+def evaluate_minutes(rules: DataFrame, sums: DataFrame, first_tick, last_tick) -> DataFrame:
+    """Evaluate enabled rules at every whole minute from ``first_tick`` to ``last_tick``
+    against per-minute sums (output of :func:`minute_sums`): one row per rule and
+    tick with rule_id, tick, samples, mean_value (NULL without samples), firing."""
+    seg = segments(rules, sums, first_tick, last_tick)
+    ticks = seg.select("rule_id", F.explode(F.sequence("m0", F.col("m1") - 1)).alias("m"), "samples", "mean_value",
+                       "firing")
+    return ticks.select("rule_id", F.timestamp_micros(F.col("m") * F.lit(MINUTE)).alias("tick"), "samples",
+                        "mean_value", "firing")
 
 
 def evaluate_rules(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
     return evaluate_minutes(rules, minute_sums(samples), first_tick, last_tick)
 
 
-def firing_runs(evals: DataFrame, last_tick) -> DataFrame:
-    """Episodes: maximal runs of consecutive firing ticks per rule.
+def firing_runs(seg: DataFrame, last_tick) -> DataFrame:
+    """Episodes from segments: maximal runs of consecutive firing ticks per rule.
 
-    Consecutive ticks are consecutive minute indexes, so ``minute - row_number`` is
-    constant along a run; only firing ticks are sorted."""
+    Firing segments that touch (one ends where the next starts) belong to one run;
+    only firing segments are sorted."""
     t1 = minute_index(tu.ts(last_tick))
-    f = evals.filter("firing").withColumn("m", minute_index("tick"))
-    w = Window.partitionBy("rule_id").orderBy("m")
-    f = f.withColumn("run", F.col("m") - F.row_number().over(w))
+    f = seg.filter("firing")
+    w = Window.partitionBy("rule_id").orderBy("m0")
+    starts = F.when(F.lag("m1").over(w).isNull() | (F.lag("m1").over(w) != F.col("m0")), 1).otherwise(0)
+    f = f.withColumn("run", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     runs = f.groupBy("rule_id", "run").agg(
-        F.min("m").alias("m0"), F.max("m").alias("m1"), F.min_by("mean_value", "m").alias("metric_value"),
-        F.count(F.lit(1)).alias("minutes"), F.max("mean_value").alias("max_mean"))
+        F.min("m0").alias("m0"), F.max("m1").alias("m1"), F.min_by("mean_value", "m0").alias("metric_value"),
+        F.sum(F.col("m1") - F.col("m0")).alias("minutes"), F.max("mean_value").alias("max_mean"))
     return runs.select(
         F.col("rule_id").alias("alert_id"),
         F.timestamp_micros(F.col("m0") * F.lit(MINUTE)).alias("triggered_at"),
         "metric_value",
-        F.when(F.col("m1") < t1, F.timestamp_micros((F.col("m1") + 1) * F.lit(MINUTE))).alias("resolved_at"),
+        F.when(F.col("m1") <= t1, F.timestamp_micros(F.col("m1") * F.lit(MINUTE))).alias("resolved_at"),
         "minutes", "max_mean")
 
 
-def alert_history(evals: DataFrame, last_tick) -> DataFrame:
-    return firing_runs(evals, last_tick).select("alert_id", "triggered_at", "metric_value", "resolved_at")
+def alert_history(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
+    """Trigger / resolve episodes of every enabled rule over the ticks in range."""
+    seg = segments(rules, minute_sums(samples), first_tick, last_tick)
+    return firing_runs(seg, last_tick).select("alert_id", "triggered_at", "metric_value", "resolved_at")
 
 
 def rules_with_last_trigger(rules: DataFrame, history: DataFrame) -> DataFrame:
@@ -129,9 +148,9 @@ def rules_with_last_trigger(rules: DataFrame, history: DataFrame) -> DataFrame:
                  .select(*rules.columns))
 
 
-def rule_summary(rules: DataFrame, evals: DataFrame, last_tick) -> DataFrame:
+def rule_summary(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
     """Per enabled rule: firing minutes, episodes, latest episode start, largest firing mean."""
-    runs = firing_runs(evals, last_tick)
+    runs = firing_runs(segments(rules, minute_sums(samples), first_tick, last_tick), last_tick)
     per = runs.groupBy("alert_id").agg(
         F.sum("minutes").alias("firing_minutes"), F.count(F.lit(1)).alias("episodes"),
         F.max("triggered_at").alias("last_triggered"), F.max("max_mean").alias("max_mean"))

@@ -74,7 +74,7 @@ def decimal_member(v: Column, key: str) -> Column:
 
 def event_checks(v: Column) -> list[tuple[Column, str]]:
     """Checks of the single-event payload on a VARIANT, in the order they are reported."""
-    keys = F.json_object_keys(F.to_json(v))
+    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
     return [
         (J.is_object(v), "body must be a JSON object"),
         (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_KEYS]))) == 0, "unknown key"),
@@ -283,41 +283,47 @@ def register_rules(existing: DataFrame, checked: DataFrame) -> DataFrame:
 ROUTES = [ROUTE_EVENT, ROUTE_BATCH, ROUTE_METRIC, ROUTE_LENIENT, ROUTE_RULE]
 
 
-def route_outcome(route: Column, body: Column) -> tuple[Column, Column]:
-    """(reason, rows) of a request under the rule of its route, as two columns of one
-    projection: the body is parsed once and no per-route split or join is needed,
-    so the same expression serves batch and streaming inputs."""
-    v = J.parse(body)
-    ev = _first_failure([_malformed(v)] + event_checks(v))
+def request_status(requests: DataFrame) -> DataFrame:
+    """Status of every request under the rule of its route: request_id, route,
+    received_at, body, ip_address, status, rows_written and reason.
+
+    Each route's rule runs only on that route's rows (a filter and a projection per
+    route, combined with a union), so no request is parsed by another route's rule.
+    Unions and filters work the same on a stream."""
+    keep = ["request_id", "route", "received_at", "body", "ip_address"]
+    parsed = requests.select(*keep, J.parse("body").alias("v"))
+    v = F.col("v")
+
+    def part(route: str, checks, rows: Column) -> DataFrame:
+        reason = _first_failure(checks)
+        return (parsed.filter(F.col("route") == route)
+                      .select(*keep, reason.alias("reason"), rows.alias("n")))
+
     items = F.try_variant_get(v, "$.events", "array<variant>")
-    batch = _first_failure([
+    batch_checks = [
         _malformed(v), (J.is_object(v), "body must be a JSON object"),
         (J.kind(v, "$.events") == "ARRAY", "events must be an array"),
         (F.size(items) >= 1, "events must hold at least one item"),
         (F.size(items) <= MAX_BATCH, f"events must hold at most {MAX_BATCH} items"),
-        (F.forall(items, event_valid), "an item fails the event rules")])
-    metric = _first_failure(metric_checks(v))
-    keys = F.json_object_keys(body)
+        (F.forall(items, event_valid), "an item fails the event rules")]
+    keys = F.json_object_keys("body")
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     lenient_ok = F.coalesce(J.is_object(v), F.lit(False)) | (keys.isNotNull() & repeated)
-    lenient = F.when(~lenient_ok, F.lit("body is not a JSON object"))
-    rule = _first_failure(rule_checks(v))
-    reason = (F.when(route == ROUTE_EVENT, ev).when(route == ROUTE_BATCH, batch)
-               .when(route == ROUTE_METRIC, metric).when(route == ROUTE_LENIENT, lenient)
-               .when(route == ROUTE_RULE, rule).otherwise(F.lit("unknown route")))
-    rows = F.when(reason.isNotNull(), F.lit(0)).when(route == ROUTE_BATCH, F.size(items)).otherwise(F.lit(1))
-    return reason, rows.cast("bigint")
-
-
-def request_status(requests: DataFrame) -> DataFrame:
-    """Status of every request under the rule of its route: request_id, route,
-    received_at, body, ip_address, status, rows_written and reason."""
-    reason, rows = route_outcome(F.col("route"), F.col("body"))
-    df = requests.select("request_id", "route", "received_at", "body", "ip_address",
-                         reason.alias("reason"), rows.alias("rows_written"))
-    return df.select("request_id", "route", "received_at", "body", "ip_address",
-                     F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
-                     "rows_written", "reason")
+    parts = [
+        part(ROUTE_EVENT, [_malformed(v)] + event_checks(v), F.lit(1)),
+        part(ROUTE_BATCH, batch_checks, F.size(items)),
+        part(ROUTE_METRIC, metric_checks(v), F.lit(1)),
+        part(ROUTE_LENIENT, [(lenient_ok, "body is not a JSON object")], F.lit(1)),
+        part(ROUTE_RULE, rule_checks(v), F.lit(1)),
+        requests.filter(~F.col("route").isin(ROUTES) | F.col("route").isNull())
+                .select(*keep, F.lit("unknown route").alias("reason"), F.lit(0).alias("n")),
+    ]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return df.select(*keep, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+                     F.when(F.col("reason").isNull(), F.col("n")).otherwise(0).cast("bigint").alias("rows_written"),
+                     "reason")
 
 
 def reject_report(status: DataFrame) -> DataFrame:

@@ -681,12 +681,41 @@ FROM e"""
 EVALUATE_ALERT_RULES_SQL = _EVAL_TEMPLATE.format(first="2026-11-30 00:01:00", last="2026-12-01 00:00:00")
 
 
-def _history_evals(spark, base, as_of=AS_OF):
-    first = HISTORY_START + timedelta(minutes=1)
-    return al.evaluate_rules(src.rules(spark, base), _ms(spark, base), first, as_of)
-
-
 def alert_rule_summary(spark, base, as_of=AS_OF):
     """Per enabled rule: firing minutes, episodes, last trigger and largest firing mean."""
-    evals = _history_evals(spark, base, as_of)
-    return al.rule_summary(src.rules(spark, base), evals, as_of)
+    first = HISTORY_START + timedelta(minutes=1)
+    return al.rule_summary(src.rules(spark, base), _ms(spark, base), first, as_of)
+
+
+# Dense per-minute evaluation over the whole history in DuckDB: running sums over a
+# grid of every minute, the window sum being the difference of two running sums.
+DENSE_ALERT_EVALUATION = """WITH r AS (SELECT id AS rule_id, metric_name, condition, threshold::DOUBLE AS thr,
+                  window_minutes::BIGINT AS w FROM alert_rules WHERE enabled),
+ms AS (SELECT metric_name, CAST(ceil(epoch_us("time") / 60000000.0) AS BIGINT) AS m, metric_value FROM metric_samples),
+sm AS (SELECT metric_name, m, sum(metric_value) AS s, count(*) AS c FROM ms GROUP BY 1, 2),
+bounds AS (SELECT epoch_us(TIMESTAMPTZ '2026-09-01 00:01:00+00') // 60000000 AS t0,
+                  epoch_us(TIMESTAMPTZ '2026-12-01 00:00:00+00') // 60000000 AS t1),
+grid AS (SELECT r.rule_id, g.m FROM r, bounds, LATERAL (SELECT unnest(range(bounds.t0 - r.w, bounds.t1 + 1)) AS m) g),
+filled AS (SELECT grid.rule_id, grid.m, coalesce(sm.s, 0) AS s, coalesce(sm.c, 0) AS c
+           FROM grid JOIN r USING (rule_id) LEFT JOIN sm ON sm.metric_name = r.metric_name AND sm.m = grid.m),
+run AS (SELECT rule_id, m, sum(s) OVER (PARTITION BY rule_id ORDER BY m) AS ps,
+               sum(c) OVER (PARTITION BY rule_id ORDER BY m) AS pc FROM filled),
+ev AS (SELECT a.rule_id, a.m, a.pc - b.pc AS n, (a.ps - b.ps)::DOUBLE AS tot
+       FROM run a JOIN r USING (rule_id) JOIN run b ON b.rule_id = a.rule_id AND b.m = a.m - r.w, bounds
+       WHERE a.m >= bounds.t0),
+f AS (SELECT ev.rule_id, ev.m, CASE WHEN n > 0 THEN tot / n END AS mean,
+             coalesce(CASE r.condition WHEN 'greater_than' THEN tot / n > thr WHEN 'less_than' THEN tot / n < thr
+                                       WHEN 'greater_than_or_equal' THEN tot / n >= thr
+                                       WHEN 'less_than_or_equal' THEN tot / n <= thr END AND n > 0, false) AS firing
+      FROM ev JOIN r USING (rule_id)),
+runs AS (SELECT rule_id, m, mean, m - row_number() OVER (PARTITION BY rule_id ORDER BY m) AS g FROM f WHERE firing),
+ep AS (SELECT rule_id, min(m) AS m0, max(m) AS m1, arg_min(mean, m) AS first_mean, count(*) AS minutes,
+              max(mean) AS max_mean FROM runs GROUP BY rule_id, g)"""
+
+ALERT_RULE_SUMMARY_SQL = DENSE_ALERT_EVALUATION + """,
+per AS (SELECT rule_id, sum(minutes) AS firing_minutes, count(*) AS episodes, max(m0) AS last_m, max(max_mean) AS max_mean
+        FROM ep GROUP BY 1)
+SELECT a.id AS rule_id, a.name, coalesce(per.firing_minutes, 0)::BIGINT AS firing_minutes,
+       coalesce(per.episodes, 0)::BIGINT AS episodes,
+       CASE WHEN per.last_m IS NOT NULL THEN make_timestamp(per.last_m * 60000000) END AS last_triggered, per.max_mean
+FROM alert_rules a LEFT JOIN per ON per.rule_id = a.id WHERE a.enabled"""

@@ -237,21 +237,3 @@ def stream_ingest_requests(spark, base, root=None, max_files_per_trigger=None):
                               F.when(F.col("duplicate"), "duplicate").otherwise(F.col("status")).alias("status"),
                               F.when(F.col("duplicate"), F.lit(0)).otherwise(F.col("rows_written"))
                                .cast("bigint").alias("rows_written")))
-
-
-# ------------------------------------------------------------------ alert history
-
-def build_alert_history(spark, base, root=None, as_of=AS_OF):
-    """Trigger / resolve episodes of every enabled rule over the whole history.
-
-    Writes the alert history table and the rule table with updated
-    ``last_triggered`` under ``root``; returns the history read back."""
-    root = _setup(spark, "alert_history", root)
-    first = HISTORY_START + timedelta(minutes=1)
-    rules = src.rules(spark, base)
-    evals = al.evaluate_rules(rules, src.metrics(spark, base), first, as_of)
-    hist = al.alert_history(evals, as_of)
-    hist.write.mode("overwrite").parquet(f"{root}/alert_history")
-    hist = spark.read.parquet(f"{root}/alert_history")
-    al.rules_with_last_trigger(rules, hist).write.mode("overwrite").parquet(f"{root}/alert_rules")
-    return hist

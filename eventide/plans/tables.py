@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions import timeutil as tu
+from eventide.operators import alerts as al
 from eventide.operators import events as E
 from eventide.operators.dedupe import drop_retries
+from eventide.plans.reports import DENSE_ALERT_EVALUATION
 from eventide.session import run_folder, use_utc
 from eventide.sources import store as st
 from eventide.sources import tables as src
@@ -259,6 +261,27 @@ def dedupe_event_log(spark, base, within="5s"):
     return st.read_partitioned(spark, path, src.EVENTS).drop(st.DATE_COL)
 
 
+# --------------------------------------------------------------- alert history
+
+HISTORY_START = tu.instant("2026-09-01T00:00:00")
+
+
+def build_alert_history(spark, base, root=None, as_of=AS_OF):
+    """Trigger / resolve episodes of every enabled rule over the whole history.
+
+    Writes the alert history table and the rule table with updated
+    ``last_triggered`` under ``root``; returns the history read back."""
+    use_utc(spark)
+    root = root or run_folder(spark, "alert_history")
+    first = HISTORY_START + timedelta(minutes=1)
+    rules = src.rules(spark, base)
+    hist = al.alert_history(rules, src.metrics(spark, base), first, as_of)
+    hist.write.mode("overwrite").parquet(f"{root}/alert_history")
+    hist = spark.read.parquet(f"{root}/alert_history")
+    al.rules_with_last_trigger(rules, hist).write.mode("overwrite").parquet(f"{root}/alert_rules")
+    return hist
+
+
 # --------------------------------------------------------------- export
 
 ROLLUP_DAILY = T.StructType([
@@ -370,3 +393,9 @@ SELECT * FROM d WHERE NOT EXISTS (
     AND o.value IS NOT DISTINCT FROM d.value AND o.properties IS NOT DISTINCT FROM d.properties
     AND o.ip_address IS NOT DISTINCT FROM d.ip_address AND o.user_agent IS NOT DISTINCT FROM d.user_agent
     AND o."time" <= d."time" AND o."time" >= d."time" - INTERVAL 5 SECOND)"""
+
+BUILD_ALERT_HISTORY_SQL = DENSE_ALERT_EVALUATION + """
+SELECT rule_id AS alert_id, make_timestamp(m0 * 60000000) AS triggered_at, first_mean AS metric_value,
+       CASE WHEN m1 < (SELECT t1 FROM bounds) THEN make_timestamp((m1 + 1) * 60000000) END AS resolved_at
+FROM ep"""
+
