@@ -24,7 +24,7 @@ def kind(v: Column, path: str = "$") -> Column:
     """Type name of the member at ``path`` of a VARIANT: OBJECT, ARRAY, STRING, BIGINT,
     DECIMAL, DOUBLE, BOOLEAN, VOID (explicit null); NULL when absent."""
     t = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    return F.regexp_extract(t, r"^([A-Z]+)", 1)
+    return F.substring_index(F.substring_index(t, "<", 1), "(", 1)
 
 
 def is_object(v: Column, path: str = "$") -> Column:

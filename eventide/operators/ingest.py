@@ -179,52 +179,62 @@ def metric_checks(v: Column) -> list[tuple[Column, str]]:
     ]
 
 
-def metric_requests(requests: DataFrame, route: str | None = ROUTE_METRIC) -> DataFrame:
-    """Validate metric requests; accepted rows carry the metric sample columns."""
-    df = _parsed(requests, route)
-    v = F.col("v")
-    checks = metric_checks(v)
-
+def metric_fields(v: Column) -> list[Column]:
+    """Metric sample columns from a validated metric VARIANT; tags and dimensions are
+    JSON text, '{}' when absent or null."""
     def bag(key: str) -> Column:
         kk = J.kind(v, f"$.{key}")
-        return F.when(kk.isNull() | (kk == "VOID"), F.lit("{}")).otherwise(F.to_json(F.variant_get(v, f"$.{key}", "variant")))
+        return F.when(kk.isNull() | (kk == "VOID"), F.lit("{}")).otherwise(
+            F.to_json(F.variant_get(v, f"$.{key}", "variant")))
 
-    return df.select("request_id", "route", F.col("received_at").alias("time"),
-                     F.try_variant_get(v, "$.metric_name", "string").alias("metric_name"),
-                     decimal_member(v, "metric_value").alias("metric_value"),
-                     bag("tags").alias("tags"), bag("dimensions").alias("dimensions"),
-                     _first_failure(checks).alias("reason"))
+    return [F.try_variant_get(v, "$.metric_name", "string").alias("metric_name"),
+            decimal_member(v, "metric_value").alias("metric_value"),
+            bag("tags").alias("tags"), bag("dimensions").alias("dimensions")]
 
 
-def lenient_events(requests: DataFrame, route: str | None = ROUTE_LENIENT) -> DataFrame:
-    """Demo-route events: no field checks, defaults instead.
+def metric_requests(requests: DataFrame, route: str | None = ROUTE_METRIC) -> DataFrame:
+    """Validate metric requests; accepted rows carry the metric sample columns."""
+    df = _parsed(requests, route)
+    v = F.col("v")
+    return df.select("request_id", "route", F.col("received_at").alias("time"), *metric_fields(v),
+                     _first_failure(metric_checks(v)).alias("reason"))
 
-    A body is accepted when it is a JSON object (repeated keys allowed, last wins).
-    event_type: string as is, other values as JSON text, 'unknown' when absent, NULL
-    when null.  user_id: string as is, other values as JSON text, NULL when absent or
-    null.  value: the number; 1 when absent; NULL when null or not a number."""
-    df = requests if route is None else requests.filter(F.col("route") == route)
-    keys = F.json_object_keys("body")
-    strict = J.parse("body")
+
+def lenient_fields(body: Column) -> tuple[Column, list[Column]]:
+    """(accepted, columns) of a demo-route body: accepted when it is a JSON object
+    (repeated keys allowed, last wins); event_type, user_id and value with defaults."""
+    keys = F.json_object_keys(body)
+    strict = J.parse(body)
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     is_obj = F.coalesce(J.is_object(strict), F.lit(False)) | (keys.isNotNull() & repeated)
     # Reading into a struct of VARIANT fields keeps JSON types and lets a repeated key
     # overwrite the earlier one.
-    p = F.from_json("body", "event_type variant, user_id variant, value variant")
+    p = F.from_json(body, "event_type variant, user_id variant, value variant")
 
     def text(field: str) -> Column:
         k = F.schema_of_variant(p[field])
         return F.when(k == "STRING", F.try_variant_get(p[field], "$", "string")).when(
             k != "VOID", F.to_json(p[field]))
 
-    vk = F.regexp_extract(F.schema_of_variant(p["value"]), r"^([A-Z]+)", 1)
+    vk = F.substring_index(F.schema_of_variant(p["value"]), "(", 1)
     event_type = F.when(p["event_type"].isNull(), F.lit("unknown")).otherwise(text("event_type"))
     value = F.when(p["value"].isNull(), F.lit(1.0)).when(
         vk.isin("BIGINT", "DECIMAL", "DOUBLE"), F.try_variant_get(p["value"], "$", "double"))
-    return df.select("request_id", "route", F.col("received_at").alias("time"),
-                     F.when(is_obj, event_type).alias("event_type"), F.when(is_obj, text("user_id")).alias("user_id"),
-                     F.when(is_obj, value).alias("value"), "ip_address", "user_agent",
-                     F.when(~is_obj, F.lit("body is not a JSON object")).alias("reason"))
+    return is_obj, [F.when(is_obj, event_type).alias("event_type"), F.when(is_obj, text("user_id")).alias("user_id"),
+                    F.when(is_obj, value).alias("value")]
+
+
+def lenient_events(requests: DataFrame, route: str | None = ROUTE_LENIENT) -> DataFrame:
+    """Demo-route events: no field checks, defaults instead.
+
+    A body is accepted when it is a JSON object (repeated keys allowed, last wins).
+    event_type: string as is, other values as JSON text, 'unknown' when absent, NULL
+    when null.  user_id: string as is, other values as JSON text, NULL when absent or
+    null.  value: the number; 1 when absent; NULL when null or not a number."""
+    df = requests if route is None else requests.filter(F.col("route") == route)
+    ok, cols = lenient_fields(F.col("body"))
+    return df.select("request_id", "route", F.col("received_at").alias("time"), *cols, "ip_address", "user_agent",
+                     F.when(~ok, F.lit("body is not a JSON object")).alias("reason"))
 
 
 def window_minutes(v: Column) -> Column:
@@ -248,19 +258,21 @@ def rule_checks(v: Column) -> list[tuple[Column, str]]:
     ]
 
 
+def rule_fields(v: Column) -> list[Column]:
+    """Rule columns from a validated rule-creation VARIANT."""
+    return [F.try_variant_get(v, "$.name", "string").alias("name"),
+            F.try_variant_get(v, "$.metric_name", "string").alias("metric_name"),
+            F.try_variant_get(v, "$.condition", "string").alias("condition"),
+            decimal_member(v, "threshold").alias("threshold"),
+            window_minutes(v).alias("window_minutes")]
+
+
 def rule_requests(requests: DataFrame, route: str | None = ROUTE_RULE) -> DataFrame:
     """Validate rule-creation requests; accepted rows carry the rule columns."""
     df = _parsed(requests, route)
     v = F.col("v")
-    window = window_minutes(v)
-    checks = rule_checks(v)
-    return df.select("request_id", "route", "received_at",
-                     F.try_variant_get(v, "$.name", "string").alias("name"),
-                     F.try_variant_get(v, "$.metric_name", "string").alias("metric_name"),
-                     F.try_variant_get(v, "$.condition", "string").alias("condition"),
-                     decimal_member(v, "threshold").alias("threshold"),
-                     window.alias("window_minutes"),
-                     _first_failure(checks).alias("reason"))
+    return df.select("request_id", "route", "received_at", *rule_fields(v),
+                     _first_failure(rule_checks(v)).alias("reason"))
 
 
 def register_rules(existing: DataFrame, checked: DataFrame) -> DataFrame:
@@ -285,19 +297,26 @@ ROUTES = [ROUTE_EVENT, ROUTE_BATCH, ROUTE_METRIC, ROUTE_LENIENT, ROUTE_RULE]
 
 def request_status(requests: DataFrame) -> DataFrame:
     """Status of every request under the rule of its route: request_id, route,
-    received_at, body, ip_address, status, rows_written and reason.
+    received_at, body, ip_address, status, rows_written and reason."""
+    return validate_requests(requests).drop("v", "user_agent")
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Every request with its status, rows_written and reason, plus ``user_agent``
+    and the parsed body ``v`` (a VARIANT), so stored rows can be derived from one
+    validation pass.
 
     Each route's rule runs only on that route's rows (a filter and a projection per
     route, combined with a union), so no request is parsed by another route's rule.
     Unions and filters work the same on a stream."""
-    keep = ["request_id", "route", "received_at", "body", "ip_address"]
+    keep = ["request_id", "route", "received_at", "body", "ip_address", "user_agent"]
     parsed = requests.select(*keep, J.parse("body").alias("v"))
     v = F.col("v")
 
     def part(route: str, checks, rows: Column) -> DataFrame:
         reason = _first_failure(checks)
         return (parsed.filter(F.col("route") == route)
-                      .select(*keep, reason.alias("reason"), rows.alias("n")))
+                      .select(*keep, "v", reason.alias("reason"), rows.alias("n")))
 
     items = F.try_variant_get(v, "$.events", "array<variant>")
     batch_checks = [
@@ -306,22 +325,20 @@ def request_status(requests: DataFrame) -> DataFrame:
         (F.size(items) >= 1, "events must hold at least one item"),
         (F.size(items) <= MAX_BATCH, f"events must hold at most {MAX_BATCH} items"),
         (F.forall(items, event_valid), "an item fails the event rules")]
-    keys = F.json_object_keys("body")
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    lenient_ok = F.coalesce(J.is_object(v), F.lit(False)) | (keys.isNotNull() & repeated)
+    lenient_ok, _ = lenient_fields(F.col("body"))
     parts = [
         part(ROUTE_EVENT, [_malformed(v)] + event_checks(v), F.lit(1)),
         part(ROUTE_BATCH, batch_checks, F.size(items)),
         part(ROUTE_METRIC, metric_checks(v), F.lit(1)),
         part(ROUTE_LENIENT, [(lenient_ok, "body is not a JSON object")], F.lit(1)),
         part(ROUTE_RULE, rule_checks(v), F.lit(1)),
-        requests.filter(~F.col("route").isin(ROUTES) | F.col("route").isNull())
-                .select(*keep, F.lit("unknown route").alias("reason"), F.lit(0).alias("n")),
+        parsed.filter(~F.col("route").isin(ROUTES) | F.col("route").isNull())
+              .select(*keep, "v", F.lit("unknown route").alias("reason"), F.lit(0).alias("n")),
     ]
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    return df.select(*keep, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+    return df.select(*keep, "v", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
                      F.when(F.col("reason").isNull(), F.col("n")).otherwise(0).cast("bigint").alias("rows_written"),
                      "reason")
 

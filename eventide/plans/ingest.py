@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ingest as ig
-from eventide.session import run_folder, use_utc
+from eventide.session import concurrently, run_folder, use_utc
 from eventide.sources import store as st
 from eventide.sources import tables as src
 
@@ -109,22 +109,42 @@ STATUS_OUT = ["request_id", "route", "status", "rows_written", "reason"]
 
 def ingest_all(spark: SparkSession, requests: DataFrame, rules: DataFrame, root: str) -> DataFrame:
     """Route every request, write events, metrics, rules and the quarantine, and
-    return the per-request status table (as stored under ``root``)."""
-    status = ig.request_status(requests)
-    status.write.mode("overwrite").parquet(f"{root}/status")
-    status = spark.read.parquet(f"{root}/status")
-    single = ig.single_events(requests).filter(F.col("reason").isNull()).select(*EVENT_OUT)
-    items = ig.batch_items(ig.event_batches(requests)).select(*BATCH_OUT)
-    ev = single.withColumn("item_index", F.lit(0)).unionByName(items)
-    st.write_partitioned(ev, f"{root}/events")
-    st.write_partitioned(ig.metric_requests(requests).filter(F.col("reason").isNull()).select(*METRIC_OUT),
-                         f"{root}/metrics")
-    lenient = ig.lenient_events(requests).filter(F.col("reason").isNull()).select(*LENIENT_OUT)
-    st.write_partitioned(lenient, f"{root}/lenient_events")
-    ig.register_rules(rules, ig.rule_requests(requests)).write.mode("overwrite").parquet(f"{root}/alert_rules")
-    q = status.filter(F.col("status") == "rejected").select("request_id", "reason")
-    st.write_partitioned(requests.join(q, "request_id").select(*QUARANTINE), f"{root}/quarantine", "received_at")
-    return status
+    return the per-request status table (as stored under ``root``).
+
+    Requests are parsed and validated once; that result, parsed bodies included, is
+    written first and every stored table is derived from it, so no body is parsed
+    or checked twice and each output starts from a fixed, restartable point."""
+    ig.validate_requests(requests).write.mode("overwrite").parquet(f"{root}/validated")
+    val = spark.read.parquet(f"{root}/validated")
+    acc = val.filter(F.col("status") == "accepted")
+    v = F.col("v")
+
+    single = acc.filter(F.col("route") == ig.ROUTE_EVENT).select(
+        "request_id", F.lit(0).alias("item_index"), F.col("received_at").alias("time"),
+        *ig.event_fields(v, True, True), "ip_address",
+        F.when(F.col("user_agent") == "", None).otherwise(F.col("user_agent")).alias("user_agent"))
+    items = (acc.filter(F.col("route") == ig.ROUTE_BATCH)
+                .select("request_id", "received_at", "ip_address", "user_agent",
+                        F.posexplode(F.try_variant_get(v, "$.events", "array<variant>")).alias("item_index", "it"))
+                .select("request_id", F.col("item_index").cast("int"), F.col("received_at").alias("time"),
+                        *ig.event_fields(F.col("it"), True, False), "ip_address",
+                        F.coalesce("user_agent", F.lit("")).alias("user_agent")))
+    metrics = acc.filter(F.col("route") == ig.ROUTE_METRIC).select(
+        "request_id", F.col("received_at").alias("time"), *ig.metric_fields(v))
+    _, lenient_cols = ig.lenient_fields(F.col("body"))
+    lenient = acc.filter(F.col("route") == ig.ROUTE_LENIENT).select(
+        "request_id", F.col("received_at").alias("time"), *lenient_cols)
+    new_rules = acc.filter(F.col("route") == ig.ROUTE_RULE).select(
+        "request_id", "received_at", *ig.rule_fields(v), F.lit(None).cast("string").alias("reason"))
+    q = val.filter(F.col("status") == "rejected").select(*QUARANTINE)
+    concurrently(
+        lambda: st.write_partitioned(single.unionByName(items).select(*BATCH_OUT), f"{root}/events"),
+        lambda: st.write_partitioned(metrics, f"{root}/metrics"),
+        lambda: st.write_partitioned(lenient, f"{root}/lenient_events"),
+        lambda: ig.register_rules(rules, new_rules).write.mode("overwrite").parquet(f"{root}/alert_rules"),
+        lambda: st.write_partitioned(q, f"{root}/quarantine", "received_at"),
+    )
+    return val.drop("v", "user_agent", "body")
 
 
 def ingest_all_routes(spark, base):

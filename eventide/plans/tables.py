@@ -29,7 +29,7 @@ from eventide.operators import alerts as al
 from eventide.operators import events as E
 from eventide.operators.dedupe import drop_retries
 from eventide.plans.reports import DENSE_ALERT_EVALUATION
-from eventide.session import run_folder, use_utc
+from eventide.session import concurrently, run_folder, use_utc
 from eventide.sources import store as st
 from eventide.sources import tables as src
 
@@ -91,13 +91,15 @@ def apply_retention_job(spark, base, as_of=AS_OF, keep_days=None):
     use_utc(spark)
     root = run_folder(spark, "retention")
     keep_days = keep_days or RETENTION_DAYS
-    out = []
-    for name in SERIES_TABLES:
+
+    def one(name):
         path = f"{root}/{name}"
         store_table(spark, src.read_table(spark, base, name), path)
-        for d, rows, kept in apply_retention(spark, path, timedelta(days=keep_days[name]), as_of):
-            out.append((name, d, rows, kept))
-    return spark.createDataFrame(out, RETENTION_REPORT)
+        return [(name, d, rows, kept)
+                for d, rows, kept in apply_retention(spark, path, timedelta(days=keep_days[name]), as_of)]
+
+    parts = concurrently(*[lambda n=name: one(n) for name in SERIES_TABLES])
+    return spark.createDataFrame([row for part in parts for row in part], RETENTION_REPORT)
 
 
 # --------------------------------------------------------------- compaction
@@ -133,13 +135,14 @@ def compact_cold_partitions(spark, base, as_of=AS_OF, older_than="7d"):
     """Store the three series tables by date, then compact their cold partitions."""
     use_utc(spark)
     root = run_folder(spark, "compaction")
-    out = []
-    for name in SERIES_TABLES:
+    def one(name):
         path = f"{root}/{name}"
         store_table(spark, src.read_table(spark, base, name), path)
-        for row in compact_cold(spark, path, as_of, older_than, SORT_KEYS[name], src.SCHEMAS[name]):
-            out.append((name, *row))
-    return spark.createDataFrame(out, COMPACTION_REPORT)
+        return [(name, *row) for row in compact_cold(spark, path, as_of, older_than, SORT_KEYS[name],
+                                                     src.SCHEMAS[name])]
+
+    parts = concurrently(*[lambda n=name: one(n) for name in SERIES_TABLES])
+    return spark.createDataFrame([row for part in parts for row in part], COMPACTION_REPORT)
 
 
 # --------------------------------------------------------------- rollup refresh

@@ -66,3 +66,19 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def concurrently(*jobs) -> list:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    independent writes overlap their tasks and their driver-side commits instead of
+    waiting for each other.  Results come back in the given order; the first error
+    is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [j() for j in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(j) for j in jobs]
+        return [f.result() for f in futures]
