@@ -323,8 +323,9 @@ def success_error_rate(ev: DataFrame) -> DataFrame:
 
 
 def latency_samples(ev: DataFrame, with_endpoint: bool = False) -> DataFrame:
-    """One row per event carrying a numeric ``responseTime`` in its properties
-    (and a string ``endpoint`` when asked): event_id, time, [endpoint,] latency."""
+    """Rows of events carrying a numeric ``responseTime`` in their properties (and a
+    string ``endpoint`` when asked): event_id, time, [endpoint,] latency.  Copies of
+    an event are still present; callers keep one row per event."""
     v = J.parse("properties")
     cols = [F.col("event_id"), F.col("time")]
     if with_endpoint:
@@ -333,12 +334,25 @@ def latency_samples(ev: DataFrame, with_endpoint: bool = False) -> DataFrame:
     df = ev.select(*cols).filter(F.col("latency").isNotNull())
     if with_endpoint:
         df = df.filter(F.col("endpoint").isNotNull())
-    return one_per_event(df)
+    return df
+
+
+def newest_distinct(df: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` newest events (latest time, ties by larger event_id), per ``keys``
+    when given, one row per event, from input that may hold copies of an event.
+
+    ``dense_rank() <= n`` gives copies the same rank, so exactly the ``n`` newest
+    distinct events survive; Spark applies that limit inside every map task before
+    the shuffle, so at most ``n`` events per key and task are moved, and only those
+    few rows are de-duplicated."""
+    w = Window.partitionBy(*keys).orderBy(F.desc("time"), F.desc("event_id"))
+    return (df.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
+              .dropDuplicates(["event_id"]))
 
 
 def last_samples(samples: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` latest samples (latest time, ties by larger event_id)."""
-    return samples.orderBy(F.desc("time"), F.desc("event_id")).limit(n)
+    return newest_distinct(samples, n)
 
 
 def p95_index(size: Column) -> Column:
@@ -396,11 +410,9 @@ def latency_histogram(ev: DataFrame, n: int = 100, bins=LATENCY_BINS) -> DataFra
 def latency_stats_by_endpoint(ev: DataFrame, n: int = 100) -> DataFrame:
     """Per endpoint, statistics of its ``n`` latest samples.
 
-    ``row_number() <= n`` lets Spark cut each endpoint to ``n`` rows inside every map
-    task before the shuffle, so a hot endpoint ships at most ``n`` rows per task."""
-    s = latency_samples(ev, with_endpoint=True)
-    w = Window.partitionBy("endpoint").orderBy(F.desc("time"), F.desc("event_id"))
-    last = s.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= n)
+    The per-endpoint limit is applied inside every map task before the shuffle, so a
+    hot endpoint ships at most ``n`` events per task."""
+    last = newest_distinct(latency_samples(ev, with_endpoint=True), n, ["endpoint"])
     return latency_stats(last, ["endpoint"])
 
 
@@ -409,7 +421,7 @@ def approx_latency_quantiles(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot endpoint costs
     one sketch per task, not its raw samples."""
-    s = latency_samples(ev, with_endpoint=True)
+    s = one_per_event(latency_samples(ev, with_endpoint=True))
     q = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
     return (s.groupBy("endpoint").agg(F.count(F.lit(1)).alias("samples"), q.alias("q"))
              .select("endpoint", "samples", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -431,9 +443,8 @@ def approx_unique_users_by_hour(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
 def recent_events(ev: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest events (ties by larger id), oldest first, with the lifetime total."""
     cols = ["event_id", "time", "event_type", "user_id", "value"]
-    df = one_per_event(ev.select(*cols))
-    top = df.orderBy(F.desc("time"), F.desc("event_id")).limit(n)
-    total = one_per_event(ev.select("event_id")).agg(F.count(F.lit(1))).scalar()
+    top = newest_distinct(ev.select(*cols), n)
+    total = ev.agg(F.count_distinct("event_id")).scalar()
     w = Window.orderBy("time", "event_id")  # at most n rows
     return (top.select(F.row_number().over(w).cast("int").alias("position"), *cols, total.alias("total"))
                .orderBy("position"))
@@ -441,7 +452,7 @@ def recent_events(ev: DataFrame, n: int = 50) -> DataFrame:
 
 def newest_events(ev: DataFrame, n: int = 10000) -> DataFrame:
     """The ``n`` newest events, one row per event, all columns."""
-    return one_per_event(ev).orderBy(F.desc("time"), F.desc("event_id")).limit(n)
+    return newest_distinct(ev, n)
 
 
 def positions_newest_first(df: DataFrame, chunk: str = "1h") -> DataFrame:
