@@ -25,8 +25,13 @@ from eventide.functions import timeutil as tu
 
 
 def one_per_event(df: DataFrame) -> DataFrame:
-    """Keep one row per ``event_id``; re-delivered copies are identical rows."""
-    return df.dropDuplicates(["event_id"])
+    """Keep one row per ``event_id``.
+
+    Re-delivered copies are identical rows, so a plain ``distinct`` over the selected
+    columns keeps exactly one row per event.  Unlike ``dropDuplicates`` on the id
+    (whose ``first()`` of string columns forces a sort-based aggregate) it runs as a
+    hash aggregate with map-side partial de-duplication."""
+    return df.distinct()
 
 
 def _narrow(ev: DataFrame, cols: Iterable[str], cond: Column | None = None) -> DataFrame:
@@ -347,7 +352,7 @@ def newest_distinct(df: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFram
     few rows are de-duplicated."""
     w = Window.partitionBy(*keys).orderBy(F.desc("time"), F.desc("event_id"))
     return (df.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= n).drop("_rank")
-              .dropDuplicates(["event_id"]))
+              .distinct())
 
 
 def last_samples(samples: DataFrame, n: int = 100) -> DataFrame:
