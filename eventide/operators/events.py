@@ -67,11 +67,12 @@ def timeseries(ev: DataFrame, as_of, interval="1h", start="now-24h", end="now",
     instants.  ``by`` splits each bucket by further dimensions (NULL is a group)."""
     lo = tu.relative_bound(start, as_of) if isinstance(start, str) and start.startswith("now") else tu.instant(start)
     hi = tu.relative_bound(end, as_of) if isinstance(end, str) and end.startswith("now") else tu.instant(end)
-    dims = [F.col(b) if isinstance(b, str) else b for b in by]
-    names = [b for b in by if isinstance(b, str)]
-    df = _narrow(ev, names, tu.closed_range("time", lo, hi))
-    out = df.groupBy(tu.bucket(interval).alias("bucket"), *dims).agg(F.count(F.lit(1)).alias("value"))
-    return out.orderBy("bucket", *dims) if dims else out.orderBy("bucket")
+    df = (ev.select("event_id", "time", *[F.col(b) if isinstance(b, str) else b for b in by])
+            .filter(tu.closed_range("time", lo, hi)))
+    names = df.columns[2:]
+    df = one_per_event(df)
+    out = df.groupBy(tu.bucket(interval).alias("bucket"), *names).agg(F.count(F.lit(1)).alias("value"))
+    return out.orderBy("bucket", *names)
 
 
 def aggregate_by_type(ev: DataFrame, as_of, length="24h") -> DataFrame:

@@ -337,3 +337,39 @@ def test_approx_quantiles_within_rank_error(spark):
         lo = sum(1 for x in s if x < v)
         hi = sum(1 for x in s if x <= v)
         assert v in vals and lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_period_and_bounds_parsing():
+    import pytest
+    assert tu.period("90s") == dt.timedelta(seconds=90)
+    assert tu.period("2w") == dt.timedelta(days=14)
+    assert tu.relative_bound("now-24h", AS_OF) == AS_OF - dt.timedelta(hours=24)
+    for bad in ("1month", "24", "-5m", "now+1h"):
+        with pytest.raises(ValueError):
+            tu.relative_bound(bad, AS_OF) if bad.startswith("now") else tu.period(bad)
+    with pytest.raises(ValueError):
+        tu.relative_bound("2026-11-30T00:00:00", AS_OF)
+
+
+def test_drill_down_filter(spark):
+    rows = [event(1, AS_OF - dt.timedelta(hours=1), "click", "a"), event(2, AS_OF, "view", "a"),
+            event(3, AS_OF, "click", "b"), event(3, AS_OF, "click", "b"),
+            event(4, AS_OF - dt.timedelta(days=3), "click", "a")]
+    out = [r["event_id"] for r in E.filter_events(events_df(spark, rows), user_id="a", as_of=AS_OF, length="1d").collect()]
+    assert out == [2, 1]
+    out = [r["event_id"] for r in E.filter_events(events_df(spark, rows), event_type=["click"]).collect()]
+    assert out == [3, 1, 4]
+
+
+def test_named_metrics(spark):
+    rows = [event(1, AS_OF, "page_view", "a"), event(2, AS_OF, "error", "b"), event(3, AS_OF, "page_view", None)]
+    r = events_df(spark, rows).agg(*[E.named_metric(n) for n in ("pageviews", "unique_visitors", "error_rate")]).first()
+    assert (r["pageviews"], r["unique_visitors"]) == (2, 2) and abs(r["error_rate"] - 100 / 3) < 1e-9
+
+
+def test_timeseries_by_json_member(spark):
+    rows = [event(1, AS_OF, properties='{"status": 200}'), event(2, AS_OF, properties='{"status": 500}'),
+            event(3, AS_OF, properties=None)]
+    status = F.get_json_object("properties", "$.status").alias("status")
+    out = {(r["status"], r["value"]) for r in E.timeseries(events_df(spark, rows), AS_OF, "1h", by=[status]).collect()}
+    assert out == {("200", 1), ("500", 1), (None, 1)}
