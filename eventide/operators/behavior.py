@@ -27,11 +27,14 @@ def sessionize(ev: DataFrame, gap: str = "30m", key: str = "user_id", chunk: str
 
     Returns key, session_start, session_end, events and pages (distinct non-NULL pages).
 
-    1. Within each (key, time chunk) events are sorted and cut into sub-sessions.
+    1. Within each (key, time chunk) events are sorted and cut into sub-sessions;
+       each sub-session keeps its first and last time, its events and its set of
+       pages (bounded: a sub-session lies inside one chunk).
     2. Sub-sessions of a key (a few per chunk) are sorted and merged when the gap
        between one's end and the next one's start is at most ``gap``.
-    3. Events get their session through their sub-session, and pages are counted
-       distinct per session with a plain aggregation.
+    3. Sessions are aggregated from their sub-sessions; the page sets are exploded
+       and counted distinct.  The rows stay partitioned by key from step 2 on, so
+       steps 2 and 3 add no shuffle beyond the one by key.
     """
     g = tu.micros(tu.period(gap))
     df = one_per_event(ev.select("event_id", "time", key, "page").filter(F.col(key).isNotNull()))
@@ -42,19 +45,17 @@ def sessionize(ev: DataFrame, gap: str = "30m", key: str = "user_id", chunk: str
     df = df.withColumn("is_new", new).withColumn(
         "sub", F.sum("is_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
     subs = df.groupBy(key, "chunk", "sub").agg(F.min("time").alias("s0"), F.max("time").alias("s1"),
-                                               F.count(F.lit(1)).alias("n"))
+                                               F.count(F.lit(1)).alias("n"), F.collect_set("page").alias("pages"))
     w2 = Window.partitionBy(key).orderBy("s0", "chunk", "sub")
     prev_end = F.lag("s1").over(w2)
     starts = F.when(prev_end.isNull() | ((F.unix_micros("s0") - F.unix_micros(prev_end)) > g), F.col("s0"))
     subs = subs.withColumn("start_mark", starts).withColumn(
         "session_start", F.max("start_mark").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = subs.groupBy(key, "session_start").agg(F.max("s1").alias("session_end"), F.sum("n").alias("events"))
-    pages = (df.filter(F.col("page").isNotNull()).select(key, "chunk", "sub", "page")
-               .join(subs.select(key, "chunk", "sub", "session_start"), [key, "chunk", "sub"])
-               .groupBy(key, "session_start").agg(F.count_distinct("page").alias("pages")))
-    return (sessions.join(pages, [key, "session_start"], "left")
-                    .select(key, "session_start", "session_end", F.col("events").cast("bigint").alias("events"),
-                            F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages")))
+    ex = subs.select(key, "session_start", "s1", "n", F.posexplode_outer("pages").alias("pos", "page"))
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (ex.groupBy(key, "session_start")
+              .agg(F.max("s1").alias("session_end"), F.sum(F.when(first_row, F.col("n"))).cast("bigint").alias("events"),
+                   F.count_distinct("page").alias("pages")))
 
 
 def page_transitions(ev: DataFrame, key: str = "session_id", chunk: str = CHUNK) -> DataFrame:
@@ -127,15 +128,18 @@ def active_users(ev: DataFrame, key: str = "user_id", spans: Sequence[int] = (7,
     ud = ud.withColumn("next_day", nxt)
     bounds = days.agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     spine = bounds.select(F.explode(F.sequence("d0", "d1")).alias("day"))
-    dau = ud.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    out = spine.join(dau, "day", "left")
     names = {7: "wau", 30: "mau"}
+    # One table of marks: +1 on each active day (also counted as dau), -1 where the
+    # day stops counting for each span; summed per day in a single aggregation.
+    starts = ud.select(F.col("day").alias("d"), F.lit(1).alias("a"), *[F.lit(1).alias(f"m{span}") for span in spans])
+    marks = starts
     for span in spans:
         end = F.least(F.date_add("day", span), F.coalesce("next_day", F.date_add("day", span)))
-        marks = (ud.select(F.col("day").alias("d"), F.lit(1).alias("m"))
-                   .unionByName(ud.select(end.alias("d"), F.lit(-1).alias("m")))
-                   .groupBy("d").agg(F.sum("m").alias(f"m{span}")))
-        out = out.join(marks.withColumnRenamed("d", "day"), "day", "left")
+        stop = ud.select(end.alias("d"), F.lit(0).alias("a"),
+                         *[(F.lit(-1) if other == span else F.lit(0)).alias(f"m{other}") for other in spans])
+        marks = marks.unionByName(stop)
+    per_day = marks.groupBy("d").agg(F.sum("a").alias("dau"), *[F.sum(f"m{span}").alias(f"m{span}") for span in spans])
+    out = spine.join(per_day.withColumnRenamed("d", "day"), "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
     cols = [F.col("day"), F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau")]
     for span in spans:
