@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from eventide.functions import timeutil as tu
 from eventide.operators import alerts as al
 from eventide.operators import ingest as ig
-from eventide.session import run_folder, use_utc
+from eventide.session import concurrently, run_folder, use_utc
 from eventide.sources import store as st
 from eventide.sources import tables as src
 from eventide.streaming import core as sc
@@ -178,7 +178,10 @@ def stream_alert_evaluation(spark, base, root=None, max_files_per_trigger=None,
 
 DUP_STATE = T.StructType([T.StructField("t", T.ArrayType(T.LongType())),
                           T.StructField("id", T.ArrayType(T.LongType()))])
-DUP_OUT = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("duplicate", T.BooleanType())])
+REQUEST_COLS = [("request_id", T.LongType()), ("route", T.StringType()), ("received_at", T.TimestampType()),
+                ("ip_address", T.StringType()), ("user_agent", T.StringType()), ("body", T.StringType()),
+                ("status", T.StringType()), ("rows_written", T.LongType()), ("reason", T.StringType())]
+MARKED = T.StructType([T.StructField(n, t) for n, t in REQUEST_COLS] + [T.StructField("duplicate", T.BooleanType())])
 
 
 def _dup_update(window_us: int, horizon_us: int):
@@ -198,7 +201,9 @@ def _dup_update(window_us: int, horizon_us: int):
                 flags.append(dup)
                 if not dup:
                     bisect.insort(acc, (t, rid))
-            yield pd.DataFrame({"request_id": pdf["request_id"].tolist(), "duplicate": flags})
+            out = pdf.drop(columns=["_u"]).copy()
+            out["duplicate"] = flags
+            yield out
         if acc:
             top = max(a[0] for a in acc)
             acc = [a for a in acc if a[0] >= top - horizon_us]
@@ -210,30 +215,92 @@ def _dup_update(window_us: int, horizon_us: int):
 def mark_duplicates(accepted: DataFrame, window: str = "60s", horizon: str = "2h") -> DataFrame:
     """Per (route, body, ip_address), flag accepted requests received at most
     ``window`` after an earlier (smaller id) non-duplicate one.  Works on a stream
-    (``applyInPandasWithState``) with state bounded by ``horizon``."""
+    (``applyInPandasWithState``) with state bounded by ``horizon``: the receipt times
+    and ids of recent non-duplicate requests of each key."""
     w, h = tu.micros(tu.period(window)), tu.micros(tu.period(horizon))
-    df = accepted.select("route", "body", "ip_address", "request_id", F.unix_micros("received_at").alias("_u"))
+    cols = [n for n, _ in REQUEST_COLS]
+    df = accepted.select(*cols, F.unix_micros("received_at").alias("_u"))
     return df.groupBy("route", "body", "ip_address").applyInPandasWithState(
-        _dup_update(w, h), DUP_OUT, DUP_STATE, "append", "NoTimeout")
+        _dup_update(w, h), MARKED, DUP_STATE, "append", "NoTimeout")
+
+
+def _write_request_batch(root: str):
+    """``foreachBatch`` writer of the request stream: status, stored rows and
+    quarantine of one micro-batch, each under that batch's own ``batch_id``
+    partition, so replaying a batch after a failure replaces instead of adding."""
+    from eventide.plans.ingest import BATCH_OUT, METRIC_OUT, QUARANTINE
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Several tables come from one micro-batch: keep it for the duration of the
+        # batch instead of re-running the stream's stateful step for every write.
+        batch.persist()
+        try:
+            _write_all(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write_all(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.withColumn("batch_id", F.lit(batch_id))
+        status = F.when(F.col("duplicate"), "duplicate").otherwise(F.col("status"))
+        rows = F.when(F.col("duplicate"), F.lit(0)).otherwise(F.col("rows_written")).cast("bigint")
+        (marked.select("request_id", "route", "received_at", status.alias("status"), rows.alias("rows_written"),
+                       "reason")
+               .write.mode("overwrite").parquet(f"{root}/status/batch_id={batch_id}"))
+        good = (marked.filter((F.col("status") == "accepted") & ~F.col("duplicate"))
+                      .withColumn("v", F.try_parse_json("body")))
+        v = F.col("v")
+        single = good.filter(F.col("route") == ig.ROUTE_EVENT).select(
+            "request_id", F.lit(0).alias("item_index"), F.col("received_at").alias("time"),
+            *ig.event_fields(v, True, True), "ip_address",
+            F.when(F.col("user_agent") == "", None).otherwise(F.col("user_agent")).alias("user_agent"))
+        items = (good.filter(F.col("route") == ig.ROUTE_BATCH)
+                     .select("request_id", "received_at", "ip_address", "user_agent",
+                             F.posexplode(F.try_variant_get(v, "$.events", "array<variant>")).alias("item_index", "it"))
+                     .select("request_id", F.col("item_index").cast("int"), F.col("received_at").alias("time"),
+                             *ig.event_fields(F.col("it"), True, False), "ip_address",
+                             F.coalesce("user_agent", F.lit("")).alias("user_agent")))
+        metrics = good.filter(F.col("route") == ig.ROUTE_METRIC).select(
+            "request_id", F.col("received_at").alias("time"), *ig.metric_fields(v))
+        _, lenient_cols = ig.lenient_fields(F.col("body"))
+        lenient = good.filter(F.col("route") == ig.ROUTE_LENIENT).select(
+            "request_id", F.col("received_at").alias("time"), *lenient_cols)
+        rules = good.filter(F.col("route") == ig.ROUTE_RULE).select("request_id", "received_at", *ig.rule_fields(v))
+
+        def by_date_and_batch(df: DataFrame, path: str, time_col: str = "time") -> None:
+            (df.withColumn(st.DATE_COL, F.to_date(time_col)).withColumn("batch_id", F.lit(batch_id))
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(st.DATE_COL, "batch_id").parquet(path))
+
+        concurrently(
+            lambda: by_date_and_batch(single.unionByName(items).select(*BATCH_OUT), f"{root}/events"),
+            lambda: by_date_and_batch(metrics.select(*METRIC_OUT), f"{root}/metrics"),
+            lambda: by_date_and_batch(lenient, f"{root}/lenient_events"),
+            lambda: rules.write.mode("overwrite").parquet(f"{root}/new_rules/batch_id={batch_id}"),
+            lambda: by_date_and_batch(marked.filter(F.col("status") == "rejected").select(*QUARANTINE),
+                                      f"{root}/quarantine", "received_at"),
+        )
+
+    return write
 
 
 def stream_ingest_requests(spark, base, root=None, max_files_per_trigger=None):
-    """Ingest the request log as a stream; client retries within 60 s are marked
-    'duplicate' and write nothing.  Returns request_id, status and rows_written."""
+    """Ingest the request log as a stream into event, metric, rule and quarantine
+    tables.  A client retry (same route, body and address as an earlier accepted
+    request received at most 60 s before) is marked 'duplicate' and writes nothing.
+    Returns request_id, status and rows_written of every request processed so far."""
     root = _setup(spark, "stream_ingest", root)
     stream = src.stream_table(spark, base, "ingest_requests", max_files_per_trigger)
-    status = ig.request_status(stream)
-    acc = status.filter(F.col("status") == "accepted")
-    dups = mark_duplicates(acc)
-    rejected = status.filter(F.col("status") == "rejected").select(
-        "request_id", F.lit(False).alias("duplicate"))
-    flags = dups.unionByName(rejected)
-    path = f"{root}/flags"
-    sc.run(flags.writeStream.format("parquet").option("path", path).outputMode("append"), f"{root}/checkpoint")
-    all_status = ig.request_status(src.requests(spark, base))
-    f = spark.read.schema(DUP_OUT).parquet(path)
-    return (all_status.join(f, "request_id")
-                      .select("request_id",
-                              F.when(F.col("duplicate"), "duplicate").otherwise(F.col("status")).alias("status"),
-                              F.when(F.col("duplicate"), F.lit(0)).otherwise(F.col("rows_written"))
-                               .cast("bigint").alias("rows_written")))
+    val = ig.validate_requests(stream).drop("v")
+    cols = [n for n, _ in REQUEST_COLS]
+    marked = mark_duplicates(val.filter(F.col("status") == "accepted").select(*cols))
+    rejected = val.filter(F.col("status") == "rejected").select(*cols, F.lit(False).alias("duplicate"))
+    sc.run(marked.unionByName(rejected).writeStream.foreachBatch(_write_request_batch(root)), f"{root}/checkpoint")
+    status = spark.read.parquet(f"{root}/status")
+    return status.select("request_id", "status", "rows_written")
+
+
+def registered_rules(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """The rule table after the rule requests streamed so far: existing rules plus
+    accepted requests numbered by request id."""
+    new = spark.read.parquet(f"{root}/new_rules").drop("batch_id").withColumn("reason", F.lit(None).cast("string"))
+    return ig.register_rules(src.rules(spark, base), new)

@@ -66,6 +66,7 @@ def streamed(spark):
     for name in names:
         _split(src_base, base, name, range(FIRST, PARTS))
     out = {k: fn() for k, fn in jobs.items()}
+    out["_root"] = root
     return src_base, out
 
 
@@ -175,3 +176,12 @@ def test_stream_ingest_marks_retries(spark, streamed):
     got = {r["request_id"]: (r["status"], r["rows_written"]) for r in out["ingest"].collect()}
     assert got == want
     assert any(v[0] == "duplicate" for v in want.values())
+    root = f"{out['_root']}/ingest"
+    routes = {r["request_id"]: r["route"] for r in st}
+    written = lambda routes_of: sum(v[1] for k, v in want.items() if v[0] == "accepted" and routes[k] in routes_of)
+    assert spark.read.parquet(f"{root}/events").count() == written({ig.ROUTE_EVENT, ig.ROUTE_BATCH})
+    assert spark.read.parquet(f"{root}/metrics").count() == written({ig.ROUTE_METRIC})
+    assert spark.read.parquet(f"{root}/lenient_events").count() == written({ig.ROUTE_LENIENT})
+    assert spark.read.parquet(f"{root}/quarantine").count() == sum(1 for v in want.values() if v[0] == "rejected")
+    rules = ps.registered_rules(spark, base, root)
+    assert rules.count() == src.rules(spark, base).count() + written({ig.ROUTE_RULE})
