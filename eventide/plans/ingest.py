@@ -28,6 +28,18 @@ def _quarantine(requests: DataFrame, checked: DataFrame, path: str) -> None:
     st.write_partitioned(q, path, "received_at")
 
 
+def _store(spark: SparkSession, requests: DataFrame, checked: DataFrame, root: str, cols: list[str],
+           table: str) -> None:
+    """Write the checked requests once, then the accepted rows and the quarantine
+    from that fixed copy, as two concurrent jobs."""
+    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    fixed = spark.read.parquet(f"{root}/checked")
+    concurrently(
+        lambda: st.write_partitioned(fixed.filter(F.col("reason").isNull()).select(*cols), f"{root}/{table}"),
+        lambda: _quarantine(requests, fixed, f"{root}/quarantine"),
+    )
+
+
 def _read_back(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     return st.read_partitioned(spark, path).select(*cols)
 
@@ -37,9 +49,7 @@ def ingest_single_events(spark, base):
     use_utc(spark)
     root = run_folder(spark, "ingest_event")
     req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_EVENT)
-    checked = ig.single_events(req)
-    st.write_partitioned(checked.filter(F.col("reason").isNull()).select(*EVENT_OUT), f"{root}/events")
-    _quarantine(req, checked, f"{root}/quarantine")
+    _store(spark, req, ig.single_events(req), root, EVENT_OUT, "events")
     return _read_back(spark, f"{root}/events", EVENT_OUT)
 
 
@@ -56,11 +66,13 @@ def ingest_event_batches(spark, base):
     staged = f"{root}/checked"
     checked.write.parquet(staged)
     checked = spark.read.parquet(staged)
-    st.write_partitioned(ig.batch_items(checked).select(*BATCH_OUT), f"{root}/events")
-    (checked.filter(F.col("reason").isNull())
-            .select("request_id", F.size("items").cast("bigint").alias("items_stored"))
-            .write.parquet(f"{root}/stored_per_request"))
-    _quarantine(req, checked, f"{root}/quarantine")
+    concurrently(
+        lambda: st.write_partitioned(ig.batch_items(checked).select(*BATCH_OUT), f"{root}/events"),
+        lambda: (checked.filter(F.col("reason").isNull())
+                        .select("request_id", F.size("items").cast("bigint").alias("items_stored"))
+                        .write.parquet(f"{root}/stored_per_request")),
+        lambda: _quarantine(req, checked, f"{root}/quarantine"),
+    )
     return _read_back(spark, f"{root}/events", BATCH_OUT)
 
 
@@ -72,9 +84,7 @@ def ingest_metric_samples(spark, base):
     use_utc(spark)
     root = run_folder(spark, "ingest_metric")
     req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_METRIC)
-    checked = ig.metric_requests(req)
-    st.write_partitioned(checked.filter(F.col("reason").isNull()).select(*METRIC_OUT), f"{root}/metrics")
-    _quarantine(req, checked, f"{root}/quarantine")
+    _store(spark, req, ig.metric_requests(req), root, METRIC_OUT, "metrics")
     return _read_back(spark, f"{root}/metrics", METRIC_OUT)
 
 
@@ -86,9 +96,7 @@ def ingest_lenient_events(spark, base):
     use_utc(spark)
     root = run_folder(spark, "ingest_lenient")
     req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_LENIENT)
-    checked = ig.lenient_events(req)
-    st.write_partitioned(checked.filter(F.col("reason").isNull()).select(*LENIENT_OUT), f"{root}/events")
-    _quarantine(req, checked, f"{root}/quarantine")
+    _store(spark, req, ig.lenient_events(req), root, LENIENT_OUT, "events")
     return _read_back(spark, f"{root}/events", LENIENT_OUT)
 
 
