@@ -72,19 +72,41 @@ def decimal_member(v: Column, key: str) -> Column:
     return F.round(raw, 9).cast("decimal(28,9)")
 
 
+def members(v: Column) -> Column:
+    """The top-level members of a JSON object VARIANT as a map of VARIANT values
+    (NULL when it is not an object).  Reading members from this map keeps each
+    check to a small scalar instead of re-navigating the whole document."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def _member_kind(m: Column, key: str) -> Column:
+    t = F.schema_of_variant(m[key])
+    return F.substring_index(F.substring_index(t, "<", 1), "(", 1)
+
+
+def _member_str_ok(m: Column, key: str, max_len: int, required: bool) -> tuple[Column, str]:
+    s = F.try_variant_get(m[key], "$", "string")
+    good = (_member_kind(m, key) == "STRING") & (F.length(s) >= 1) & (F.length(s) <= max_len)
+    reason = f"{key} must be a non-empty string of at most {max_len} characters"
+    return (good, reason) if required else (m[key].isNull() | good, reason)
+
+
 def event_checks(v: Column) -> list[tuple[Column, str]]:
     """Checks of the single-event payload on a VARIANT, in the order they are reported."""
-    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    m = members(v)
+    vk = _member_kind(m, "value")
+    numeric = vk.isin("BIGINT", "DECIMAL", "DOUBLE") | (
+        (vk == "STRING") & F.try_variant_get(m["value"], "$", "string").rlike(DECIMAL_TEXT))
     return [
-        (J.is_object(v), "body must be a JSON object"),
-        (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_KEYS]))) == 0, "unknown key"),
-        (J.kind(v, "$.event_type").isNotNull(), "event_type is required"),
-        _str_ok(v, "event_type", MAX_EVENT_TYPE, True),
-        _str_ok(v, "user_id", MAX_ID, False),
-        _str_ok(v, "session_id", MAX_ID, False),
-        _str_ok(v, "page", MAX_PAGE, False),
-        (J.kind(v, "$.value").isNull() | numeric_member(v, "value"), "value must be a number"),
-        (J.kind(v, "$.properties").isNull() | J.is_object(v, "$.properties"), "properties must be an object"),
+        (m.isNotNull(), "body must be a JSON object"),
+        (F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in EVENT_KEYS]))) == 0, "unknown key"),
+        (m["event_type"].isNotNull(), "event_type is required"),
+        _member_str_ok(m, "event_type", MAX_EVENT_TYPE, True),
+        _member_str_ok(m, "user_id", MAX_ID, False),
+        _member_str_ok(m, "session_id", MAX_ID, False),
+        _member_str_ok(m, "page", MAX_PAGE, False),
+        (m["value"].isNull() | numeric, "value must be a number"),
+        (m["properties"].isNull() | (_member_kind(m, "properties") == "OBJECT"), "properties must be an object"),
     ]
 
 
