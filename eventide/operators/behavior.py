@@ -37,8 +37,10 @@ def sessionize(ev: DataFrame, gap: str = "30m", key: str = "user_id", chunk: str
        steps 2 and 3 add no shuffle beyond the one by key.
     """
     g = tu.micros(tu.period(gap))
-    df = one_per_event(ev.select("event_id", "time", key, "page").filter(F.col(key).isNotNull()))
-    df = df.withColumn("chunk", tu.bucket(chunk))
+    df = (ev.select("event_id", "time", key, "page").filter(F.col(key).isNotNull())
+            .withColumn("chunk", tu.bucket(chunk)))
+    # One shuffle by (key, chunk) serves both the de-duplication and the window.
+    df = one_per_event(df.repartition(key, "chunk"))
     w1 = Window.partitionBy(key, "chunk").orderBy("time", "event_id")
     prev = F.lag("time").over(w1)
     new = F.when(prev.isNull() | ((F.unix_micros("time") - F.unix_micros(prev)) > g), 1).otherwise(0)
@@ -65,9 +67,11 @@ def page_transitions(ev: DataFrame, key: str = "session_id", chunk: str = CHUNK)
     Pairs inside a time chunk come from ``lag`` within the chunk; the pair that
     crosses into a chunk joins the last page of the key's previous non-empty chunk to
     the first page of this one, found on the per-chunk summary."""
-    df = one_per_event(ev.select("event_id", "time", key, "page")
-                       .filter(F.col(key).isNotNull() & F.col("page").isNotNull()))
-    df = df.withColumn("chunk", tu.bucket(chunk))
+    df = (ev.select("event_id", "time", key, "page")
+            .filter(F.col(key).isNotNull() & F.col("page").isNotNull())
+            .withColumn("chunk", tu.bucket(chunk)))
+    # One shuffle by (key, chunk) serves both the de-duplication and the window.
+    df = one_per_event(df.repartition(key, "chunk"))
     w1 = Window.partitionBy(key, "chunk").orderBy("time", "event_id")
     inner = (df.withColumn("from_page", F.lag("page").over(w1))
                .filter(F.col("from_page").isNotNull())
