@@ -24,21 +24,25 @@ CONTENT = ["event_type", "user_id", "session_id", "page", "value", "properties",
 
 
 def drop_retries(ev: DataFrame, within: str = "5s", chunk: str = "1h", content=CONTENT) -> DataFrame:
-    """The event log with one row per ``event_id`` and retried inserts removed."""
+    """The event log with one row per ``event_id`` and retried inserts removed.
+
+    Each row is emitted for its own chunk and, when it lies within ``within`` of the
+    next chunk's start, once more as context for that chunk.  One shuffle by
+    (content hash, chunk) then serves both the removal of copies and the window."""
     W = tu.micros(tu.period(within))
     H = tu.micros(tu.period(chunk))
-    rows = one_per_event(ev)
+    cols = ev.columns
     u = F.unix_micros("time")
-    keyed = (rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in content]))
-                 .withColumn("_u", u).withColumn("_c", F.floor(u / F.lit(H))))
-    near_next = (F.col("_c") + 1) * F.lit(H) - F.col("_u") <= F.lit(W)
-    extra = [c for c in rows.columns if c not in content and c not in ("event_id",)]
-    halo = keyed.filter(near_next).select(
-        "_h", *content, "_u", (F.col("_c") + 1).alias("_c"), "event_id",
-        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in extra], F.lit(False).alias("_own"))
-    own = keyed.select("_h", *content, "_u", "_c", "event_id", *extra, F.lit(True).alias("_own"))
+    c0 = F.floor(u / F.lit(H))
+    near_next = (c0 + 1) * F.lit(H) - u <= F.lit(W)
+    own = F.struct(c0.alias("c"), F.lit(True).alias("own"))
+    ctx = F.struct((c0 + 1).alias("c"), F.lit(False).alias("own"))
+    targets = F.when(near_next, F.array(own, ctx)).otherwise(F.array(own))
+    rows = (ev.select(*cols, F.xxhash64(*[F.col(c) for c in content]).alias("_h"), u.alias("_u"),
+                      F.explode(targets).alias("_t"))
+              .select(*cols, "_h", "_u", F.col("_t.c").alias("_c"), F.col("_t.own").alias("_own")))
+    rows = one_per_event(rows.repartition("_h", "_c"))
     w = Window.partitionBy("_h", "_c", *content).orderBy("_u").rangeBetween(-W, 0)
-    kept = (own.unionByName(halo)
-               .withColumn("_first", F.min("event_id").over(w))
-               .filter(F.col("_own") & (F.col("_first") >= F.col("event_id"))))
-    return kept.select(*rows.columns)
+    kept = (rows.withColumn("_first", F.min("event_id").over(w))
+                .filter(F.col("_own") & (F.col("_first") >= F.col("event_id"))))
+    return kept.select(*cols)
