@@ -187,8 +187,6 @@ MARKED = T.StructType([T.StructField(n, t) for n, t in REQUEST_COLS] + [T.Struct
 def _dup_update(window_us: int, horizon_us: int):
     import bisect
 
-    import pandas as pd
-
     def update(key, pdfs, state):
         acc = sorted(zip(*state.get)) if state.exists else []
         for pdf in pdfs:
