@@ -185,3 +185,18 @@ def test_stream_ingest_marks_retries(spark, streamed):
     assert spark.read.parquet(f"{root}/quarantine").count() == sum(1 for v in want.values() if v[0] == "rejected")
     rules = ps.registered_rules(spark, base, root)
     assert rules.count() == src.rules(spark, base).count() + written({ig.ROUTE_RULE})
+
+
+def test_live_minute_table_refreshes(spark, tmp_folder):
+    base = tempfile.mkdtemp(prefix="eventide-live-in-")
+    _split(data_dir("sf0.01"), base, "tracked_events", range(2))
+    q = ps.stream_minute_metrics(spark, base, root=tmp_folder, live=True)
+    try:
+        q.processAllAvailable()
+        assert q.lastProgress is not None and q.isActive
+        assert q.lastProgress["numInputRows"] >= 0
+    finally:
+        q.stop()
+    from eventide.streaming import core as sc
+    table = sc.latest(spark, f"{tmp_folder}/minute_metrics/log", ["minute", "event_type"])
+    assert table.count() > 0
