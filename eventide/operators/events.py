@@ -153,13 +153,24 @@ def trend_forecast(ev: DataFrame, as_of, train_days: int = 28, horizon: int = 7,
                       (F.col("a") + F.col("b") * F.col("x")).alias("predicted"))
 
 
+def select_dimension(df: DataFrame, dimension: str | Column, name: str = "dimension") -> DataFrame:
+    """Add a caller-chosen dimension as column ``name`` and drop rows where it is NULL.
+
+    ``dimension`` is a column name (checked against the schema, never pasted into
+    SQL) or any Column, such as a JSON member read with ``get_json_object``."""
+    if isinstance(dimension, str):
+        if dimension not in df.columns:
+            raise ValueError(f"unknown dimension {dimension!r}; columns are {df.columns}")
+        dimension = F.col(dimension)
+    return df.withColumn(name, dimension).filter(F.col(name).isNotNull())
+
+
 def top_dimension(ev: DataFrame, dim: Column, name: str, as_of, length="24h", k: int = 10,
                   count_name: str = "pageviews", extra: Sequence[str] = ("user_id",)) -> DataFrame:
     """Top ``k`` non-NULL values of ``dim`` over the trailing window by event count,
     with distinct users; ties by value ascending; ``rank`` 1..k."""
-    df = (ev.select("event_id", "time", dim.alias(name), *extra)
-            .filter(tu.trailing("time", length, as_of) & F.col(name).isNotNull()))
-    df = one_per_event(df)
+    df = select_dimension(ev.select("event_id", "time", dim.alias(name), *extra), name, name)
+    df = one_per_event(df.filter(tu.trailing("time", length, as_of)))
     agg = df.groupBy(name).agg(F.count(F.lit(1)).alias(count_name), F.count_distinct("user_id").alias("unique_users"))
     top = agg.orderBy(F.desc(count_name), F.asc(name)).limit(k)
     # The ranking window sees at most k rows.

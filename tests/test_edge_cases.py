@@ -373,3 +373,13 @@ def test_timeseries_by_json_member(spark):
     status = F.get_json_object("properties", "$.status").alias("status")
     out = {(r["status"], r["value"]) for r in E.timeseries(events_df(spark, rows), AS_OF, "1h", by=[status]).collect()}
     assert out == {("200", 1), ("500", 1), (None, 1)}
+
+
+def test_select_dimension_checks_names(spark):
+    import pytest
+    df = events_df(spark, [event(1, AS_OF, page=None), event(2, AS_OF, page="/a", properties='{"k": "v"}')])
+    assert [r["dimension"] for r in E.select_dimension(df, "page").collect()] == ["/a"]
+    out = E.select_dimension(df, F.get_json_object("properties", "$.k"), "k").collect()
+    assert [r["k"] for r in out] == ["v"]
+    with pytest.raises(ValueError):
+        E.select_dimension(df, "page; drop table x")
