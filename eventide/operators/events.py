@@ -445,6 +445,17 @@ def approx_latency_quantiles(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
                      F.col("q")[2].alias("p99")))
 
 
+def hourly_endpoint_latency(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC hour and API endpoint: samples and approximate p50, p95 and p99
+    response time, for latency dashboards over the whole log."""
+    s = one_per_event(latency_samples(ev, with_endpoint=True))
+    q = F.percentile_approx("latency", [0.5, 0.95, 0.99], accuracy)
+    return (s.groupBy(F.date_trunc("hour", "time").alias("hour"), "endpoint")
+             .agg(F.count(F.lit(1)).alias("samples"), q.alias("q"))
+             .select("hour", "endpoint", "samples", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
+                     F.col("q")[2].alias("p99")))
+
+
 def approx_unique_users_by_hour(ev: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC hour and event type.
 

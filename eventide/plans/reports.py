@@ -390,6 +390,11 @@ def approx_latency_quantiles(spark, base):
     return E.approx_latency_quantiles(_ev(spark, base))
 
 
+def hourly_endpoint_latency(spark, base):
+    """Approximate p50, p95 and p99 response time per endpoint and hour."""
+    return E.hourly_endpoint_latency(_ev(spark, base))
+
+
 def approx_unique_users_by_hour(spark, base):
     """Approximate distinct users per hour and event type."""
     return E.approx_unique_users_by_hour(_ev(spark, base))

@@ -85,3 +85,19 @@ def test_history_job_updates_last_triggered(spark, sf001, tmp_folder):
         assert lt == latest.get(rid, before[rid])
     again = tables.build_alert_history(spark, sf001, root=tmp_folder)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, hist))
+
+
+def test_hourly_endpoint_latency_rank_error(spark, sf001):
+    s = E.one_per_event(E.latency_samples(src.events(spark, sf001), with_endpoint=True))
+    vals = {}
+    for r in s.select(F.date_trunc("hour", "time").alias("h"), "endpoint", "latency").collect():
+        vals.setdefault((r["h"], r["endpoint"]), []).append(r["latency"])
+    out = reports.hourly_endpoint_latency(spark, sf001).collect()
+    assert len(out) == len(vals)
+    for r in out:
+        v = sorted(vals[(r["hour"], r["endpoint"])])
+        n = len(v)
+        assert r["samples"] == n
+        for q, x in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            assert x in v
+            assert sum(1 for y in v if y < x) - 0.01 * n <= q * n <= sum(1 for y in v if y <= x) + 0.01 * n
