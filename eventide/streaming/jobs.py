@@ -99,10 +99,10 @@ SESSION_STATE = T.StructType([T.StructField("s0", T.ArrayType(T.LongType())),
                               T.StructField("n", T.ArrayType(T.LongType()))])
 SESSION_OUT = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
                             T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
-                            T.StructField("deleted", T.BooleanType())])
+                            T.StructField("deleted", T.BooleanType()), T.StructField("closed", T.BooleanType())])
 
 
-def _session_update(gap_us: int, horizon_us: int):
+def _session_update(gap_us: int):
     # Everything the function uses is defined inside it, so Python workers need only
     # pandas, not this package.
     def merge(spans):
@@ -115,44 +115,64 @@ def _session_update(gap_us: int, horizon_us: int):
                 out.append([a, b, n])
         return [tuple(x) for x in out]
 
+    def frame(key, rows):
+        to_ts = lambda u: pd.Timestamp(u, unit="us", tz="UTC")
+        return pd.DataFrame({"user_id": [key[0]] * len(rows),
+                             "session_start": [to_ts(r[0]) for r in rows],
+                             "session_end": [to_ts(r[1]) for r in rows],
+                             "events": [r[2] for r in rows], "deleted": [r[3] for r in rows],
+                             "closed": [r[4] for r in rows]})
+
+    def keep_open(state, sessions, watermark_us):
+        """Store the sessions that can still change and wake up when the first may close."""
+        if not sessions:
+            state.remove()
+            return
+        state.update(([x[0] for x in sessions], [x[1] for x in sessions], [x[2] for x in sessions]))
+        first_close_ms = (min(x[1] for x in sessions) + gap_us) // 1000 + 1
+        state.setTimeoutTimestamp(max(first_close_ms, watermark_us // 1000 + 1))
+
     def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         old = list(zip(*state.get)) if state.exists else []
+        if state.hasTimedOut:
+            # No event at or after the watermark can reach a session ending more than
+            # one gap before it: emit those sessions as closed and forget them.
+            closed = [x for x in old if x[1] + gap_us < watermark_us]
+            keep_open(state, [x for x in old if x[1] + gap_us >= watermark_us], watermark_us)
+            if closed:
+                yield frame(key, [(s0, s1, n, False, True) for s0, s1, n in closed])
+            return
         spans = list(old)
         for pdf in pdfs:
             spans.extend((t, t, 1) for t in pdf["_u"].tolist())
         new = merge(spans)
-        before, after = set(old), set(new)
-        rows = [(s0, s1, n, False) for s0, s1, n in new if (s0, s1, n) not in before]
+        before = set(old)
+        rows = [(s0, s1, n, False, False) for s0, s1, n in new if (s0, s1, n) not in before]
         gone = {s0 for s0, _, _ in old} - {s0 for s0, _, _ in new}
-        rows += [(s0, s0, 0, True) for s0 in sorted(gone)]
-        if new:
-            top = max(b for _, b, _ in new)
-            new = [x for x in new if x[1] >= top - horizon_us]
-            state.update(([x[0] for x in new], [x[1] for x in new], [x[2] for x in new]))
+        rows += [(s0, s0, 0, True, False) for s0 in sorted(gone)]
+        keep_open(state, new, watermark_us)
         if rows:
-            to_ts = lambda u: pd.Timestamp(u, unit="us", tz="UTC")
-            yield pd.DataFrame({"user_id": [key[0]] * len(rows),
-                                "session_start": [to_ts(r[0]) for r in rows],
-                                "session_end": [to_ts(r[1]) for r in rows],
-                                "events": [r[2] for r in rows], "deleted": [r[3] for r in rows]})
+            yield frame(key, rows)
 
     return update
 
 
-def sessions(stream: DataFrame, gap: str = "30m", lateness: str = "7d") -> DataFrame:
+def sessions(stream: DataFrame, gap: str = "30m", lateness: str = "7 days") -> DataFrame:
     """Per user sessions broken by more than ``gap`` of inactivity (update mode).
 
-    State per user is its sessions (start, end, events) within ``lateness`` of its
-    newest event, so a late event is placed by its time and may extend or join
-    sessions.  Each change is emitted: the new or grown session, and a ``deleted``
-    row for a session start that no longer exists after a merge."""
+    State per user is its open sessions (start, end, events); a late event within the
+    lateness bound is placed by its time and may extend or join sessions.  Each
+    change is emitted: the new or grown session, and a ``deleted`` row for a session
+    start that no longer exists after a merge.  Once the watermark is more than one
+    gap past a session's end no event can change it: it is emitted again with
+    ``closed`` set and dropped from state, so state holds only open sessions."""
     g = tu.micros(tu.period(gap))
-    h = tu.micros(tu.period(lateness))
     df = (stream.select("event_id", "time", "user_id").filter(F.col("user_id").isNotNull())
-                .withWatermark("time", "7 days").dropDuplicates(["event_id", "time"])
-                .select("user_id", F.unix_micros("time").alias("_u")))
-    return df.groupBy("user_id").applyInPandasWithState(_session_update(g, h), SESSION_OUT, SESSION_STATE, "update",
-                                                        GroupStateTimeout.NoTimeout)
+                .withWatermark("time", lateness).dropDuplicates(["event_id", "time"])
+                .select("user_id", "time", F.unix_micros("time").alias("_u")))
+    return df.groupBy("user_id").applyInPandasWithState(_session_update(g), SESSION_OUT, SESSION_STATE, "update",
+                                                        GroupStateTimeout.EventTimeTimeout)
 
 
 # ------------------------------------------------------------------ latency buffers

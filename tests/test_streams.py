@@ -141,6 +141,11 @@ def test_sessions_equal_batch(spark, streamed):
     base, out = streamed
     want = bh.sessionize(src.events(spark, base)).drop("pages")
     _same(out["sessions"], want)
+    log = spark.read.parquet(f"{out['_root']}/sess/sessions/log")
+    closed = log.filter("closed AND NOT deleted")
+    assert closed.count() > 0
+    # A session is reported closed only once, and only after its last change.
+    assert closed.groupBy("user_id", "session_start").count().filter("count > 1").count() == 0
 
 
 def test_stream_dedupe_equals_batch(spark, streamed):
