@@ -184,10 +184,16 @@ REQUEST_COLS = [("request_id", T.LongType()), ("route", T.StringType()), ("recei
 MARKED = T.StructType([T.StructField(n, t) for n, t in REQUEST_COLS] + [T.StructField("duplicate", T.BooleanType())])
 
 
-def _dup_update(window_us: int, horizon_us: int):
+def _dup_update(window_us: int):
     import bisect
 
     def update(key, pdfs, state):
+        # Requests at or after the watermark are the only ones still to come; a stored
+        # request matters only while such a request can arrive within the window.
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if state.hasTimedOut:
+            state.remove()
+            return
         acc = sorted(zip(*state.get)) if state.exists else []
         for pdf in pdfs:
             pdf = pdf.sort_values("request_id")
@@ -202,24 +208,28 @@ def _dup_update(window_us: int, horizon_us: int):
             out = pdf.drop(columns=["_u"]).copy()
             out["duplicate"] = flags
             yield out
-        if acc:
-            top = max(a[0] for a in acc)
-            acc = [a for a in acc if a[0] >= top - horizon_us]
-            state.update(([a[0] for a in acc], [a[1] for a in acc]))
+        acc = [a for a in acc if a[0] + window_us >= watermark_us]
+        if not acc:
+            state.remove()
+            return
+        state.update(([a[0] for a in acc], [a[1] for a in acc]))
+        state.setTimeoutTimestamp(max((acc[-1][0] + window_us) // 1000 + 1, watermark_us // 1000 + 1))
 
     return update
 
 
-def mark_duplicates(accepted: DataFrame, window: str = "60s", horizon: str = "2h") -> DataFrame:
+def mark_duplicates(accepted: DataFrame, window: str = "60s", lateness: str = "2 hours") -> DataFrame:
     """Per (route, body, ip_address), flag accepted requests received at most
     ``window`` after an earlier (smaller id) non-duplicate one.  Works on a stream
-    (``applyInPandasWithState``) with state bounded by ``horizon``: the receipt times
-    and ids of recent non-duplicate requests of each key."""
-    w, h = tu.micros(tu.period(window)), tu.micros(tu.period(horizon))
+    (``applyInPandasWithState``): state holds the receipt times and ids of recent
+    non-duplicate requests per key and expires by an event-time timeout once the
+    watermark on ``received_at`` (``lateness`` behind the newest) passes them."""
+    w = tu.micros(tu.period(window))
     cols = [n for n, _ in REQUEST_COLS]
-    df = accepted.select(*cols, F.unix_micros("received_at").alias("_u"))
+    df = (accepted.withWatermark("received_at", lateness)
+                  .select(*cols, F.unix_micros("received_at").alias("_u")))
     return df.groupBy("route", "body", "ip_address").applyInPandasWithState(
-        _dup_update(w, h), MARKED, DUP_STATE, "append", "NoTimeout")
+        _dup_update(w), MARKED, DUP_STATE, "append", "EventTimeTimeout")
 
 
 def _write_request_batch(root: str):

@@ -234,8 +234,14 @@ RETRY_STATE = T.StructType([T.StructField("t", T.ArrayType(T.LongType())),
                             T.StructField("id", T.ArrayType(T.LongType()))])
 
 
-def _retry_update(within_us: int, horizon_us: int, out_cols: list[str]):
+def _retry_update(within_us: int, out_cols: list[str]):
     def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        # Rows at or after the watermark are the only ones still to come; a stored row
+        # matters only while such a row can lie within ``within`` after it.
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if state.hasTimedOut:
+            state.remove()
+            return
         # seen: (time, id) pairs sorted by time, so the rows that can make a row a
         # retry are found by bisection.
         seen = sorted(zip(*state.get)) if state.exists else []
@@ -255,24 +261,30 @@ def _retry_update(within_us: int, horizon_us: int, out_cols: list[str]):
             out = pdf[keep]
             if len(out):
                 yield out[out_cols]
-        if seen:
-            top = seen[-1][0]
-            seen = [p for p in seen if p[0] >= top - horizon_us]
-            state.update(([p[0] for p in seen], [p[1] for p in seen]))
+        seen = [p for p in seen if p[0] + within_us >= watermark_us]
+        if not seen:
+            state.remove()
+            return
+        state.update(([p[0] for p in seen], [p[1] for p in seen]))
+        state.setTimeoutTimestamp(max((seen[-1][0] + within_us) // 1000 + 1, watermark_us // 1000 + 1))
 
     return update
 
 
-def drop_retries(stream: DataFrame, within: str = "5s", horizon: str = "7d") -> DataFrame:
+def drop_retries(stream: DataFrame, within: str = "5s", lateness: str = "7 days") -> DataFrame:
     """Events without re-delivered copies and retried inserts (append mode).
 
-    Rows are grouped by their content; per content the state keeps the (time, id) of
-    rows seen within ``horizon`` of the newest one, which bounds it in time."""
+    Rows are grouped by their content.  Per content the state keeps the (time, id)
+    of recent rows; rows are forgotten once the watermark (the newest time minus
+    ``lateness``) is more than ``within`` past them, and a content's state is removed
+    by an event-time timeout, so state is bounded in time."""
     schema = stream.schema
     out_cols = [f.name for f in schema.fields]
     w = tu.micros(tu.period(within))
-    h = tu.micros(tu.period(horizon))
-    df = stream.withColumn("_u", F.unix_micros("time"))
+    # Copies of an event share its id and time; Spark's watermarked de-duplication
+    # drops them (a copy later than the lateness bound is dropped as late).
+    df = (stream.withWatermark("time", lateness).dropDuplicates(["event_id", "time"])
+                .withColumn("_u", F.unix_micros("time")))
     return (df.groupBy(*CONTENT)
-              .applyInPandasWithState(_retry_update(w, h, out_cols), schema, RETRY_STATE, "append",
-                                      GroupStateTimeout.NoTimeout))
+              .applyInPandasWithState(_retry_update(w, out_cols), schema, RETRY_STATE, "append",
+                                      GroupStateTimeout.EventTimeTimeout))
