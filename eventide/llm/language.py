@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.linear import fit_logistic
 from eventide.llm.samples import TRAIN_CHARS
-from eventide.llm.texts import LOWER, WORD_BYTE, Texts, slices
+from eventide.llm.texts import LOWER, WORD_BYTE, Texts, pieces, slices
 
 BUCKETS = 4_096
 PER_LANGUAGE = 1_500
@@ -76,7 +76,7 @@ def fit(texts: pa.Array, languages: list[str]) -> LanguageModel | None:
     names = sorted(set(languages))
     if not names:
         return None
-    x, at = ngram_shares(Texts(texts)), np.searchsorted(names, languages)
+    x, at = np.vstack([ngram_shares(t) for t in pieces(texts)]), np.searchsorted(names, languages)
     code = codewords(len(names))
     weight = 1 / np.bincount(at, minlength=len(names))[at]
     w, b = fit_logistic(x, code[at] > 0, weight, l2=1e-5, steps=250)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.linear import balanced, fit_logistic, sigmoid
 from eventide.llm.samples import hashed_sample, labelled_sample
-from eventide.llm.texts import NOT_SPACE, Texts, slices, span_hashes
+from eventide.llm.texts import NOT_SPACE, Texts, pieces, slices, span_hashes
 
 PER_VALUE = 3_000
 UNLABELLED = 4_000
@@ -110,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, per_value: int = PER_VALUE, unlabe
     share = known.agg(F.avg("quality")).first()[0]
     sample = labelled_sample(docs, known, "quality", per_value, COLUMNS)
     pool = hashed_sample(docs, unlabelled, COLUMNS)
-    views, pools = ([text_view(Texts(t["text"].combine_chunks())), page_view(t)] for t in (sample, pool))
+    views, pools = ([np.vstack([np.zeros((0, 261), np.float32), *map(text_view, pieces(t["text"].combine_chunks()))]), page_view(t)] for t in (sample, pool))
     return cotrain(views, sample["label"].to_numpy().astype(float), pools, 0.5 if share is None else float(share))
 
 

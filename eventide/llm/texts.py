@@ -101,3 +101,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             piece = batch.slice(begin, end - begin)
             yield piece, Texts(piece.column(column))
             begin = end
+
+
+def pieces(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The texts of a column in parts of at most ``limit`` bytes."""
+    for _, texts in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", limit):
+        yield texts

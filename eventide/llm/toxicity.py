@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.linear import balanced, fit_logistic, sigmoid
 from eventide.llm.samples import labelled_sample
-from eventide.llm.texts import BASE, WORD_BYTE, Texts, mix, slices, span_hashes
+from eventide.llm.texts import BASE, WORD_BYTE, Texts, mix, pieces, slices, span_hashes
 
 #: From the rarest to the broadest; the last one decides.
 CATEGORIES = ("severe", "repeated", "toxic")
@@ -72,39 +72,48 @@ def _hashes(texts: Texts):
         yield row[long], mix(span_hashes(sums, starts[long], starts[long] + n) + np.uint64(n))
 
 
-def _select_features(texts: Texts, toxic: np.ndarray) -> np.ndarray:
-    """Hashes found mostly in toxic texts: the strongest by difference of document shares over its spread."""
-    rows, hashes = [], []
+def _distinct(texts: Texts) -> np.ndarray:
+    """The hashes of each text, every one once a text."""
+    out = []
     for row, found in _hashes(texts):
         _, once = np.unique(mix(found + row.astype(np.uint64) * np.uint64(BASE)), return_index=True)
-        rows.append(row[once]), hashes.append(found[once])
-    rows, hashes = np.concatenate(rows), np.concatenate(hashes)
-    names, at = np.unique(hashes, return_inverse=True)
-    with_toxic = np.bincount(at, toxic[rows], len(names))
-    total = np.bincount(at, minlength=len(names))
-    share = total / max(len(toxic), 1)
-    expected = total * toxic.mean()
-    strength = (with_toxic - expected) / np.sqrt(expected * (1 - toxic.mean()) * (1 - share) + 1e-9)
-    good = np.flatnonzero((strength > 3) & (with_toxic >= 3) & (with_toxic > 0.9 * total))
-    return np.sort(names[good[np.argsort(-strength[good], kind="stable")[:MAX_FEATURES]]])
+        out.append(found[once])
+    return np.concatenate(out)
+
+
+def _select_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The most frequent hashes of those that toxic texts have nearly to themselves."""
+    names, with_toxic = np.unique(np.concatenate([_distinct(t) for t in pieces(texts.filter(pa.array(toxic > 0)))]), return_counts=True)
+    names, with_toxic = names[with_toxic >= 3], with_toxic[with_toxic >= 3]
+    if not len(names):
+        return names
+    total = with_toxic.copy()
+    for clean in pieces(texts.filter(pa.array(toxic == 0))):
+        hashes = _distinct(clean)
+        at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+        total += np.bincount(at[names[at] == hashes], minlength=len(names))
+    # with so many candidates, fewer texts than this could be toxic all by chance
+    least = np.log(len(names)) / -np.log(toxic.mean())
+    good = np.flatnonzero((with_toxic >= max(3, least)) & (with_toxic > 0.9 * total))
+    return np.sort(names[good[np.argsort(-with_toxic[good], kind="stable")[:MAX_FEATURES]]])
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Train the chain on texts labelled toxic (1) or not (0).  With one label value only, nothing is toxic."""
-    toxic, texts = np.asarray(toxic, np.float32), Texts(texts)
+    toxic = np.asarray(toxic, np.float32)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(0, np.uint64), [np.zeros(k, np.float32) for k in range(len(CATEGORIES))], [-10.0] * len(CATEGORIES))
     model = ToxicityModel(_select_features(texts, toxic), [], [])
-    x = model.counts(texts)
+    x = np.vstack([model.counts(t) for t in pieces(texts)])
     terms = x.sum(1)
     targets = [toxic * (terms >= SEVERE_TERMS), toxic * (terms >= REPEATED_TERMS), toxic]
     fold = np.arange(len(x)) % FOLDS
     for y in targets:
         held_out = np.zeros(len(x), np.float32)
         for k in range(FOLDS):
-            w, b = fit_logistic(x[fold != k], y[fold != k, None], balanced(y[fold != k]), rate=0.3)
+            w, b = fit_logistic(x[fold != k], y[fold != k, None], balanced(y[fold != k]), l2=1e-6, rate=0.3)
             held_out[fold == k] = sigmoid(x[fold == k] @ w + b)[:, 0]
-        w, b = fit_logistic(x, y[:, None], balanced(y), rate=0.3)
+        w, b = fit_logistic(x, y[:, None], balanced(y), l2=1e-6, rate=0.3)
         model.weights.append(w[:, 0])
         model.intercepts.append(float(b[0]))
         x = np.column_stack([x, held_out])
