@@ -4,9 +4,9 @@ Categories are predicted one after another.  Each model sees the words of the te
 predictions for the categories before it; while training, those come from models that did not
 see the row (out-of-fold), so later models learn how far to trust them.
 
-Features are whole words and word beginnings of 4 to 6 bytes, which also catch inflected and
+Features are whole words and word beginnings of 4 to 8 bytes, which also catch inflected and
 compound forms that training has not seen.  Only features that training texts link with
-toxicity are kept, so long clean texts gather no noise.
+toxicity are kept, and the length of the text is one more feature, as long texts have some by chance.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from eventide.llm.texts import BASE, WORD_BYTE, Texts, mix, pieces, slices, span
 CATEGORIES = ("severe", "repeated", "toxic")
 #: Distinct abusive terms that put a text labelled toxic into the first two categories.
 SEVERE_TERMS, REPEATED_TERMS = 5, 2
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 5, 6, 7, 8)
 PER_VALUE = 4_000
 MAX_FEATURES = 2_000
 FOLDS = 4
@@ -43,8 +43,9 @@ class ToxicityModel:
         self.seen[self.features >> np.uint64(44)] = True
 
     def counts(self, texts: Texts) -> np.ndarray:
-        """Which features each text has, as 0 and 1."""
-        found = np.zeros((len(texts), len(self.features)), np.float32)
+        """Which features each text has, as 0 and 1, and last its length on a log scale."""
+        found = np.zeros((len(texts), len(self.features) + 1), np.float32)
+        found[:, -1] = np.log1p(np.diff(texts.offsets)) / 10
         for row, hashes in _hashes(texts):
             maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
             if len(maybe) and len(self.features):
@@ -92,8 +93,8 @@ def _select_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
         hashes = _distinct(clean)
         at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
         total += np.bincount(at[names[at] == hashes], minlength=len(names))
-    # with so many candidates, fewer texts than this could be toxic all by chance
-    least = np.log(len(names)) / -np.log(toxic.mean())
+    # with so many candidates, so few texts could all be toxic by chance; twice as many, as some texts are copies
+    least = 2 * np.log(len(names)) / -np.log(toxic.mean())
     good = np.flatnonzero((with_toxic >= max(3, least)) & (with_toxic > 0.9 * total))
     return np.sort(names[good[np.argsort(-with_toxic[good], kind="stable")[:MAX_FEATURES]]])
 
@@ -102,18 +103,18 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Train the chain on texts labelled toxic (1) or not (0).  With one label value only, nothing is toxic."""
     toxic = np.asarray(toxic, np.float32)
     if not len(toxic) or toxic.min() == toxic.max():
-        return ToxicityModel(np.zeros(0, np.uint64), [np.zeros(k, np.float32) for k in range(len(CATEGORIES))], [-10.0] * len(CATEGORIES))
+        return ToxicityModel(np.zeros(0, np.uint64), [np.zeros(k, np.float32) for k in range(1, len(CATEGORIES) + 1)], [-10.0] * len(CATEGORIES))
     model = ToxicityModel(_select_features(texts, toxic), [], [])
     x = np.vstack([model.counts(t) for t in pieces(texts)])
-    terms = x.sum(1)
+    terms = x[:, :-1].sum(1)
     targets = [toxic * (terms >= SEVERE_TERMS), toxic * (terms >= REPEATED_TERMS), toxic]
     fold = np.arange(len(x)) % FOLDS
     for y in targets:
         held_out = np.zeros(len(x), np.float32)
         for k in range(FOLDS):
-            w, b = fit_logistic(x[fold != k], y[fold != k, None], balanced(y[fold != k]), l2=1e-6, rate=0.3)
+            w, b = fit_logistic(x[fold != k], y[fold != k, None], balanced(y[fold != k]), l2=1e-5, rate=0.3)
             held_out[fold == k] = sigmoid(x[fold == k] @ w + b)[:, 0]
-        w, b = fit_logistic(x, y[:, None], balanced(y), l2=1e-6, rate=0.3)
+        w, b = fit_logistic(x, y[:, None], balanced(y), l2=1e-5, rate=0.3)
         model.weights.append(w[:, 0])
         model.intercepts.append(float(b[0]))
         x = np.column_stack([x, held_out])
