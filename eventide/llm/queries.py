@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import chunk_dedup, decontaminate, language, packing, pii, quality_model, quality_rules, toxicity
+from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, packing, pii, quality_model, quality_rules,
+                          suffix_dedup, toxicity)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -59,3 +60,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def chunk_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the chunks that an earlier document has."""
     return chunk_dedup.dedupe(_table(spark, base, "documents"))
+
+
+def substring_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document has, as a digest."""
+    return suffix_dedup.dedupe(_table(spark, base, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85 percent."""
+    return jaccard_join.groups(_table(spark, base, "documents"))
