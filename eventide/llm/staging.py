@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame
 
 from eventide.session import shared_root
 
+#: Deletes the shuffle files of a query as soon as it ends; the checkpoint makes them useless.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rerun."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_root(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(CLEANUP, before)
