@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from eventide.session import shared_root
 
-#: Deletes the shuffle files of a query as soon as it ends; the checkpoint makes them useless.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rerun."""
-    spark = df.sparkSession
-    shared_root(spark)
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
-    try:
-        return df.checkpoint()
-    finally:
-        spark.conf.set(CLEANUP, before)
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def release(df: DataFrame) -> DataFrame:
+    """``df``, after telling the driver to collect garbage.
+
+    Spark deletes the shuffle files of plans that nothing refers to any more, but only when the driver's memory is
+    collected, which may be long after a large step has ended."""
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df

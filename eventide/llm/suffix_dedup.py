@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.spans import remove_spans
-from eventide.llm.staging import settled
+from eventide.llm.staging import release, settled
 from eventide.llm.texts import BASE_INVERSE, Texts, mix, powers, slices, span_hashes
 
 LENGTH, ANCHOR = 50, 24
@@ -193,7 +193,7 @@ def _edges(contexts: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``id``, ``start``, ``size`` in bytes) that make up all bytes to remove; they may overlap."""
     parts = max(1_024, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    matched = settled(_matched(_packed(docs, parts)))
+    matched = release(settled(_matched(_packed(docs, parts))))
     edges = _edges(_contexts(docs, matched.where("anchor is not null")))
     return matched.where("anchor is null").select("id", "start", "size").union(edges)
 
