@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from eventide.functions.sizing import small_side
 from eventide.llm.graph import components
-from eventide.llm.rtree import CountTree
+from eventide.llm.rtree import LEAF, CountTree
 from eventide.llm.samples import hashed_sample
-from eventide.llm.staging import settled
+from eventide.llm.staging import release, settled
 from eventide.llm.texts import NOT_SPACE, Texts, mix, pieces, slices, span_hashes
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 16
+GROUPS = 128
 #: Shingles that so many of the sampled documents share come last in the order.
 SAMPLE, FREQUENT = 2_000, 4
 #: Documents of one shingle that are compared in one go; more are split into parts, and the parts paired.
@@ -134,38 +134,43 @@ def _across(mixed: DataFrame, percent: int) -> DataFrame:
     spread = (mixed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component", "counts"))
 
-    def pairs_of(block: pa.Table):
-        points = np.frombuffer(b"".join(block["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
-        own, i, j = block["own"].to_numpy(), block["i"][0].as_py(), block["j"][0].as_py()
-        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        if not len(left) or not len(right):
-            return None
-        q, p = CountTree(points[left], percent).search(points[right])
-        a, b = left[p], right[q]
-        group = block["component"].to_numpy()
-        keep = group[a] != group[b]
-        ids = block["id"].to_numpy()
-        return np.stack([np.minimum(ids[a[keep]], ids[b[keep]]), np.maximum(ids[a[keep]], ids[b[keep]])], 1)
+    def pairs_of(table: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the table that can be alike, where block ``k`` is the rows from ``bounds[k]`` to ``bounds[k + 1]``."""
+        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+        group, own, i, j = (table[c].to_numpy() for c in ("component", "own", "i", "j"))
+        begins, size, found = bounds[:-1], np.diff(bounds), []
+        for n in range(2, LEAF + 1):  # blocks too small for a tree: all pairs of all blocks of one size
+            x, y = np.triu_indices(n, 1)
+            a, b = ((begins[size == n][:, None] + k).ravel() for k in (x, y))
+            a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+            for k in range(0, len(a), 20_000):
+                p, q = points[a[k: k + 20_000]].astype(np.int64), points[b[k: k + 20_000]].astype(np.int64)
+                may = np.minimum(p, q).sum(1) * (100 + percent) >= percent * (p.sum(1) + q.sum(1))
+                found.append((a[k: k + 20_000][may], b[k: k + 20_000][may]))
+        for begin, end in zip(begins[size > LEAF], bounds[1:][size > LEAF], strict=True):
+            left, right = (begin + np.flatnonzero(own[begin:end] == part) for part in (i[begin], j[begin]))
+            if len(left) and len(right):
+                q, p = CountTree(points[left].astype(np.int64), percent).search(points[right].astype(np.int64))
+                keep = group[left[p]] != group[right[q]]
+                found.append((left[p[keep]], right[q[keep]]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
 
     def run(batches):
-        rest, found = None, []
+        rest = None  # rows of a block that may go on in the next batch
         for batch in _closed(batches):
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks() if rest is not None or batch is not None else None
-            if table is None or not table.num_rows:
+            parts = [b for b in (rest, batch) if b is not None]
+            if not parts:
                 continue
+            table = pa.Table.from_batches(parts).combine_chunks()
             keys = np.stack([table[c].to_numpy() for c in ("shingle", "i", "j")], 1)
             bounds = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
-            last = len(bounds) - (1 if batch is None else 2)
-            for a, b in zip(bounds[:last], bounds[1: last + 1], strict=True):
-                if b - a > 1:
-                    pairs = pairs_of(table.slice(a, b - a))
-                    if pairs is not None and len(pairs):
-                        found.append(pairs)
-            rest = None if batch is None else table.slice(bounds[last]).combine_chunks().to_batches()[0]
-            if found and (batch is None or sum(map(len, found)) > 200_000):
-                unique = np.unique(np.concatenate(found), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(unique[:, 0]), pa.array(unique[:, 1])], ["a", "b"])
-                found = []
+            if batch is not None:
+                bounds = bounds[:-1]
+                rest = table.slice(bounds[-1]).combine_chunks().to_batches()[0]
+            a, b = pairs_of(table, bounds)
+            ids = table["id"].to_numpy()
+            pairs = np.unique(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])], 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return spread.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j").mapInArrow(run, f"a {kind}, b {kind}").distinct()
 
@@ -188,8 +193,8 @@ def groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataF
     compared = points.select("id", F.explode("compare").alias("shingle"))
     points = points.select("id", "counts")
     shared = compared.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.count("*").alias("size")).where("lead < last")
-    members = settled(compared.join(shared, "shingle").select("shingle", "id", "lead", "size"))
-    links = settled(alike(docs, members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), points, percent, words))
+    members = release(settled(compared.join(shared, "shingle").select("shingle", "id", "lead", "size")))
+    links = release(settled(alike(docs, members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), points, percent, words)))
     joined = components(links)
     placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
