@@ -22,7 +22,7 @@ from eventide.functions.sizing import small_side
 from eventide.llm.graph import components
 from eventide.llm.rtree import LEAF, CountTree
 from eventide.llm.samples import hashed_sample
-from eventide.llm.staging import release, settled
+from eventide.llm.staging import settled
 from eventide.llm.texts import NOT_SPACE, Texts, mix, pieces, slices, span_hashes
 
 WORDS = 4
@@ -83,7 +83,7 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
             first = np.repeat(ends - n - (np.cumsum(few) - few), few) + np.arange(few.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(n.astype(np.int64)),
-                 pa.array([c.tobytes() for c in counts], pa.binary()),
+                 pa.array([c.astype(np.uint8 if c.max() < 256 else np.uint32).tobytes() for c in counts], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(few)), pa.int32()), pa.array(found[first].view(np.int64)))],
                 ["doc_id", "digest", "n", "counts", "compare"])
 
@@ -91,14 +91,24 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, digest binary, n long, counts binary, compare array<long>")
 
 
+def _points(counts: pa.Array) -> np.ndarray:
+    """Count vectors from their bytes; small counts are kept as single bytes."""
+    values = counts.to_pylist()
+    out = np.zeros((len(values), GROUPS), np.int32)
+    small = np.array([len(v) == GROUPS for v in values], bool)
+    for kind, rows in ((np.uint8, np.flatnonzero(small)), (np.uint32, np.flatnonzero(~small))):
+        out[rows] = np.frombuffer(b"".join(values[r] for r in rows), kind).reshape(-1, GROUPS)
+    return out
+
+
 def alike(docs: DataFrame, pairs: DataFrame, points: DataFrame, percent: int, words: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose shingle sets are alike."""
     kind = pairs.schema["a"].dataType.simpleString()
 
     def possible(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64) for c in ("x", "y"))
-            may = np.minimum(x, y).sum(1) * (100 + percent) >= percent * (x.sum(1) + y.sum(1))
+            x, y = _points(batch.column("x")), _points(batch.column("y"))
+            may = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= percent * (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64))
             yield batch.select(["a", "b"]).filter(pa.array(may))
 
     def sets(batches):
@@ -136,21 +146,21 @@ def _across(mixed: DataFrame, percent: int) -> DataFrame:
 
     def pairs_of(table: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the table that can be alike, where block ``k`` is the rows from ``bounds[k]`` to ``bounds[k + 1]``."""
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
+        points = _points(table["counts"])
         group, own, i, j = (table[c].to_numpy() for c in ("component", "own", "i", "j"))
-        begins, size, found = bounds[:-1], np.diff(bounds), []
+        begins, size, found, total = bounds[:-1], np.diff(bounds), [], points.sum(1, dtype=np.int64)
         for n in range(2, LEAF + 1):  # blocks too small for a tree: all pairs of all blocks of one size
             x, y = np.triu_indices(n, 1)
             a, b = ((begins[size == n][:, None] + k).ravel() for k in (x, y))
             a, b = a[group[a] != group[b]], b[group[a] != group[b]]
             for k in range(0, len(a), 20_000):
-                p, q = points[a[k: k + 20_000]].astype(np.int64), points[b[k: k + 20_000]].astype(np.int64)
-                may = np.minimum(p, q).sum(1) * (100 + percent) >= percent * (p.sum(1) + q.sum(1))
+                p, q = points[a[k: k + 20_000]], points[b[k: k + 20_000]]
+                may = np.minimum(p, q).sum(1, dtype=np.int64) * (100 + percent) >= percent * (total[a[k: k + 20_000]] + total[b[k: k + 20_000]])
                 found.append((a[k: k + 20_000][may], b[k: k + 20_000][may]))
         for begin, end in zip(begins[size > LEAF], bounds[1:][size > LEAF], strict=True):
             left, right = (begin + np.flatnonzero(own[begin:end] == part) for part in (i[begin], j[begin]))
             if len(left) and len(right):
-                q, p = CountTree(points[left].astype(np.int64), percent).search(points[right].astype(np.int64))
+                q, p = CountTree(points[left], percent).search(points[right])
                 keep = group[left[p]] != group[right[q]]
                 found.append((left[p[keep]], right[q[keep]]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
@@ -193,8 +203,8 @@ def groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataF
     compared = points.select("id", F.explode("compare").alias("shingle"))
     points = points.select("id", "counts")
     shared = compared.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.count("*").alias("size")).where("lead < last")
-    members = release(settled(compared.join(shared, "shingle").select("shingle", "id", "lead", "size")))
-    links = release(settled(alike(docs, members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), points, percent, words)))
+    members = settled(compared.join(shared, "shingle").select("shingle", "id", "lead", "size"))
+    links = settled(alike(docs, members.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), points, percent, words))
     joined = components(links)
     placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")

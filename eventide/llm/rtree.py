@@ -14,7 +14,7 @@ class CountTree:
     count of each group and the smallest set size below it, which bounds that sum for all its points."""
 
     def __init__(self, points: np.ndarray, percent: int):
-        self.points, self.percent, self.size = points, percent, points.sum(1)
+        self.points, self.percent, self.size = points, percent, points.sum(1, dtype=np.int64)
         parts, order = [np.arange(len(points))], []
         while parts:  # halve along the widest dimension until leaves are small
             part = parts.pop()
@@ -37,13 +37,14 @@ class CountTree:
 
     def _may(self, queries, sizes, top, small) -> np.ndarray:
         """Whether overlap / union can reach the percentage, as overlap * (100 + percent) >= percent * both sizes."""
-        return np.minimum(queries, top).sum(1) * (100 + self.percent) >= self.percent * (sizes + small)
+        return np.minimum(queries, top).sum(1, dtype=np.int64) * (100 + self.percent) >= self.percent * (sizes + small)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of query and point that can be similar enough."""
-        sizes, found = queries.sum(1), []
-        for begin in range(0, len(queries), 512):
-            q = np.arange(begin, min(begin + 512, len(queries)))
+        sizes, found = queries.sum(1, dtype=np.int64), []
+        step = max(1, 40_000 // len(self.points))  # bounds memory where every point may match
+        for begin in range(0, len(queries), step):
+            q = np.arange(begin, min(begin + step, len(queries)))
             node = np.zeros(len(q), np.int64)
             for level in range(len(self.levels) - 1, -1, -1):
                 top, small = self.levels[level]

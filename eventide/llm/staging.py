@@ -6,20 +6,18 @@ import gc
 
 from pyspark.sql import DataFrame
 
-from eventide.session import shared_root
+from eventide.session import run_folder
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rerun."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
-
-
-def release(df: DataFrame) -> DataFrame:
-    """``df``, after telling the driver to collect garbage.
-
-    Spark deletes the shuffle files of plans that nothing refers to any more, but only when the driver's memory is
-    collected, which may be long after a large step has ended."""
+    """``df`` written once to the shared folder and read from there, so lost executors cost no rerun.
+
+    The tables stay in the shared folder, like checkpoints, and can be cleared once results are stored.  Spark
+    deletes the shuffle files of a plan when nothing refers to it and the driver's memory is collected, which may
+    be long after a large step has ended; so that is asked for here."""
+    spark = df.sparkSession
+    folder = run_folder(spark, "corpus")
+    df.write.parquet(folder)
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(folder)
