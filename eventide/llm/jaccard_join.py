@@ -28,6 +28,8 @@ from eventide.llm.texts import NOT_SPACE, Texts, mix, pieces, slices, span_hashe
 WORDS = 4
 PERCENT = 85
 GROUPS = 128
+#: Groups of the finer counts that are compared before whole sets are.
+FINE = 1_024
 #: Shingles that so many of the sampled documents share come last in the order.
 SAMPLE, FREQUENT = 2_000, 4
 #: Documents of one shingle that are compared in one go; more are split into parts, and the parts paired.
@@ -72,7 +74,7 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
         for batch, texts in slices(batches, "text"):
             found, n = shingles(texts, words)
             row, ends = np.repeat(np.arange(len(texts)), n), np.cumsum(n)
-            counts = np.bincount(row * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=len(texts) * GROUPS).astype(np.uint32).reshape(-1, GROUPS)
+            counts = _counts(found, row, len(texts), GROUPS)
             sums = [np.append(np.uint64(0), np.cumsum(mix(found + np.uint64(k)))) for k in (1, 2)]
             digest = np.stack([s[ends] - s[ends - n] for s in sums], 1)
             if len(frequent):
@@ -83,7 +85,7 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
             first = np.repeat(ends - n - (np.cumsum(few) - few), few) + np.arange(few.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(n.astype(np.int64)),
-                 pa.array([c.astype(np.uint8 if c.max() < 256 else np.uint32).tobytes() for c in counts], pa.binary()),
+                 counts,
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(few)), pa.int32()), pa.array(found[first].view(np.int64)))],
                 ["doc_id", "digest", "n", "counts", "compare"])
 
@@ -91,31 +93,46 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, digest binary, n long, counts binary, compare array<long>")
 
 
-def _points(counts: pa.Array) -> np.ndarray:
-    """Count vectors from their bytes; small counts are kept as single bytes."""
+def _counts(found: np.ndarray, row: np.ndarray, rows: int, groups: int) -> pa.Array:
+    """How many shingles of each text fall into each group; as single bytes where counts are small."""
+    counts = np.bincount(row * groups + (found % np.uint64(groups)).astype(np.int64), minlength=rows * groups).reshape(-1, groups)
+    return pa.array([c.astype(np.uint8 if c.max() < 256 else np.uint32).tobytes() for c in counts], pa.binary())
+
+
+def _points(counts: pa.Array, groups: int = GROUPS) -> np.ndarray:
     values = counts.to_pylist()
-    out = np.zeros((len(values), GROUPS), np.int32)
-    small = np.array([len(v) == GROUPS for v in values], bool)
+    out = np.zeros((len(values), groups), np.int32)
+    small = np.array([len(v) == groups for v in values], bool)
     for kind, rows in ((np.uint8, np.flatnonzero(small)), (np.uint32, np.flatnonzero(~small))):
-        out[rows] = np.frombuffer(b"".join(values[r] for r in rows), kind).reshape(-1, GROUPS)
+        out[rows] = np.frombuffer(b"".join(values[r] for r in rows), kind).reshape(-1, groups)
     return out
 
 
-def alike(docs: DataFrame, pairs: DataFrame, points: DataFrame, percent: int, words: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose shingle sets are alike."""
+def _possible(pairs: DataFrame, points: DataFrame, percent: int, groups: int) -> DataFrame:
+    """The pairs whose counts allow for enough shared shingles."""
     kind = pairs.schema["a"].dataType.simpleString()
 
-    def possible(batches):
+    def run(batches):
         for batch in batches:
-            x, y = _points(batch.column("x")), _points(batch.column("y"))
-            may = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= percent * (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64))
-            yield batch.select(["a", "b"]).filter(pa.array(may))
+            for part in (batch.slice(k, 1_000) for k in range(0, batch.num_rows, 1_000)):
+                x, y = _points(part.column("x"), groups), _points(part.column("y"), groups)
+                may = np.minimum(x, y).sum(1, dtype=np.int64) * (100 + percent) >= percent * (x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64))
+                yield part.select(["a", "b"]).filter(pa.array(may))
+
+    near = pairs.join(points.select(F.col("id").alias("a"), F.col("counts").alias("x")), "a").join(points.select(F.col("id").alias("b"), F.col("counts").alias("y")), "b")
+    return settled(near.select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}"))
+
+
+def alike(docs: DataFrame, pairs: DataFrame, points: DataFrame, percent: int, words: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose shingle sets are alike."""
+    kind = pairs.schema["a"].dataType.simpleString()
 
     def sets(batches):
         for batch, texts in slices(batches, "text"):
             found, n = shingles(texts, words)
             ends = np.cumsum(n)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([found[e - k: e].tobytes() for e, k in zip(ends, n, strict=True)], pa.binary())], ["id", "items"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([found[e - k: e].tobytes() for e, k in zip(ends, n, strict=True)], pa.binary()),
+                                              _counts(found, np.repeat(np.arange(len(texts)), n), len(texts), FINE)], ["id", "items", "counts"])
 
     def verify(batches):
         for batch in batches:
@@ -126,11 +143,10 @@ def alike(docs: DataFrame, pairs: DataFrame, points: DataFrame, percent: int, wo
                 good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    point = points.select("id", "counts")
-    near = pairs.join(point.select(F.col("id").alias("a"), F.col("counts").alias("x")), "a").join(point.select(F.col("id").alias("b"), F.col("counts").alias("y")), "b")
-    near = settled(near.select("a", "b", "x", "y").mapInArrow(possible, f"a {kind}, b {kind}"))
+    near = _possible(pairs, points, percent, GROUPS)
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    items = settled(docs.select("doc_id", F.col("text").cast("string")).join(small_side(ids), "doc_id").mapInArrow(sets, f"id {kind}, items binary"))
+    items = settled(docs.select("doc_id", F.col("text").cast("string")).join(small_side(ids), "doc_id").mapInArrow(sets, f"id {kind}, items binary, counts binary"))
+    near = _possible(near, items, percent, FINE)
     full = near.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
     return full.select("a", "b", "x", "y").mapInArrow(verify, f"a {kind}, b {kind}")
 

@@ -194,7 +194,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (``id``, ``start``, ``size`` in bytes) that make up all bytes to remove; they may overlap."""
     parts = max(1_024, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     matched = settled(_matched(_packed(docs, parts)))
-    edges = _edges(_contexts(docs, matched.where("anchor is not null")))
+    edges = settled(_edges(_contexts(docs, matched.where("anchor is not null"))))
     return matched.where("anchor is null").select("id", "start", "size").union(edges)
 
 
