@@ -27,7 +27,7 @@ from eventide.llm.texts import NOT_SPACE, Texts, mix, pieces, slices, span_hashe
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 128
+GROUPS = 256
 #: Groups of the finer counts that are compared before whole sets are.
 FINE = 1_024
 #: Shingles that so many of the sampled documents share come last in the order.
