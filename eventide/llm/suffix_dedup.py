@@ -80,6 +80,8 @@ def _packed(docs: DataFrame, parts: int) -> DataFrame:
             known = table["id"] > table["id"][np.flatnonzero(new)][np.cumsum(new) - 1]
             for flag in (False, True):
                 own = table[known == flag]
+                if not len(own):
+                    continue
                 bounds = np.append(np.flatnonzero(np.append(True, own["part"][1:] != own["part"][:-1])[: len(own)]), len(own))
                 # byte by byte of all rows: equal high bytes stand together and compress well
                 data = own.view(np.uint8).reshape(len(own), -1)[:, 4:]
