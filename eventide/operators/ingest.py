@@ -61,15 +61,15 @@ def numeric_member(v: Column, key: str) -> Column:
 
 
 def decimal_member(v: Column, key: str) -> Column:
-    """The member as decimal(28,9) from a JSON number or numeric string, rounded to 9 places."""
+    """The member as decimal(28,9) from a JSON number or numeric string, rounded to 9 places; NULL if it does not fit."""
     path = f"$.{key}"
     as_num = F.try_variant_get(v, path, "decimal(38,18)")
     txt = F.trim(F.try_variant_get(v, path, "string"))
     from_text = txt.try_cast("decimal(38,18)")
     dbl = F.try_variant_get(v, path, "double")
-    raw = F.when(J.is_number(v, path), F.coalesce(as_num, dbl.cast("decimal(38,18)"))).otherwise(
-        F.coalesce(from_text, txt.try_cast("double").cast("decimal(38,18)")))
-    return F.round(raw, 9).cast("decimal(28,9)")
+    raw = F.when(J.is_number(v, path), F.coalesce(as_num, dbl.try_cast("decimal(38,18)"))).otherwise(
+        F.coalesce(from_text, txt.try_cast("double").try_cast("decimal(38,18)")))
+    return F.round(raw, 9).try_cast("decimal(28,9)")
 
 
 def members(v: Column) -> Column:
@@ -106,6 +106,7 @@ def event_checks(v: Column) -> list[tuple[Column, str]]:
         _member_str_ok(m, "session_id", MAX_ID, False),
         _member_str_ok(m, "page", MAX_PAGE, False),
         (m["value"].isNull() | numeric, "value must be a number"),
+        (m["value"].isNull() | decimal_member(v, "value").isNotNull(), "value does not fit decimal(28,9)"),
         (m["properties"].isNull() | (_member_kind(m, "properties") == "OBJECT"), "properties must be an object"),
     ]
 

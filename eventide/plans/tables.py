@@ -314,7 +314,9 @@ def export(df: DataFrame, folder: str, fmt: str) -> str:
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """An export read back.  A null marker that no text holds tells an empty field (NULL) from a quoted empty text."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", True)
+                 .option("nullValue", "\x00").option("emptyValue", "")
                  .option("timestampFormat", ISO_TIMESTAMP).csv(folder))
 
 

@@ -383,3 +383,17 @@ def test_select_dimension_checks_names(spark):
     assert [r["k"] for r in out] == ["v"]
     with pytest.raises(ValueError):
         E.select_dimension(df, "page; drop table x")
+
+
+def test_anomalies_need_thirty_earlier_points_within_the_first_day(spark):
+    start = AS_OF - dt.timedelta(days=1, hours=10)
+    jump = {29: 500, 45: 900}  # the first has only 29 points before it
+    rows = [(start + dt.timedelta(minutes=i), "cpu_usage", decimal.Decimal(jump.get(i, i % 5)), '{"host": "h"}', None) for i in range(60)]
+    minutes = {(r["time"].astimezone(dt.timezone.utc) - start).seconds // 60 for r in se.metric_anomalies(metrics_df(spark, rows)).collect()}
+    assert minutes == {i for i in range(30, 60) if _far_out([jump.get(k, k % 5) for k in range(i - 30, i + 1)])}
+    assert 29 not in minutes and 45 in minutes
+
+
+def _far_out(values):
+    import statistics
+    return abs(values[-1] - statistics.fmean(values[:-1])) > 3 * statistics.stdev(values[:-1])

@@ -144,3 +144,10 @@ def test_route_outcome_agrees_with_route_jobs(spark, sf001):
             per_route[r["request_id"]] = "accepted" if r["reason"] is None else "rejected"
     for rid, s in status.items():
         assert per_route.get(rid, "rejected") == s
+
+
+def test_numbers_out_of_range_are_rejected_alone(spark):
+    got = _single(spark, ['{"event_type": "click", "value": 1e30}', '{"event_type": "click", "value": 5e19}',
+                          '{"event_type": "click", "value": "1e400"}', '{"event_type": "click", "value": 12.5}'])
+    assert [got[i]["reason"] for i in (1, 2, 3)] == ["value does not fit decimal(28,9)"] * 3
+    assert got[4]["reason"] is None and got[4]["value"] == decimal.Decimal("12.5")

@@ -150,3 +150,12 @@ def test_custom_sql_binds_parameters(spark, sf001):
     df = pt.custom_sql(spark, sf001, "SELECT count(*) AS n FROM tracked_events WHERE event_type = :t", {"t": "click"})
     want = src.events(spark, sf001).filter(F.col("event_type") == "click").count()
     assert df.first()["n"] == want
+
+
+def test_csv_export_keeps_empty_text_apart_from_null(spark, tmp_folder):
+    from eventide.plans import tables
+
+    rows = [("", 1), (None, 2), ("a \"b\"\n,c", 3), (" ", None)]
+    df = spark.createDataFrame(rows, "name string, n int")
+    back = tables.read_csv_export(spark, tables.export(df, f"{tmp_folder}/csv", "csv"), df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
