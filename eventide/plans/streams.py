@@ -42,11 +42,23 @@ def live_event_feed(spark, base, root=None, predicate=None, subscriber="errors_a
     subscriber takes errors and purchases."""
     root = _setup(spark, "live_feed", root)
     pred = F.col("event_type").isin("error", "purchase") if predicate is None else predicate
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    out = f"{root}/{subscriber}/table"
-    feed = sj.event_feed(stream, pred)
-    sc.run(feed.writeStream.format("parquet").option("path", out).outputMode("append"), f"{root}/{subscriber}/checkpoint")
-    return spark.read.schema(feed.schema).parquet(out)
+    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger).filter(pred).select(*FEED)
+    return _stored_events(spark, f"{root}/{subscriber}", stream).select(*FEED)
+
+
+FEED = ["event_id", "time", "event_type", "user_id", "session_id", "page", "value", "properties"]
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log of micro-batches, empty when no batch has come yet."""
+    return spark.read.schema(schema).parquet(path) if st.exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _stored_events(spark, root, stream, then=None) -> DataFrame:
+    """Add the new events of the stream to the table under ``root``, each once, and return the table."""
+    path = f"{root}/events"
+    sc.run(stream.writeStream.foreachBatch(sc.store_new(path, then)), f"{root}/checkpoint")
+    return sc.stored(spark, path, stream.schema) if st.exists(spark, path) else spark.createDataFrame([], stream.schema)
 
 
 def _changelog_job(spark, root, name, df, keys, mode="update"):
@@ -57,73 +69,112 @@ def _changelog_job(spark, root, name, df, keys, mode="update"):
     return sc.latest(spark, path, keys, df.schema)
 
 
+def _recompute(log: str, key, bucket: str, build, reach_days: int = 0):
+    """Step of ``store_new`` that computes anew every bucket with new events, and logs it.
+
+    ``key`` adds the column ``bucket`` to events.  A bucket may reach ``reach_days`` beyond the date of an event."""
+    sink = sc.changelog_sink(log)
+
+    def then(table: DataFrame, new: DataFrame, batch_id: int) -> None:
+        dates = {r[0] + timedelta(days=k) for r in new.select(st.DATE_COL).distinct().collect()
+                 for k in range(-reach_days, reach_days + 1)}
+        touched = key(new).select(bucket).distinct()
+        sink(build(key(table.filter(F.col(st.DATE_COL).isin(list(dates)))).join(touched, bucket, "left_semi")), batch_id)
+
+    return then
+
+
 def stream_minute_metrics(spark, base, root=None, max_files_per_trigger=None, live=False):
     """Continuously updated per-minute events and unique users by type.
 
     With ``live`` the query keeps running and refreshes every 10 seconds."""
-    root = _setup(spark, "minute_metrics", root)
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    df = sj.minute_metrics(stream)
+    root = f"{_setup(spark, 'minute_metrics', root)}/minute_metrics"
+    stream = (src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
+                 .select("event_id", "time", "event_type", "user_id"))
+    then = _recompute(f"{root}/log", sj.minute_key, "minute", sj.minute_metrics)
     if live:
-        return sc.to_changelog(df, f"{root}/minute_metrics/log", f"{root}/minute_metrics/checkpoint",
-                               until_done=False, processing_time="10 seconds")
-    return _changelog_job(spark, root, "minute_metrics", df, ["minute", "event_type"])
+        return sc.run(stream.writeStream.foreachBatch(sc.store_new(f"{root}/events", then)), f"{root}/checkpoint",
+                      until_done=False, processing_time="10 seconds")
+    events = _stored_events(spark, root, stream, then)
+    if not st.exists(spark, f"{root}/log"):
+        return sj.minute_metrics(sj.minute_key(events))
+    return sc.latest(spark, f"{root}/log", ["minute", "event_type"])
+
+
+def _count_by(column: str, path: str):
+    """Step of ``store_new`` that logs how many new events each value of ``column`` has."""
+    sink = sc.changelog_sink(path)
+    return lambda table, new, batch_id: sink(new.groupBy(column).agg(F.count(F.lit(1)).alias("events")), batch_id)
+
+
+def _total_by(spark, column: str, path: str) -> DataFrame:
+    log = _read(spark, path, T.StructType([T.StructField(column, T.StringType()), T.StructField("events", T.LongType())]))
+    return log.groupBy(column).agg(F.sum("events").alias("events"))
 
 
 def stream_running_counts(spark, base, root=None, max_files_per_trigger=None):
     """Running per-type event counters plus a total row (event_type NULL)."""
     root = _setup(spark, "running_counts", root)
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    per = _changelog_job(spark, root, "running_counts", sj.running_counts(stream), ["event_type"])
+    stream = (src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
+                 .select("event_id", "time", "event_type"))
+    _stored_events(spark, root, stream, _count_by("event_type", f"{root}/counts"))
+    per = _total_by(spark, "event_type", f"{root}/counts")
     total = per.agg(F.lit(None).cast("string").alias("event_type"),
                     F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"))
-    return per.select("event_type", F.col("events").cast("bigint")).unionByName(total)
+    return per.unionByName(total)
 
 
 def stream_window_aggregates(spark, base, root=None, max_files_per_trigger=None):
     """Ten-minute windows every five minutes per event type."""
     root = _setup(spark, "window_aggregates", root)
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    return _changelog_job(spark, root, "window_aggregates", sj.window_aggregates(stream),
-                          ["window_start", "window_end", "event_type"])
+    stream = (src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
+                 .select("event_id", "time", "event_type", "user_id", "value"))
+    then = _recompute(f"{root}/log", sj.window_key, "window_start", sj.window_aggregates, reach_days=1)
+    events = _stored_events(spark, root, stream, then)
+    if not st.exists(spark, f"{root}/log"):
+        return sj.window_aggregates(sj.window_key(events))
+    return sc.latest(spark, f"{root}/log", ["window_start", "window_end", "event_type"])
+
+
+def _log_batches(spark, root, stream: DataFrame, build) -> DataFrame:
+    """Log ``build(batch)`` of every micro-batch of the stream, and return the log."""
+    sink = sc.changelog_sink(f"{root}/log")
+    sc.run(stream.writeStream.foreachBatch(lambda batch, batch_id: sink(build(batch), batch_id)), f"{root}/checkpoint")
+    return _read(spark, f"{root}/log", build(spark.createDataFrame([], stream.schema)).schema)
 
 
 def stream_metric_minute_stats(spark, base, root=None, max_files_per_trigger=None):
     """Per-minute count, mean, min and max of every metric."""
     root = _setup(spark, "metric_minute_stats", root)
     stream = src.stream_table(spark, base, "metric_samples", max_files_per_trigger)
-    t = _changelog_job(spark, root, "metric_minute_stats", sj.metric_minute_stats(stream), ["minute", "metric_name"])
-    return t.select("minute", "metric_name", "samples",
-                    (F.col("value_sum").cast("double") / F.col("samples")).alias("mean_value"), "min_value", "max_value")
+    samples = F.sum("samples")
+    return (_log_batches(spark, root, stream, sj.metric_minute_sums).groupBy("minute", "metric_name")
+            .agg(samples.alias("samples"), (F.sum("value_sum").cast("double") / samples).alias("mean_value"),
+                 F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")))
 
 
 def stream_approx_active_users(spark, base, root=None, max_files_per_trigger=None):
-    """Approximate distinct users per hour with fixed-size state per hour."""
+    """Approximate distinct users per hour, from one sketch of fixed size per hour and batch."""
     root = _setup(spark, "approx_active_users", root)
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    return _changelog_job(spark, root, "approx_active_users", sj.approx_active_users(stream), ["hour"])
+    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger).select("time", "user_id")
+    return (_log_batches(spark, root, stream, sj.hourly_user_sketches).groupBy("hour")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("approx_users")))
 
 
 def stream_top_pages(spark, base, root=None, max_files_per_trigger=None, k=10):
     """All-time top pages by events, with distinct users, maintained from the stream.
 
-    Two queries feed it: running counts per page, and each (page, user) pair once.
-    The top list is read from their tables."""
+    Counts per page are kept up to date; users are counted for the ``k`` top pages only."""
     root = _setup(spark, "top_pages", root)
-    s1 = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    counts = _changelog_job(spark, root, "page_counts", sj.page_counts(s1), ["page"])
-    s2 = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    pairs_path = f"{root}/page_users/table"
-    pairs = sj.page_users(s2)
-    sc.run(pairs.writeStream.format("parquet").option("path", pairs_path).outputMode("append"),
-           f"{root}/page_users/checkpoint")
-    users = (spark.read.schema(pairs.schema).parquet(pairs_path)
-                  .groupBy("page").agg(F.count(F.lit(1)).alias("unique_users")))
-    top = (counts.join(users, "page", "left")
-                 .select("page", "pageviews", F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"))
-                 .orderBy(F.desc("pageviews"), F.asc("page")).limit(k))
+    stream = (src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
+                 .select("event_id", "time", "page", "user_id").filter(F.col("page").isNotNull()))
+    events = _stored_events(spark, root, stream, _count_by("page", f"{root}/counts"))
+    top = (_total_by(spark, "page", f"{root}/counts").withColumnRenamed("events", "pageviews")
+           .orderBy(F.desc("pageviews"), F.asc("page")).limit(k))
+    users = (events.join(F.broadcast(top.select("page")), "page", "left_semi")
+                   .groupBy("page").agg(F.count_distinct("user_id").alias("unique_users")))
     w = Window.orderBy(F.desc("pageviews"), F.asc("page"))  # k rows
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "page", "pageviews", "unique_users")
+    return top.join(users, "page").select(F.row_number().over(w).cast("int").alias("rank"), "page", "pageviews", "unique_users")
 
 
 def stream_latency_stats(spark, base, root=None, max_files_per_trigger=None, n=100):
@@ -187,6 +238,8 @@ MARKED = T.StructType([T.StructField(n, t) for n, t in REQUEST_COLS] + [T.Struct
 def _dup_update(window_us: int):
     import bisect
 
+    import pandas as pd
+
     def update(key, pdfs, state):
         # Requests at or after the watermark are the only ones still to come; a stored
         # request matters only while such a request can arrive within the window.
@@ -195,8 +248,8 @@ def _dup_update(window_us: int):
             state.remove()
             return
         acc = sorted(zip(*state.get)) if state.exists else []
-        for pdf in pdfs:
-            pdf = pdf.sort_values("request_id")
+        # Ids decide which request is the retry, and Arrow may deal a key's rows in several chunks.
+        for pdf in [pd.concat(list(pdfs)).sort_values("request_id")]:
             flags = []
             for t, rid in zip(pdf["_u"].tolist(), pdf["request_id"].tolist()):
                 lo = bisect.bisect_left(acc, (t - window_us, -(2 ** 63)))

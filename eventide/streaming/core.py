@@ -6,6 +6,9 @@ An update-mode aggregation emits, per micro-batch, the rows whose value changed.
 replaces that folder if the batch is replayed after a failure, so the log is
 exactly-once without a transactional table format.  ``latest`` reads the current
 table: per key, the row of the highest batch.
+
+``store_new`` keeps the events themselves, each once.  Views built on that table have
+no lateness limit: whatever an event's time, it is stored and counted.
 """
 
 from __future__ import annotations
@@ -14,8 +17,11 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventide.sources import store as st
+
 BATCH_COL = "batch_id"
 
 
@@ -28,11 +34,40 @@ def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table kept by ``store_new``, with ``batch_id`` and ``date``."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType()),
+                                           T.StructField(st.DATE_COL, T.DateType())])).parquet(path)
+
+
+def store_new(path: str, then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that adds the events of a micro-batch to the table at ``path``, each once.
+
+    Copies of an event share its id and time, so only the dates of the batch are searched
+    for events stored before.  Rows lie under their ``batch_id`` and date; a replayed
+    batch replaces its own rows.  ``then(table, new, batch_id)`` runs after the write, with
+    the table as of this batch and the rows that the batch added."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, batch.schema
+        new = st.with_date(batch.dropDuplicates(["event_id", "time"]))
+        if st.exists(spark, path):
+            dates = [r[0] for r in batch.select(F.to_date("time")).distinct().collect()]
+            earlier = stored(spark, path, schema).filter((F.col(BATCH_COL) < batch_id) & F.col(st.DATE_COL).isin(dates))
+            new = new.join(earlier.select("event_id", "time"), ["event_id", "time"], "left_anti")
+        (new.select(*schema.names, st.DATE_COL).write.mode("overwrite").partitionBy(st.DATE_COL)
+            .parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"))
+        if then:
+            table = stored(spark, path, schema).filter(F.col(BATCH_COL) <= batch_id)
+            then(table, table.filter(F.col(BATCH_COL) == batch_id), batch_id)
+
+    return write
+
+
 def latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """Current rows of a changelog: for each key, the row written by the latest batch."""
     r = spark.read
     if schema is not None:
-        from pyspark.sql import types as T
         r = r.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
     log = r.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]

@@ -1,14 +1,13 @@
-"""Streaming versions of the live views, defined on a streaming DataFrame.
+"""Definitions of the live views.
 
-Event streams carry re-delivered copies, so most views first drop repeated
-``event_id`` values.  The dedupe keys on (event_id, time) under a watermark: copies
-share their time, and the watermark lets Spark forget ids older than the lateness
-bound instead of keeping every id ever seen.  ``lateness`` must cover how late rows
-can arrive; rows later than that are dropped by Spark's watermark.
+Views of the event log are computed from the table of events stored so far, in which each
+event stands once (``core.store_new``).  A micro-batch recomputes the minutes or windows that
+its new events touch, or adds its own counts and sketches, so late events count like any other.
 
-Stateful views whose state Spark's built-in operators cannot bound (the last n
-samples per key, retry detection, request de-duplication) use
-``applyInPandasWithState`` with explicit, bounded state per key.
+Stateful views whose state Spark's built-in operators cannot bound (the last n samples per
+key, sessions, retry detection) use ``applyInPandasWithState`` with explicit state per key.
+Sessions and retry detection forget what lies behind a watermark: their ``lateness`` must
+cover how late rows can arrive, and later rows are dropped.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import bisect
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -26,72 +25,41 @@ from eventide.functions import jsonpath as J
 from eventide.functions import timeutil as tu
 from eventide.operators.dedupe import CONTENT
 
-EVENT_LATENESS = "7 days"
-METRIC_LATENESS = "1 day"
 
+def minute_key(events: DataFrame) -> DataFrame:
+    return events.withColumn("minute", F.date_trunc("minute", "time"))
 
-def distinct_events(stream: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """One row per event: repeated event_id values within the lateness bound are dropped."""
-    return stream.withWatermark("time", lateness).dropDuplicates(["event_id", "time"])
 
+def minute_metrics(events: DataFrame) -> DataFrame:
+    """Per ``minute`` and event type: events and exact distinct users."""
+    return events.groupBy("minute", "event_type").agg(F.count(F.lit(1)).alias("count"),
+                                                      F.count_distinct("user_id").alias("unique_users"))
 
-def event_feed(stream: DataFrame, predicate: Column | None = None, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Stored events for one subscriber: each event once, filtered by its predicate."""
-    df = distinct_events(stream, lateness)
-    if predicate is not None:
-        df = df.filter(predicate)
-    return df.select("event_id", "time", "event_type", "user_id", "session_id", "page", "value", "properties")
 
+def window_key(events: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Each event once for every sliding window that it lies in."""
+    return (events.withColumn("w", F.window("time", size, slide))
+                  .withColumns({"window_start": F.col("w.start"), "window_end": F.col("w.end")}).drop("w"))
 
-def minute_metrics(stream: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Per minute and event type: events and exact distinct users (update mode)."""
-    df = distinct_events(stream.select("event_id", "time", "event_type", "user_id"), lateness)
-    return (df.groupBy(F.date_trunc("minute", "time").alias("minute"), "event_type")
-              .agg(F.count(F.lit(1)).alias("count"), F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users")))
 
+def window_aggregates(events: DataFrame) -> DataFrame:
+    """Per window and event type: events, value sum, distinct users."""
+    return events.groupBy("window_start", "window_end", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"),
+        F.count_distinct("user_id").alias("unique_users"))
 
-def running_counts(stream: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Per event type running event counts (update mode)."""
-    df = distinct_events(stream.select("event_id", "time", "event_type"), lateness)
-    return df.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
 
-
-def window_aggregates(stream: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
-                      lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Sliding event-time windows per event type: events, value sum, distinct users."""
-    df = distinct_events(stream.select("event_id", "time", "event_type", "user_id", "value"), lateness)
-    return (df.groupBy(F.window("time", size, slide).alias("w"), "event_type")
-              .agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"),
-                   F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type",
-                      "events", "value_sum", "unique_users"))
-
-
-def metric_minute_stats(stream: DataFrame, lateness: str = METRIC_LATENESS) -> DataFrame:
+def metric_minute_sums(samples: DataFrame) -> DataFrame:
     """Per minute and metric: samples, sum, min and max (every row counts)."""
-    return (stream.withWatermark("time", lateness)
-                  .groupBy(F.date_trunc("minute", "time").alias("minute"), "metric_name")
-                  .agg(F.count(F.lit(1)).alias("samples"), F.sum("metric_value").alias("value_sum"),
-                       F.min("metric_value").alias("min_value"), F.max("metric_value").alias("max_value")))
-
+    return samples.groupBy(F.date_trunc("minute", "time").alias("minute"), "metric_name").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("metric_value").alias("value_sum"),
+        F.min("metric_value").alias("min_value"), F.max("metric_value").alias("max_value"))
 
-def approx_active_users(stream: DataFrame, lateness: str = EVENT_LATENESS, rsd: float = 0.01) -> DataFrame:
-    """Per UTC hour, a HyperLogLog++ estimate of distinct users: fixed-size state per hour."""
-    df = stream.select("time", "user_id").filter(F.col("user_id").isNotNull()).withWatermark("time", lateness)
-    return (df.groupBy(F.date_trunc("hour", "time").alias("hour"))
-              .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")))
 
-
-def page_counts(stream: DataFrame, lateness: str = EVENT_LATENESS) -> DataFrame:
-    """Per page running event counts (update mode)."""
-    df = distinct_events(stream.select("event_id", "time", "page"), lateness).filter(F.col("page").isNotNull())
-    return df.groupBy("page").agg(F.count(F.lit(1)).alias("pageviews"))
-
-
-def page_users(stream: DataFrame) -> DataFrame:
-    """Distinct (page, user) pairs, each emitted once (append mode)."""
-    return (stream.select("page", "user_id").filter(F.col("page").isNotNull() & F.col("user_id").isNotNull())
-                  .dropDuplicates(["page", "user_id"]))
+def hourly_user_sketches(events: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per UTC hour, a HyperLogLog sketch of its users; sketches of several batches can be merged."""
+    return (events.filter(F.col("user_id").isNotNull()).groupBy(F.date_trunc("hour", "time").alias("hour"))
+                  .agg(F.hll_sketch_agg("user_id", log2_size).alias("users")))
 
 
 SESSION_STATE = T.StructType([T.StructField("s0", T.ArrayType(T.LongType())),
@@ -148,10 +116,13 @@ def _session_update(gap_us: int):
             spans.extend((t, t, 1) for t in pdf["_u"].tolist())
         new = merge(spans)
         before = set(old)
-        rows = [(s0, s1, n, False, False) for s0, s1, n in new if (s0, s1, n) not in before]
+        # Users who are never silent get no timeout, so sessions also close here.
+        still_open = [x for x in new if x[1] + gap_us >= watermark_us]
+        rows = [(s0, s1, n, False, False) for s0, s1, n in still_open if (s0, s1, n) not in before]
+        rows += [(s0, s1, n, False, True) for s0, s1, n in new if s1 + gap_us < watermark_us]
         gone = {s0 for s0, _, _ in old} - {s0 for s0, _, _ in new}
         rows += [(s0, s0, 0, True, False) for s0 in sorted(gone)]
-        keep_open(state, new, watermark_us)
+        keep_open(state, still_open, watermark_us)
         if rows:
             yield frame(key, rows)
 
@@ -246,8 +217,8 @@ def _retry_update(within_us: int, out_cols: list[str]):
         # retry are found by bisection.
         seen = sorted(zip(*state.get)) if state.exists else []
         known = {i for _, i in seen}
-        for pdf in pdfs:
-            pdf = pdf.sort_values("event_id")
+        # Ids decide which row is the retry, and Arrow may deal a key's rows in several chunks.
+        for pdf in [pd.concat(list(pdfs)).sort_values("event_id")]:
             keep = []
             for row_t, row_id in zip(pdf["_u"].tolist(), pdf["event_id"].tolist()):
                 if row_id in known:

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +193,32 @@ def test_stream_ingest_marks_retries(spark, streamed):
     assert rules.count() == src.rules(spark, base).count() + written({ig.ROUTE_RULE})
 
 
+def test_late_events_count(spark, tmp_folder):
+    """An event of a month ago that comes after a restart is in every view, and its copy is not counted.  Made-up rows."""
+    base = tempfile.mkdtemp(prefix="eventide-late-in-")
+    os.makedirs(f"{base}/tracked_events.parquet")
+    now = dt.datetime(2026, 11, 30, 12, tzinfo=dt.timezone.utc)
+    jobs = [ps.live_event_feed, ps.stream_running_counts, ps.stream_minute_metrics, ps.stream_window_aggregates,
+            ps.stream_approx_active_users, ps.stream_top_pages]
+    old = (3, now - dt.timedelta(days=30))
+    for part, rows in enumerate([[(1, now), (2, now)], [old, old], [old, (1, now)]]):
+        table = spark.createDataFrame([(i, t, "error", f"u{i}", "/a") for i, t in rows],
+                                      "event_id long, time timestamp, event_type string, user_id string, page string")
+        pq.write_table(table.toArrow().cast(_micros(table.toArrow().schema)), f"{base}/tracked_events.parquet/{part}.parquet")
+        feed, counts, minutes, windows, users, pages = [
+            sorted(map(tuple, job(spark, base, root=f"{tmp_folder}/{job.__name__}").collect()), key=repr) for job in jobs]
+    assert [r[0] for r in feed] == [1, 2, 3]
+    assert {r[1] for r in counts} == {3}
+    assert sorted(r[2:] for r in minutes) == [(1, 1), (2, 2)]
+    assert sorted((r[3], r[5]) for r in windows) == [(1, 1), (1, 1), (2, 2), (2, 2)]
+    assert sorted(r[1] for r in users) == [1, 2]
+    assert pages == [(1, "/a", 3, 3)]
+
+
+def _micros(schema):
+    return pa.schema([pa.field(f.name, pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(f.type) else f.type) for f in schema])
+
+
 def test_live_minute_table_refreshes(spark, tmp_folder):
     base = tempfile.mkdtemp(prefix="eventide-live-in-")
     _split(data_dir("sf0.01"), base, "tracked_events", range(2))
