@@ -109,7 +109,12 @@ def evaluate_minutes(rules: DataFrame, sums: DataFrame, first_tick, last_tick) -
 
 
 def evaluate_rules(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
-    return evaluate_minutes(rules, minute_sums(samples), first_tick, last_tick)
+    """Evaluate enabled rules over raw samples, of which only those are read that a rule's window can reach."""
+    longest = max(0, rules.filter("enabled").agg(F.max("window_minutes")).first()[0] or 0)
+    first, last = (minute * 60_000_000 for minute in (int(tu.instant(first_tick).timestamp()) // 60 - longest - 1,
+                                                      int(tu.instant(last_tick).timestamp()) // 60 + 1))
+    near = samples.filter(F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    return evaluate_minutes(rules, minute_sums(near), first_tick, last_tick)
 
 
 def firing_runs(seg: DataFrame, last_tick) -> DataFrame:
