@@ -19,8 +19,6 @@ from eventide.llm.texts import Texts, slices
 
 #: Bytes of the shortest and longest chunk; between them one place in ``CUT_EVERY`` ends a chunk.
 SHORTEST, LONGEST, CUT_EVERY = 32, 1_024, 16
-#: Repeated runs of fewer bytes stay: they are common turns of phrase.
-LEAST_REMOVED = 64
 GEAR = np.random.RandomState(11).randint(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -93,4 +91,4 @@ def dedupe(docs: DataFrame) -> DataFrame:
 
     Repetition within one document stays.  Rows that share an id count as one document, and rows without an id
     keep their whole text."""
-    return remove_spans(docs, repeated_chunks(docs), LEAST_REMOVED)
+    return remove_spans(docs, repeated_chunks(docs))

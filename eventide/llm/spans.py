@@ -22,11 +22,11 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
-def remove_spans(docs: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
+def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without the bytes in ``spans`` (``id``, ``start``, ``size``), and what was done to it:
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept_sha256``.
 
-    Runs shorter than ``least`` bytes stay.  One row for each row of ``docs``; null texts count as empty.  Characters
+    One row for each row of ``docs``; null texts count as empty.  Characters
     cut in two are left out of ``text``, but not of the digest."""
     packed = spans.where("id is not null").groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
     joined = docs.select("doc_id", F.col("text").cast("string")).join(packed, F.col("doc_id") == F.col("id"), "left").drop("id")
@@ -39,8 +39,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame
                 if starts is not None:
                     begins = starts.to_numpy()
                     begins, ends = merged(begins, begins + batch.column("sizes")[i].values.to_numpy())
-                    long = ends - begins >= least
-                    begins, ends = begins[long], np.minimum(ends[long], len(data))
+                    ends = np.minimum(ends, len(data))
                     inside = np.zeros(len(data) + 1, np.int8)
                     inside[begins] += 1
                     inside[ends] -= 1

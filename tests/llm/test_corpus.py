@@ -74,6 +74,14 @@ def test_chunks_remove_later_copies_only(odd):
     assert got[13].text == TEXTS[13]
 
 
+def test_short_repeated_chunks_go(spark):
+    """Of texts shorter than 64 bytes, too, only the first copy stays."""
+    short, chunk = "All rights reserved.", PASSAGE[:40]
+    texts = [short, chunk, short, chunk, "All rights reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in chunk_dedup.dedupe(docs).orderBy("doc_id").collect()] == [short, chunk, "", "", texts[4]]
+
+
 def test_contamination_equals_brute_force(spark, odd):
     items = [("b1", PASSAGE), ("b2", "two, WORDS!"), ("b3", None), ("b4", "")]
     bench = spark.createDataFrame(items, "item_id string, text string")
