@@ -227,62 +227,59 @@ def stream_alert_evaluation(spark, base, root=None, max_files_per_trigger=None,
 
 # ------------------------------------------------------------------ request stream
 
-DUP_STATE = T.StructType([T.StructField("t", T.ArrayType(T.LongType())),
-                          T.StructField("id", T.ArrayType(T.LongType()))])
-REQUEST_COLS = [("request_id", T.LongType()), ("route", T.StringType()), ("received_at", T.TimestampType()),
-                ("ip_address", T.StringType()), ("user_agent", T.StringType()), ("body", T.StringType()),
-                ("status", T.StringType()), ("rows_written", T.LongType()), ("reason", T.StringType())]
-MARKED = T.StructType([T.StructField(n, t) for n, t in REQUEST_COLS] + [T.StructField("duplicate", T.BooleanType())])
-
-
-def _dup_update(window_us: int):
-    import bisect
-
-    import pandas as pd
-
-    def update(key, pdfs, state):
-        # Requests at or after the watermark are the only ones still to come; a stored
-        # request matters only while such a request can arrive within the window.
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            state.remove()
-            return
-        acc = sorted(zip(*state.get)) if state.exists else []
-        # Ids decide which request is the retry, and Arrow may deal a key's rows in several chunks.
-        for pdf in [pd.concat(list(pdfs)).sort_values("request_id")]:
-            flags = []
-            for t, rid in zip(pdf["_u"].tolist(), pdf["request_id"].tolist()):
-                lo = bisect.bisect_left(acc, (t - window_us, -(2 ** 63)))
-                hi = bisect.bisect_right(acc, (t, 2 ** 63))
-                dup = any(i < rid for _, i in acc[lo:hi])
-                flags.append(dup)
-                if not dup:
-                    bisect.insort(acc, (t, rid))
-            out = pdf.drop(columns=["_u"]).copy()
-            out["duplicate"] = flags
-            yield out
-        acc = [a for a in acc if a[0] + window_us >= watermark_us]
-        if not acc:
-            state.remove()
-            return
-        state.update(([a[0] for a in acc], [a[1] for a in acc]))
-        state.setTimeoutTimestamp(max((acc[-1][0] + window_us) // 1000 + 1, watermark_us // 1000 + 1))
-
-    return update
-
-
-def mark_duplicates(accepted: DataFrame, window: str = "60s", lateness: str = "2 hours") -> DataFrame:
-    """Per (route, body, ip_address), flag accepted requests received at most
-    ``window`` after an earlier (smaller id) non-duplicate one.  Works on a stream
-    (``applyInPandasWithState``): state holds the receipt times and ids of recent
-    non-duplicate requests per key and expires by an event-time timeout once the
-    watermark on ``received_at`` (``lateness`` behind the newest) passes them."""
+ACCEPTED = T.StructType([T.StructField("content", T.StringType()), T.StructField("request_id", T.LongType()),
+                         T.StructField("received_at", T.TimestampType())])
+
+
+def request_keys(accepted: DataFrame) -> DataFrame:
+    """``content`` (equal for equal route, body and address), ``request_id`` and ``received_at``."""
+    parts = [F.coalesce(F.sha2(F.col(c), 256), F.lit("null")) for c in ("route", "body", "ip_address")]
+    return accepted.filter(F.col("received_at").isNotNull()).select(F.sha2(F.concat(*parts), 256).alias("content"),
+                                                                    "request_id", "received_at")
+
+
+def find_retries(keys: DataFrame, window: str = "60s") -> DataFrame:
+    """``request_id`` of the rows received at most ``window`` after one of a smaller id and equal ``content`` that is no
+    retry itself.  Rows with ``known`` set are no retries."""
     w = tu.micros(tu.period(window))
-    cols = [n for n, _ in REQUEST_COLS]
-    df = (accepted.withWatermark("received_at", lateness)
-                  .select(*cols, F.unix_micros("received_at").alias("_u")))
-    return df.groupBy("route", "body", "ip_address").applyInPandasWithState(
-        _dup_update(w), MARKED, DUP_STATE, "append", "EventTimeTimeout")
+
+    def run(batches):
+        import bisect
+
+        import pyarrow as pa
+
+        content, first = None, []  # (time, id) of the requests with this content that are no retries, by time
+        for batch in batches:
+            found = []
+            for own, rid, t, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != content:
+                    content, first = own, []
+                near = first[bisect.bisect_left(first, (t - w, -(2 ** 63))): bisect.bisect_right(first, (t, 2 ** 63))]
+                if not known and any(i < rid for _, i in near):
+                    found.append(rid)
+                else:
+                    bisect.insort(first, (t, rid))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["request_id"])
+
+    return (keys.select("content", "request_id", F.unix_micros("received_at").alias("t"), "known")
+                .repartition("content").sortWithinPartitions("content", "request_id")
+                .mapInArrow(run, "request_id long").distinct())
+
+
+def _mark_retries(batch: DataFrame, batch_id: int, path: str, window: str = "60s") -> DataFrame:
+    """The requests of a micro-batch with ``duplicate``: whether they repeat an accepted one, of this batch or stored at ``path``.
+
+    Only the dates that the window of some request reaches are searched, however late it comes."""
+    spark = batch.sparkSession
+    keys = request_keys(batch.filter(F.col("status") == "accepted"))
+    rows = keys.withColumn("known", F.lit(False))
+    if st.exists(spark, path):
+        reach = F.array(F.to_date("received_at"), F.to_date(F.col("received_at") - F.expr(f"interval {tu.micros(tu.period(window))} microseconds")))
+        dates = [r[0] for r in keys.select(F.explode(reach)).distinct().collect()]
+        earlier = sc.stored(spark, path, ACCEPTED).filter((F.col(sc.BATCH_COL) < batch_id) & F.col(st.DATE_COL).isin(dates))
+        rows = rows.unionByName(earlier.select(*ACCEPTED.names, F.lit(True).alias("known")))
+    retries = find_retries(rows, window).withColumn("duplicate", F.lit(True))
+    return batch.join(retries, "request_id", "left").withColumn("duplicate", F.coalesce("duplicate", F.lit(False)))
 
 
 def _write_request_batch(root: str):
@@ -293,11 +290,13 @@ def _write_request_batch(root: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Several tables come from one micro-batch: keep it for the duration of the
-        # batch instead of re-running the stream's stateful step for every write.
+        # batch instead of validating and comparing its requests for every write.
         batch.persist()
+        marked = _mark_retries(batch, batch_id, f"{root}/accepted").persist()
         try:
-            _write_all(batch, batch_id)
+            _write_all(marked, batch_id)
         finally:
+            marked.unpersist()
             batch.unpersist()
 
     def _write_all(batch: DataFrame, batch_id: int) -> None:
@@ -333,6 +332,8 @@ def _write_request_batch(root: str):
                .partitionBy(st.DATE_COL, "batch_id").parquet(path))
 
         concurrently(
+            lambda: (st.with_date(request_keys(good), "received_at").write.mode("overwrite").partitionBy(st.DATE_COL)
+                     .parquet(f"{root}/accepted/batch_id={batch_id}")),
             lambda: by_date_and_batch(single.unionByName(items).select(*BATCH_OUT), f"{root}/events"),
             lambda: by_date_and_batch(metrics.select(*METRIC_OUT), f"{root}/metrics"),
             lambda: by_date_and_batch(lenient, f"{root}/lenient_events"),
@@ -348,14 +349,12 @@ def stream_ingest_requests(spark, base, root=None, max_files_per_trigger=None):
     """Ingest the request log as a stream into event, metric, rule and quarantine
     tables.  A client retry (same route, body and address as an earlier accepted
     request received at most 60 s before) is marked 'duplicate' and writes nothing.
+    Requests may come any time after their receipt.
     Returns request_id, status and rows_written of every request processed so far."""
     root = _setup(spark, "stream_ingest", root)
     stream = src.stream_table(spark, base, "ingest_requests", max_files_per_trigger)
-    val = ig.validate_requests(stream).drop("v")
-    cols = [n for n, _ in REQUEST_COLS]
-    marked = mark_duplicates(val.filter(F.col("status") == "accepted").select(*cols))
-    rejected = val.filter(F.col("status") == "rejected").select(*cols, F.lit(False).alias("duplicate"))
-    sc.run(marked.unionByName(rejected).writeStream.foreachBatch(_write_request_batch(root)), f"{root}/checkpoint")
+    requests = ig.validate_requests(stream).drop("v")
+    sc.run(requests.writeStream.foreachBatch(_write_request_batch(root)), f"{root}/checkpoint")
     status = spark.read.parquet(f"{root}/status")
     return status.select("request_id", "status", "rows_written")
 

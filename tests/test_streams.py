@@ -215,6 +215,24 @@ def test_late_events_count(spark, tmp_folder):
     assert pages == [(1, "/a", 3, 3)]
 
 
+def test_late_requests_are_stored(spark, tmp_folder):
+    """Requests received long before others of earlier batches get a status, and retries are found.  Made-up requests."""
+    base = tempfile.mkdtemp(prefix="eventide-late-requests-")
+    os.makedirs(f"{base}/ingest_requests.parquet")
+    now = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
+    old = now - dt.timedelta(days=30)
+    second = dt.timedelta(seconds=1)
+    batches = [[(1, now, "a"), (2, now - 6 * 3600 * second, "b")], [(3, old - second, "a"), (4, now + 70 * second, "a")],
+               [(5, old + 50 * second, "a"), (6, old + 70 * second, "a"), (7, old, "b")]]
+    for part, rows in enumerate(batches):
+        table = spark.createDataFrame([(i, t, ig.ROUTE_LENIENT, f'{{"k": "{k}"}}', None, None) for i, t, k in rows],
+                                      "request_id long, received_at timestamp, route string, body string, ip_address string, user_agent string").toArrow()
+        pq.write_table(table.cast(_micros(table.schema)), f"{base}/ingest_requests.parquet/{part}.parquet")
+        got = ps.stream_ingest_requests(spark, base, root=tmp_folder).collect()
+    assert {r.request_id: r.status for r in got} == {i: "duplicate" if i == 5 else "accepted" for i in range(1, 8)}
+    assert len(got) == 7 and spark.read.parquet(f"{tmp_folder}/lenient_events").count() == 6
+
+
 def _micros(schema):
     return pa.schema([pa.field(f.name, pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(f.type) else f.type) for f in schema])
 
