@@ -184,23 +184,76 @@ def stream_latency_stats(spark, base, root=None, max_files_per_trigger=None, n=1
     return _changelog_job(spark, root, "latency_stats", sj.latency_stats(stream, n), ["endpoint"])
 
 
-def stream_sessionize(spark, base, root=None, max_files_per_trigger=None, gap="30m"):
-    """User sessions split by more than ``gap`` of inactivity, from the event stream."""
-    root = _setup(spark, "sessionize", root)
-    stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    log = _changelog_job(spark, root, "sessions", sj.sessions(stream, gap), ["user_id", "session_start"])
-    return log.filter(~F.col("deleted")).select("user_id", "session_start", "session_end", "events")
+def _log_sessions(log: str, gap: str, settle: str):
+    """Step of ``store_new`` that logs the sessions that a micro-batch changes or closes.
+
+    Sessions close ``gap`` and ``settle`` behind the newest event.  Those that ended before all new events and
+    had closed before stay as they are, so they are not read."""
+    sink = sc.changelog_sink(log)
+    schema = T.StructType([*sj.SESSIONS.fields, T.StructField(sc.BATCH_COL, T.LongType())])
+    idle, rest = tu.micros(tu.period(gap)), tu.micros(tu.period(gap) + tu.period(settle))
+
+    def then(table: DataFrame, new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        oldest, newest = new.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+        if oldest is None:
+            return
+        known = spark.createDataFrame([], schema)
+        if st.exists(spark, log):
+            known = spark.read.schema(schema).parquet(log).filter(F.col(sc.BATCH_COL) < batch_id)
+            before = known.agg(F.unix_micros(F.max("session_end"))).first()[0]
+            if before is not None:
+                newest = max(newest, before)
+                known = known.filter(F.col("session_end") >= F.timestamp_micros(F.lit(min(oldest - idle, before - rest))))
+        known = sc.latest_rows(known, sj.SESSION_KEY).filter(~F.col("deleted"))
+        sink(sj.session_changes(known, new, F.timestamp_micros(F.lit(newest - rest)), gap), batch_id)
+
+    return then
+
+
+def stream_sessionize(spark, base, root=None, max_files_per_trigger=None, gap="30m", settle="7d"):
+    """User sessions split by more than ``gap`` of inactivity, from the event stream.
+
+    The log reports a session as closed ``settle`` after it ended; later events still count and replace its row."""
+    root = _setup(spark, "sessionize", root) + "/sessions"
+    stream = (src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
+                 .select("event_id", "time", "user_id").filter(F.col("user_id").isNotNull()))
+    _stored_events(spark, root, stream, _log_sessions(f"{root}/log", gap, settle))
+    log = _read(spark, f"{root}/log", T.StructType([*sj.SESSIONS.fields, T.StructField(sc.BATCH_COL, T.LongType())]))
+    return (sc.latest_rows(log, sj.SESSION_KEY).filter(~F.col("deleted"))
+            .select("user_id", "session_start", "session_end", "events"))
+
+
+def _write_kept(root: str, within: str):
+    """``foreachBatch`` function that stores the events of a micro-batch which are neither copies nor retries.
+
+    ``seen`` has the key of every event, and ``retries`` the retries found by each batch.  Among them are events
+    stored before, when a late event shows that they were retries."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def then(table: DataFrame, new: DataFrame, batch_id: int) -> None:
+            ids, found = ["event_id", "time"], f"{root}/retries/{sc.BATCH_COL}={batch_id}"
+            sj.find_retries(table, new, within).write.mode("overwrite").parquet(found)
+            retries = new.sparkSession.read.schema(new.select(*ids).schema).parquet(found)
+            kept = batch.dropDuplicates(ids).join(new.select(*ids).join(retries, ids, "left_anti"), ids, "left_semi")
+            (st.with_date(kept).write.mode("overwrite").partitionBy(st.DATE_COL)
+               .parquet(f"{root}/events/{sc.BATCH_COL}={batch_id}"))
+
+        sc.store_new(f"{root}/seen", then)(sj.content_key(batch), batch_id)
+
+    return write
 
 
 def stream_dedupe_events(spark, base, root=None, max_files_per_trigger=None, within="5s"):
-    """Store the event stream without re-delivered copies and retried inserts."""
+    """Store the event stream without re-delivered copies and retried inserts, however late events come."""
     root = _setup(spark, "stream_dedupe", root)
     stream = src.stream_table(spark, base, "tracked_events", max_files_per_trigger)
-    kept = sj.drop_retries(stream, within).withColumn(st.DATE_COL, F.to_date("time"))
-    out = f"{root}/events"
-    sc.run(kept.writeStream.format("parquet").option("path", out).partitionBy(st.DATE_COL).outputMode("append"),
-           f"{root}/checkpoint")
-    return st.read_partitioned(spark, out, src.EVENTS).select("event_id", "time", "event_type", "user_id")
+    sc.run(stream.writeStream.foreachBatch(_write_kept(root, within)), f"{root}/checkpoint")
+    columns = ["event_id", "time", "event_type", "user_id"]
+    if not st.exists(spark, f"{root}/events"):
+        return spark.createDataFrame([], src.EVENTS).select(*columns)
+    retries = _read(spark, f"{root}/retries", src.EVENTS).select("event_id", "time")
+    return sc.stored(spark, f"{root}/events", src.EVENTS).join(retries, ["event_id", "time"], "left_anti").select(*columns)
 
 
 def stream_alert_evaluation(spark, base, root=None, max_files_per_trigger=None, first_tick=None, last_tick=AS_OF):

@@ -69,7 +69,10 @@ def latest(spark: SparkSession, path: str, keys: list[str], schema=None) -> Data
     r = spark.read
     if schema is not None:
         r = r.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())]))
-    log = r.parquet(path)
+    return latest_rows(r.parquet(path), keys)
+
+
+def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

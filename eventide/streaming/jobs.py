@@ -4,26 +4,24 @@ Views of the event log are computed from the table of events stored so far, in w
 event stands once (``core.store_new``).  A micro-batch recomputes the minutes or windows that
 its new events touch, or adds its own counts and sketches, so late events count like any other.
 
-Stateful views whose state Spark's built-in operators cannot bound (the last n samples per
-key, sessions, retry detection) use ``applyInPandasWithState`` with explicit state per key.
-Sessions and retry detection forget what lies behind a watermark: their ``lateness`` must
-cover how late rows can arrive, and later rows are dropped.
+Sessions are joined with those known so far, and retries are searched among the stored events
+near the new ones.  The last n samples per key are kept with ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
 
-import bisect
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions import jsonpath as J
 from eventide.functions import timeutil as tu
-from eventide.operators.dedupe import CONTENT
+from eventide.operators.behavior import sessionize
+from eventide.operators.dedupe import CONTENT, drop_retries
 
 
 def minute_key(events: DataFrame) -> DataFrame:
@@ -62,88 +60,39 @@ def hourly_user_sketches(events: DataFrame, log2_size: int = 14) -> DataFrame:
                   .agg(F.hll_sketch_agg("user_id", log2_size).alias("users")))
 
 
-SESSION_STATE = T.StructType([T.StructField("s0", T.ArrayType(T.LongType())),
-                              T.StructField("s1", T.ArrayType(T.LongType())),
-                              T.StructField("n", T.ArrayType(T.LongType()))])
-SESSION_OUT = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
-                            T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
-                            T.StructField("deleted", T.BooleanType()), T.StructField("closed", T.BooleanType())])
-
-
-def _session_update(gap_us: int):
-    # Everything the function uses is defined inside it, so Python workers need only
-    # pandas, not this package.
-    def merge(spans):
-        out = []
-        for a, b, n in sorted(spans):
-            if out and a - out[-1][1] <= gap_us:
-                out[-1][1] = max(out[-1][1], b)
-                out[-1][2] += n
-            else:
-                out.append([a, b, n])
-        return [tuple(x) for x in out]
-
-    def frame(key, rows):
-        to_ts = lambda u: pd.Timestamp(u, unit="us", tz="UTC")
-        return pd.DataFrame({"user_id": [key[0]] * len(rows),
-                             "session_start": [to_ts(r[0]) for r in rows],
-                             "session_end": [to_ts(r[1]) for r in rows],
-                             "events": [r[2] for r in rows], "deleted": [r[3] for r in rows],
-                             "closed": [r[4] for r in rows]})
-
-    def keep_open(state, sessions, watermark_us):
-        """Store the sessions that can still change and wake up when the first may close."""
-        if not sessions:
-            state.remove()
-            return
-        state.update(([x[0] for x in sessions], [x[1] for x in sessions], [x[2] for x in sessions]))
-        first_close_ms = (min(x[1] for x in sessions) + gap_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(first_close_ms, watermark_us // 1000 + 1))
+SESSION_KEY = ["user_id", "session_start"]
+SESSIONS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
+                         T.StructField("session_end", T.TimestampType()), T.StructField("events", T.LongType()),
+                         T.StructField("deleted", T.BooleanType()), T.StructField("closed", T.BooleanType())])
 
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        old = list(zip(*state.get)) if state.exists else []
-        if state.hasTimedOut:
-            # No event at or after the watermark can reach a session ending more than
-            # one gap before it: emit those sessions as closed and forget them.
-            closed = [x for x in old if x[1] + gap_us < watermark_us]
-            keep_open(state, [x for x in old if x[1] + gap_us >= watermark_us], watermark_us)
-            if closed:
-                yield frame(key, [(s0, s1, n, False, True) for s0, s1, n in closed])
-            return
-        spans = list(old)
-        for pdf in pdfs:
-            spans.extend((t, t, 1) for t in pdf["_u"].tolist())
-        new = merge(spans)
-        before = set(old)
-        # Users who are never silent get no timeout, so sessions also close here.
-        still_open = [x for x in new if x[1] + gap_us >= watermark_us]
-        rows = [(s0, s1, n, False, False) for s0, s1, n in still_open if (s0, s1, n) not in before]
-        rows += [(s0, s1, n, False, True) for s0, s1, n in new if s1 + gap_us < watermark_us]
-        gone = {s0 for s0, _, _ in old} - {s0 for s0, _, _ in new}
-        rows += [(s0, s0, 0, True, False) for s0 in sorted(gone)]
-        keep_open(state, still_open, watermark_us)
-        if rows:
-            yield frame(key, rows)
 
-    return update
+def joined_sessions(parts: DataFrame, gap: str = "30m") -> DataFrame:
+    """Sessions of all events from the sessions of several sets of them: parts at most ``gap`` apart are one."""
+    w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reach.isNull() | (F.unix_micros("session_start") - F.unix_micros(reach) > tu.micros(tu.period(gap)))
+    first = F.max(F.col("first")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return (parts.select("user_id", "session_start", "session_end", "events")
+                 .withColumn("first", F.when(apart, F.col("session_start"))).withColumn("session_start", first)
+                 .groupBy(*SESSION_KEY).agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events")))
 
 
-def sessions(stream: DataFrame, gap: str = "30m", lateness: str = "7 days") -> DataFrame:
-    """Per user sessions broken by more than ``gap`` of inactivity (update mode).
+def session_changes(known: DataFrame, new: DataFrame, closed_before: Column, gap: str = "30m") -> DataFrame:
+    """What new events change in the ``known`` sessions: new, grown and newly closed ones, and a ``deleted`` row
+    for each start that is gone as its session was joined to an earlier one.
 
-    State per user is its open sessions (start, end, events); a late event within the
-    lateness bound is placed by its time and may extend or join sessions.  Each
-    change is emitted: the new or grown session, and a ``deleted`` row for a session
-    start that no longer exists after a merge.  Once the watermark is more than one
-    gap past a session's end no event can change it: it is emitted again with
-    ``closed`` set and dropped from state, so state holds only open sessions."""
-    g = tu.micros(tu.period(gap))
-    df = (stream.select("event_id", "time", "user_id").filter(F.col("user_id").isNotNull())
-                .withWatermark("time", lateness).dropDuplicates(["event_id", "time"])
-                .select("user_id", "time", F.unix_micros("time").alias("_u")))
-    return df.groupBy("user_id").applyInPandasWithState(_session_update(g), SESSION_OUT, SESSION_STATE, "update",
-                                                        GroupStateTimeout.EventTimeTimeout)
+    A session is closed when it ended before ``closed_before``; a late event may still change it."""
+    added = sessionize(new.withColumn("page", F.lit(None).cast("string")), gap)
+    now = (joined_sessions(known.select(*SESSIONS.names[:4]).unionByName(added.drop("pages")), gap)
+           .withColumn("closed", F.col("session_end") < closed_before))
+    both = now.alias("n").join(known.alias("k"), SESSION_KEY, "full")
+    gone = F.col("n.session_end").isNull()
+    same = (F.col("n.events") == F.col("k.events")) & (F.col("n.closed") == F.col("k.closed"))
+    # a deleted row keeps its end, so that a search by end finds it along with the row it replaces
+    return both.filter(~F.coalesce(same, F.lit(False))).select(
+        *SESSION_KEY, F.coalesce("n.session_end", "k.session_end").alias("session_end"),
+        F.coalesce("n.events", F.lit(0)).cast("long").alias("events"), gone.alias("deleted"),
+        F.coalesce("n.closed", F.lit(False)).alias("closed"))
 
 
 # ------------------------------------------------------------------ latency buffers
@@ -201,61 +150,23 @@ def latency_stats(stream: DataFrame, n: int = 100) -> DataFrame:
 
 # ------------------------------------------------------------------ retry detection
 
-RETRY_STATE = T.StructType([T.StructField("t", T.ArrayType(T.LongType())),
-                            T.StructField("id", T.ArrayType(T.LongType()))])
 
+def content_key(events: DataFrame) -> DataFrame:
+    """``event_id``, ``time`` and ``content``, which is equal for events of equal content."""
+    parts = [F.coalesce(F.sha2(F.col(c).cast("string"), 256), F.lit("null")) for c in CONTENT]
+    return events.select("event_id", "time", F.sha2(F.concat(*parts), 256).alias("content"))
 
-def _retry_update(within_us: int, out_cols: list[str]):
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Rows at or after the watermark are the only ones still to come; a stored row
-        # matters only while such a row can lie within ``within`` after it.
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # seen: (time, id) pairs sorted by time, so the rows that can make a row a
-        # retry are found by bisection.
-        seen = sorted(zip(*state.get)) if state.exists else []
-        known = {i for _, i in seen}
-        # Ids decide which row is the retry, and Arrow may deal a key's rows in several chunks.
-        for pdf in [pd.concat(list(pdfs)).sort_values("event_id")]:
-            keep = []
-            for row_t, row_id in zip(pdf["_u"].tolist(), pdf["event_id"].tolist()):
-                if row_id in known:
-                    keep.append(False)
-                    continue
-                lo = bisect.bisect_left(seen, (row_t - within_us, -(2 ** 63)))
-                hi = bisect.bisect_right(seen, (row_t, 2 ** 63))
-                keep.append(not any(i < row_id for _, i in seen[lo:hi]))
-                bisect.insort(seen, (row_t, row_id))
-                known.add(row_id)
-            out = pdf[keep]
-            if len(out):
-                yield out[out_cols]
-        seen = [p for p in seen if p[0] + within_us >= watermark_us]
-        if not seen:
-            state.remove()
-            return
-        state.update(([p[0] for p in seen], [p[1] for p in seen]))
-        state.setTimeoutTimestamp(max((seen[-1][0] + within_us) // 1000 + 1, watermark_us // 1000 + 1))
-
-    return update
 
+def find_retries(table: DataFrame, new: DataFrame, within: str = "5s") -> DataFrame:
+    """``event_id`` and ``time`` of retries among the new events and among those that a new event makes retries.
 
-def drop_retries(stream: DataFrame, within: str = "5s", lateness: str = "7 days") -> DataFrame:
-    """Events without re-delivered copies and retried inserts (append mode).
-
-    Rows are grouped by their content.  Per content the state keeps the (time, id)
-    of recent rows; rows are forgotten once the watermark (the newest time minus
-    ``lateness``) is more than ``within`` past them, and a content's state is removed
-    by an event-time timeout, so state is bounded in time."""
-    schema = stream.schema
-    out_cols = [f.name for f in schema.fields]
-    w = tu.micros(tu.period(within))
-    # Copies of an event share its id and time; Spark's watermarked de-duplication
-    # drops them (a copy later than the lateness bound is dropped as late).
-    df = (stream.withWatermark("time", lateness).dropDuplicates(["event_id", "time"])
-                .withColumn("_u", F.unix_micros("time")))
-    return (df.groupBy(*CONTENT)
-              .applyInPandasWithState(_retry_update(w, out_cols), schema, RETRY_STATE, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
+    Both tables are made by ``content_key``, and ``table`` includes ``new``.  Only events of the same content and
+    hour as a new one, give or take ``within``, are compared."""
+    w, hour = tu.micros(tu.period(within)), F.lit(3_600_000_000)
+    u = F.unix_micros("time")
+    hours = F.sequence(F.floor((u - w) / hour), F.floor((u + w) / hour))
+    touched = new.select("content", F.explode(hours).alias("hour")).distinct()
+    near = (table.select("event_id", "time", "content", F.floor(u / hour).alias("hour"))
+                 .join(touched, ["content", "hour"], "left_semi").select("event_id", "time", "content"))
+    kept = drop_retries(near, within, content=["content"])
+    return near.join(kept, ["event_id", "time"], "left_anti").select("event_id", "time")

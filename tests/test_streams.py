@@ -215,6 +215,23 @@ def test_late_events_count(spark, tmp_folder):
     assert pages == [(1, "/a", 3, 3)]
 
 
+def test_late_events_join_sessions_and_show_retries(spark, tmp_folder):
+    """Events of a month ago that come after a restart join closed sessions, and make a stored event a retry.  Made-up rows."""
+    base = tempfile.mkdtemp(prefix="eventide-late-sessions-")
+    os.makedirs(f"{base}/tracked_events.parquet")
+    now = dt.datetime(2026, 11, 30, 12, tzinfo=dt.timezone.utc)
+    old, minute = now - dt.timedelta(days=30), dt.timedelta(minutes=1)
+    batches = [[(3, old), (4, old + 50 * minute), (5, now)], [(6, old + 25 * minute), (2, old - minute / 20), (5, now)]]
+    for part, rows in enumerate(batches):
+        table = spark.createDataFrame([(i, t, "error", "u") for i, t in rows],
+                                      "event_id long, time timestamp, event_type string, user_id string").toArrow()
+        pq.write_table(table.cast(_micros(table.schema)), f"{base}/tracked_events.parquet/{part}.parquet")
+        sessions = ps.stream_sessionize(spark, base, root=f"{tmp_folder}/sessions").collect()
+        kept = ps.stream_dedupe_events(spark, base, root=f"{tmp_folder}/dedupe").collect()
+    assert sorted(r.events for r in sessions) == [1, 4]
+    assert sorted(r.event_id for r in kept) == [2, 4, 5, 6]
+
+
 def test_late_requests_are_stored(spark, tmp_folder):
     """Requests received long before others of earlier batches get a status, and retries are found.  Made-up requests."""
     base = tempfile.mkdtemp(prefix="eventide-late-requests-")
