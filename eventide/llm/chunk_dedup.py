@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.spans import remove_spans
+from eventide.llm.spans import remove_spans, with_version
 from eventide.llm.texts import Texts, slices
 
 #: Bytes of the shortest and longest chunk; between them one place in ``CUT_EVERY`` ends a chunk.
@@ -58,7 +58,7 @@ def _whole(data: np.ndarray, place: int) -> int:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every text: ``id``, ``start`` and ``size`` in bytes, and ``digest``."""
+    """Every chunk of every text: ``id``, ``version``, ``start`` and ``size`` in bytes, and ``digest``."""
 
     def run(batches):
         for batch, texts in slices(batches, "text"):
@@ -72,18 +72,18 @@ def chunks(docs: DataFrame) -> DataFrame:
             stop = np.concatenate(ends)
             start = np.concatenate([np.append(0, e[:-1])[: len(e)] for e in ends])
             row = np.repeat(np.arange(len(texts)), [len(e) for e in ends])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array((stop - start).astype(np.int32)), pa.array(digests, pa.binary())],
-                                             ["id", "start", "size", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(start), pa.array((stop - start).astype(np.int32)), pa.array(digests, pa.binary())],
+                                             ["id", "version", "start", "size", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"id {kind}, start long, size int, digest binary")
+    return docs.where("doc_id is not null").mapInArrow(run, f"id {kind}, version long, start long, size int, digest binary")
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``id``, ``start`` and ``size`` of every chunk that a document with a smaller id has as well."""
+    """``id``, ``version``, ``start`` and ``size`` of every chunk that a document with a smaller id has as well."""
     every = chunks(docs)
     first = every.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return every.join(first, "digest").where("id > first_id").select("id", "start", "size")
+    return every.join(first, "digest").where("id > first_id").select("id", "version", "start", "size")
 
 
 def dedupe(docs: DataFrame) -> DataFrame:
@@ -91,4 +91,5 @@ def dedupe(docs: DataFrame) -> DataFrame:
 
     Repetition within one document stays.  Rows that share an id count as one document, and rows without an id
     keep their whole text."""
+    docs = with_version(docs)
     return remove_spans(docs, repeated_chunks(docs))

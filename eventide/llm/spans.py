@@ -22,14 +22,24 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
 
 
+def with_version(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``version``, which tells apart the texts that share an id.
+
+    It is a hash of the text, or zero everywhere when no id has several texts: zeros take no room in shuffles."""
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    own = F.xxhash64("text")
+    several = texts.where("doc_id is not null").groupBy("doc_id").agg(F.min(own).alias("least"), F.max(own).alias("most")).where("least < most")
+    return texts.withColumn("version", F.lit(0).cast("long") if several.isEmpty() else own)
+
+
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` without the bytes in ``spans`` (``id``, ``start``, ``size``), and what was done to it:
-    ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept_sha256``.
+    """``doc_id``, ``text`` without the bytes in ``spans`` (``id``, ``version``, ``start``, ``size``), and what was done
+    to it: ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept_sha256``.
 
-    One row for each row of ``docs``; null texts count as empty.  Characters
-    cut in two are left out of ``text``, but not of the digest."""
-    packed = spans.where("id is not null").groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
-    joined = docs.select("doc_id", F.col("text").cast("string")).join(packed, F.col("doc_id") == F.col("id"), "left").drop("id")
+    ``docs`` come from ``with_version``.  One row for each of them; null texts count as empty.  Characters cut in two
+    are left out of ``text``, but not of the digest."""
+    packed = spans.where("id is not null").withColumnRenamed("version", "of").groupBy("id", "of").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    joined = docs.join(packed, (F.col("doc_id") == F.col("id")) & (F.col("version") == F.col("of")), "left").drop("id", "of", "version")
 
     def run(batches):
         for batch, texts in slices(batches, "text"):
@@ -39,7 +49,6 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 if starts is not None:
                     begins = starts.to_numpy()
                     begins, ends = merged(begins, begins + batch.column("sizes")[i].values.to_numpy())
-                    ends = np.minimum(ends, len(data))
                     inside = np.zeros(len(data) + 1, np.int8)
                     inside[begins] += 1
                     inside[ends] -= 1

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.spans import remove_spans
+from eventide.llm.spans import remove_spans, with_version
 from eventide.llm.staging import settled
 from eventide.llm.texts import BASE_INVERSE, Texts, mix, powers, slices, span_hashes
 
@@ -29,7 +29,7 @@ LENGTH, ANCHOR = 50, 24
 SLICE = 4 << 20
 #: Bits that hold a place within a slice; the rest of 64 order the anchors of a window.
 PLACE_BITS = 26
-FIELDS = [("part", "<u4"), ("anchor", "<u4"), ("context", "<u8"), ("id", "<i8"), ("start", "<u4"), ("more", "u1")]
+FIELDS = [("part", "<u4"), ("anchor", "<u4"), ("context", "<u8"), ("id", "<i8"), ("version", "<i8"), ("start", "<u4"), ("more", "u1")]
 
 
 def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -74,6 +74,7 @@ def _packed(docs: DataFrame, parts: int) -> DataFrame:
             table["part"], table["anchor"] = anchor % np.uint64(parts), anchor >> np.uint64(32)
             table["context"], table["start"], table["more"] = context >> np.uint64(16), start, more
             table["id"] = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
+            table["version"] = batch.column("version").to_numpy()[row]
             order = np.lexsort((table["id"], table["context"], table["part"]))
             table = table[order]
             new = np.append(True, (table["context"][1:] != table["context"][:-1]) | (table["part"][1:] != table["part"][:-1]))
@@ -89,12 +90,12 @@ def _packed(docs: DataFrame, parts: int) -> DataFrame:
                     [pa.array(own["part"][bounds[:-1]].astype(np.int32)), pa.array([flag] * (len(bounds) - 1), pa.bool_()),
                      pa.array([data[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["part", "known", "rows"])
 
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "part int, known boolean, rows binary")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "version").mapInArrow(run, "part int, known boolean, rows binary")
 
 
 def _matched(packed: DataFrame) -> DataFrame:
     """Contexts that earlier documents have (``anchor`` null), and those to compare with others of their anchor:
-    ``id``, ``start``, ``size``, ``anchor``."""
+    ``id``, ``version``, ``start``, ``size``, ``anchor``."""
 
     def run(batches):
         tables = {False: [], True: []}
@@ -124,18 +125,18 @@ def _matched(packed: DataFrame) -> DataFrame:
         compare = several[of] & ~covered
         yield _spans(table[compare], anchor[compare])
 
-    return packed.repartition("part").select("part", "known", "rows").mapInArrow(run, "id long, start long, size int, anchor long")
+    return packed.repartition("part").select("part", "known", "rows").mapInArrow(run, "id long, version long, start long, size int, anchor long")
 
 
 def _spans(table: np.ndarray, anchor: np.ndarray | None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(table["id"]), pa.array(table["start"].astype(np.int64)), pa.array(table["more"].astype(np.int32) + LENGTH),
-         pa.nulls(len(table), pa.int64()) if anchor is None else pa.array(anchor)], ["id", "start", "size", "anchor"])
+        [pa.array(table["id"]), pa.array(table["version"]), pa.array(table["start"].astype(np.int64)), pa.array(table["more"].astype(np.int32) + LENGTH),
+         pa.nulls(len(table), pa.int64()) if anchor is None else pa.array(anchor)], ["id", "version", "start", "size", "anchor"])
 
 
 def _contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the wanted spans: ``anchor``, ``id``, ``start`` and ``data``."""
-    listed = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("spans"))
+    """The bytes of the wanted spans: ``anchor``, ``id``, ``version``, ``start`` and ``data``."""
+    listed = wanted.groupBy("id", "version").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("spans"))
 
     def run(batches):
         for batch, texts in slices(batches, "text"):
@@ -145,13 +146,12 @@ def _contexts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             start, size, anchor = (f.to_numpy(zero_copy_only=False) for f in fields)
             row = np.repeat(np.arange(len(texts)), per_text)
             begin, data = texts.offsets[row] + start, texts.data.tobytes()
-            fits = begin + size <= texts.offsets[row + 1]  # another text under the same id may be shorter
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[fits]), batch.column("id").take(pa.array(row[fits])), pa.array(start[fits]),
-                 pa.array([data[a: a + n] for a, n in zip(begin[fits].tolist(), size[fits].tolist(), strict=True)], pa.binary())], ["anchor", "id", "start", "data"])
+                [pa.array(anchor), batch.column("id").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(start),
+                 pa.array([data[a: a + n] for a, n in zip(begin.tolist(), size.tolist(), strict=True)], pa.binary())], ["anchor", "id", "version", "start", "data"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(listed, "id")
-            .mapInArrow(run, "anchor long, id long, start long, data binary"))
+    return (docs.select(F.col("doc_id").cast("long").alias("id"), "version", "text").join(listed, ["id", "version"])
+            .mapInArrow(run, "anchor long, id long, version long, start long, data binary"))
 
 
 def previous_factors(starts: np.ndarray, ids: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -169,10 +169,10 @@ def previous_factors(starts: np.ndarray, ids: np.ndarray, data: np.ndarray) -> n
 
 
 def _edges(contexts: DataFrame) -> DataFrame:
-    """Windows within the contexts that an earlier document has: ``id``, ``start``, ``size``."""
+    """Windows within the contexts that an earlier document has: ``id``, ``version``, ``start``, ``size``."""
 
     def run(batches):
-        table = pa.Table.from_batches(list(batches), pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("data", pa.binary())]))
+        table = pa.Table.from_batches(list(batches), pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("version", pa.int64()), ("start", pa.int64()), ("data", pa.binary())]))
         anchor = table["anchor"].to_numpy()
         order, begin = np.argsort(anchor, kind="stable"), 0
         bounds = np.append(np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0)[: len(order)]), len(order))
@@ -185,19 +185,19 @@ def _edges(contexts: DataFrame) -> DataFrame:
             count = size - LENGTH + 1
             row = np.repeat(np.arange(len(texts)), count)
             within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            ids, start = part["id"].to_numpy(), part["start"].to_numpy()
+            ids, version, start = (part[c].to_numpy() for c in ("id", "version", "start"))
             found = previous_factors((np.cumsum(size) - size)[row] + within, ids[row], np.frombuffer(b"".join(texts), np.uint8))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row[found]]), pa.array((start[row] + within)[found]), pa.array(np.full(found.sum(), LENGTH, np.int32))], ["id", "start", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row[found]]), pa.array(version[row[found]]), pa.array((start[row] + within)[found]), pa.array(np.full(found.sum(), LENGTH, np.int32))], ["id", "version", "start", "size"])
 
-    return contexts.repartition("anchor").mapInArrow(run, "id long, start long, size int")
+    return contexts.repartition("anchor").mapInArrow(run, "id long, version long, start long, size int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans (``id``, ``start``, ``size`` in bytes) that make up all bytes to remove; they may overlap."""
+    """Spans (``id``, ``version``, ``start``, ``size`` in bytes) that make up all bytes to remove; they may overlap."""
     parts = max(1_024, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     matched = settled(_matched(_packed(docs, parts)))
     edges = settled(_edges(_contexts(docs, matched.where("anchor is not null"))))
-    return matched.where("anchor is null").select("id", "start", "size").union(edges)
+    return matched.where("anchor is null").select("id", "version", "start", "size").union(edges)
 
 
 def dedupe(docs: DataFrame) -> DataFrame:
@@ -206,4 +206,5 @@ def dedupe(docs: DataFrame) -> DataFrame:
     See ``remove_spans`` for the columns.  Ids must be integers.  Rows that share an id count as one document;
     rows without an id keep their whole text and take nothing from others.  Strings are judged on the texts as
     given, not on what is left of them."""
+    docs = with_version(docs)
     return remove_spans(docs, repeated_spans(docs))

@@ -74,6 +74,16 @@ def test_chunks_remove_later_copies_only(odd):
     assert got[13].text == TEXTS[13]
 
 
+@pytest.mark.parametrize("module", [suffix_dedup, chunk_dedup])
+def test_texts_under_one_id_are_cut_each_by_itself(spark, module):
+    """A passage that goes from a long text leaves the others under its id alone, shorter ones too."""
+    new, other = words(8, 40), words(9, 400)
+    rows = [(1, PASSAGE), (2, f"{new} {PASSAGE}"), (2, "short"), (2, other), (2, PASSAGE)]
+    got = module.dedupe(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").collect()
+    assert {"short", other, ""} < {r.text for r in got}
+    assert sorted(r.n_removed > 0 for r in got) == [False, False, True, True]
+
+
 def test_short_repeated_chunks_go(spark):
     """Of texts shorter than 64 bytes, too, only the first copy stays."""
     short, chunk = "All rights reserved.", PASSAGE[:40]
