@@ -1,12 +1,12 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``benchmark`` of a folder."""
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, packing, pii, quality_model, quality_rules,
-                          suffix_dedup, toxicity)
+from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, lexical_search, packing, pii, quality_model, quality_rules,
+                          suffix_dedup, token_alignment, toxicity, vector_graph)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -70,3 +70,19 @@ def substring_deduplicated(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85 percent."""
     return jaccard_join.groups(_table(spark, base, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align(_table(spark, base, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(lexical_search.build(_table(spark, base, "documents")), _table(spark, base, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one, among all of them."""
+    vectors = _table(spark, base, "embeddings")
+    return vector_graph.search(*vector_graph.build(vectors), vectors.where("vec_id % 50 = 0"))
