@@ -17,6 +17,7 @@ from math import floor, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +53,14 @@ def _slots(term: np.ndarray, level: int, slots: int) -> tuple[np.ndarray, np.nda
 
 
 def build(docs: DataFrame) -> DataFrame:
-    """The index of ``docs``: one row for each block of documents, with the numbers of its ``documents`` and
+    """The index of ``docs``: one row for each numbered block of documents, with the numbers of its ``documents`` and
     ``words``, their ``ids`` and ``lengths`` in terms, ``slots`` and ``bitmaps``, and for exact scores the ``terms`` of each document (``ends`` tells where they end) and their ``times``.
 
     Ids must be integers.  Rows without an id or without terms are left out; rows that share an id are documents of
     their own.  It is written to the shared folder, and can serve any number of searches."""
 
     def run(batches):
+        number = TaskContext.get().partitionId() << 32
         for batch, texts in slices(batches, "text", SLICE):
             term, row, times, length = terms(texts)
             entries = np.bincount(row, 1 + sum((times >= level).astype(int) for level in LEVELS[1:]), len(texts)).astype(np.int64)
@@ -77,12 +79,13 @@ def build(docs: DataFrame) -> DataFrame:
                     often = n >= level
                     for slot in _slots(t[often], level, slots):
                         bits[slot, at[often]] = True
-                values = [len(own), int(length[own].sum()), ids[own], length[own], slots, np.packbits(bits, axis=1), t, np.minimum(n, 0xFFFFFFFF).astype(np.uint32), np.searchsorted(at, np.arange(len(own)), side="right")]
+                values = [number, len(own), int(length[own].sum()), ids[own], length[own], slots, np.packbits(bits, axis=1), t, np.minimum(n, 0xFFFFFFFF).astype(np.uint32), np.searchsorted(at, np.arange(len(own)), side="right")]
                 yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() if isinstance(v, np.ndarray) else v]) for v in values],
-                                                 ["documents", "words", "ids", "lengths", "slots", "bitmaps", "terms", "times", "ends"])
+                                                 ["number", "documents", "words", "ids", "lengths", "slots", "bitmaps", "terms", "times", "ends"])
+                number += 1
 
     filled = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return settled(filled.mapInArrow(run, "documents long, words long, ids binary, lengths binary, slots long, bitmaps binary, terms binary, times binary, ends binary"))
+    return settled(filled.mapInArrow(run, "number long, documents long, words long, ids binary, lengths binary, slots long, bitmaps binary, terms binary, times binary, ends binary"))
 
 
 def _query_blocks(items: DataFrame) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
@@ -205,7 +208,7 @@ def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
         weight = np.array([floor(1000 * log((2 * size + 2) / (2 * int(df) + 1))) for df in held], np.int64)
         nothing = np.ones(len(ids), np.int64)
         top = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
-        first = _search(index.limit(FIRST_BLOCKS), every, weight, queries, size, total, k, nothing)
+        first = _search(index.where(F.col("number") < FIRST_BLOCKS), every, weight, queries, size, total, k, nothing)
         known = first.withColumn("rank", F.row_number().over(top)).where(F.col("rank") == k).select("query", "score").toArrow()
         least = nothing.copy()
         least[known["query"].to_numpy()] = known["score"].to_numpy()
