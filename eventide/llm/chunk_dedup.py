@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.spans import remove_spans, with_version
+from eventide.llm.staging import settled
 from eventide.llm.texts import Texts, slices
 
 #: Bytes of the shortest and longest chunk; between them one place in ``CUT_EVERY`` ends a chunk.
@@ -82,7 +83,8 @@ def chunks(docs: DataFrame) -> DataFrame:
 def repeated_chunks(docs: DataFrame) -> DataFrame:
     """``id``, ``version``, ``start`` and ``size`` of every chunk that a document with a smaller id has as well."""
     every = chunks(docs)
-    first = every.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    # a table of its own, so that Spark can split the rows of a chunk that many documents have
+    first = settled(every.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").select("digest", "first_id"))
     return every.join(first, "digest").where("id > first_id").select("id", "version", "start", "size")
 
 

@@ -7,12 +7,16 @@ occurs least; every document word is looked up in it, and a hit is verified word
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.sizing import small_side
+from eventide.llm.staging import settled
 
 WINDOW = 13
+#: Passages that are broadcast at once; more are looked up in several passes.
+BROADCAST_ROWS = 100_000
 #: A document is contaminated when one word in so many lies in a benchmark passage.
 ONE_IN = 20
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -43,11 +47,15 @@ def _row() -> list[Column]:
 
 def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every occurrence of a passage: row (``id``, ``digest``), ``start`` (word, from 0), ``size`` and ``item_id``."""
-    table = small_side(passages(benchmark, window))
+    table = settled(passages(benchmark, window))
+    parts = max(1, -(-table.count() // BROADCAST_ROWS))
     scanned = docs.select(*_row(), words_of("text").alias("words")).select("*", F.posexplode("words").alias("pos", "word"))
     start = F.col("pos") - F.col("at")
     same = F.translate(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("size")), " "), CAPITALS, SMALL) == F.col("passage")
-    return scanned.join(table, F.lower("word") == F.col("rare")).where((start >= 0) & same).select("id", "digest", start.alias("start"), "size", "item_id")
+    own = F.pmod(F.xxhash64("passage", "item_id"), F.lit(parts))
+    found = [scanned.join(F.broadcast(table.where(own == part)), F.lower("word") == F.col("rare")).where((start >= 0) & same)
+             .select("id", "digest", start.alias("start"), "size", "item_id") for part in range(parts)]
+    return reduce(DataFrame.union, found)
 
 
 def report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

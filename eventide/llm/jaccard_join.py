@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventide.functions.sizing import small_side
 from eventide.llm.graph import components
 from eventide.llm.rtree import LEAF, CountTree
-from eventide.llm.samples import hashed_sample
+from eventide.llm.samples import fitted, hashed_sample
 from eventide.llm.staging import settled
 from eventide.llm.texts import NOT_SPACE, Texts, mix, pieces, slices, span_hashes
 
@@ -61,10 +61,12 @@ def shingles(texts: Texts, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 def frequent_shingles(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     """Shingles that occur in several documents of a bounded sample.  They only set the order of comparison."""
-    sample = hashed_sample(docs, SAMPLE, ["text"])["text"].combine_chunks()
-    found = [shingles(t, words)[0] for t in pieces(sample)]
-    names, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
-    return names[counts >= FREQUENT]
+    def count(sample: pa.Table) -> np.ndarray:
+        found = [shingles(t, words)[0] for t in pieces(sample["text"].combine_chunks())]
+        names, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
+        return names[counts >= FREQUENT]
+
+    return fitted(hashed_sample(docs, SAMPLE, ["text"]), count)
 
 
 def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) -> DataFrame:
@@ -214,7 +216,7 @@ def groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataF
     get the group of an equal set, or none.  Ids must be integers."""
     found = settled(profiles(docs, frequent_shingles(docs, words), percent, words))
     filled = found.where("n > 0 and doc_id is not null")
-    nodes = filled.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    nodes = settled(filled.groupBy("digest").agg(F.min("doc_id").alias("id")))  # alone, so that Spark can split the rows of a digest with many
     points = filled.join(nodes, "digest").where("doc_id = id").select("id", "counts", "compare")
     compared = points.select("id", F.explode("compare").alias("shingle"))
     points = points.select("id", "counts")

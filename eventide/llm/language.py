@@ -7,25 +7,24 @@ least loss, where each bit counts by how well it was predicted for that language
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.linear import fit_logistic
-from eventide.llm.samples import TRAIN_CHARS
+from eventide.llm.samples import TRAIN_CHARS, fitted
 from eventide.llm.texts import LOWER, WORD_BYTE, Texts, pieces, slices
 
 BUCKETS = 4_096
 PER_LANGUAGE = 1_500
-MAX_LANGUAGES = 200
+#: Rows of all languages together; with many languages, each gets fewer.
+ALL_ROWS = 12_000
 #: A text is ambiguous when the best language has less than this probability.
 SURE = 0.75
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_shares(texts: Texts) -> np.ndarray:
@@ -85,23 +84,18 @@ def fit(texts: pa.Array, languages: list[str]) -> LanguageModel | None:
     return LanguageModel(names, code, trust / trust.sum(1, keepdims=True), w, b)
 
 
-def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on at most ``per_language`` rows for each of the ``MAX_LANGUAGES`` most frequent values of ``lang``."""
-    known = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAIN_CHARS))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    sample, top = None, None
-    for row in counts:
-        # about half as many again as needed, by a hash of the id; the limit makes the bound exact
-        share = min(1.0, 1.5 * per_language / row["count"])
-        mine = (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-        top = mine if top is None else top | mine
-    if top is None:
-        return None
-    sample = known.where(top).select("lang", "text", F.xxhash64("doc_id").alias("key")).toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
-    lang = np.array(sample["lang"].to_pylist())
-    rank = np.arange(len(lang)) - np.searchsorted(lang, lang)
-    sample = sample.filter(pa.array(rank < per_language))
-    return fit(sample["text"].combine_chunks(), sample["lang"].to_pylist())
+def train(docs: DataFrame, per_language: int = PER_LANGUAGE, all_rows: int = ALL_ROWS) -> LanguageModel | None:
+    """Fit on at most ``per_language`` rows for each value of ``lang``, and about ``all_rows`` in all; every language has some."""
+    known = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAIN_CHARS)).select("lang", "text", F.xxhash64("doc_id").alias("key"))
+    counts = known.groupBy("lang").count()
+    languages = counts.count()
+    most = max(1, min(per_language, all_rows // max(1, languages)))
+    # about half as many again as needed, by a hash of the id; the rank makes the bound exact
+    share = counts.select("lang", (F.lit(1_500_000 * most + 20_000_000) / F.col("count")).alias("share"))
+    near = known.join(F.broadcast(share), "lang").where(F.pmod("key", F.lit(1_000_000)) < F.col("share"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
+    sample = near.withColumn("rank", rank).where(F.col("rank") <= most).orderBy("lang", "rank").select("lang", "text")
+    return fitted(sample, lambda t: fit(t["text"].combine_chunks(), t["lang"].to_pylist()))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -111,7 +105,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def run(batches):
         for batch, texts in slices(batches, "text"):
-            written = np.array([t is not None and LETTER.search(t) is not None for t in batch.column("text").to_pylist()], dtype=bool)
+            written = np.array([t is not None and any(map(str.isalpha, t)) for t in batch.column("text").to_pylist()], dtype=bool)
             if model is None:
                 names, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             else:

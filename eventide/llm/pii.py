@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.samples import hashed_sample
+from eventide.llm.samples import fitted, hashed_sample
 from eventide.llm.tagger import Tagger
 from eventide.llm.texts import slices
 
@@ -143,9 +143,11 @@ def fit(texts: list[str], spans: list[list[tuple[str, int, int]]], variants: boo
 
 def train(docs: DataFrame, rows: int = TRAIN_DOCS) -> Tagger:
     """Fit on the base spans of at most ``rows`` documents that have a digit or an @."""
-    sample = hashed_sample(docs.where(F.col("text").rlike("@|[0-9]{2}")), rows, ["text"])
-    texts = sample["text"].to_pylist()
-    return fit(texts, [base_spans(t) for t in texts])
+    def learn(sample: pa.Table) -> Tagger:
+        texts = sample["text"].to_pylist()
+        return fit(texts, [base_spans(t) for t in texts])
+
+    return fitted(hashed_sample(docs.where(F.col("text").rlike("@|[0-9]{2}")), rows, ["text"]), learn)
 
 
 def _plausible(kind: str, span: str) -> bool:
@@ -176,6 +178,19 @@ def _best_set(spans: list[tuple[int, int, str, float]]) -> list[tuple[str, int,
     return chosen
 
 
+def _joined(parts: list[tuple[int, int, bool, bool, float]]) -> list[tuple[int, int, float]]:
+    """Whole spans made of parts that neighbouring windows cut off (start, end, open to the left, to the right, score)."""
+    out, run = [], []
+    for part in [*sorted(parts), None]:
+        if run and (part is None or part[0] > max(p[1] for p in run)):
+            begin, end = run[0][0], max(p[1] for p in run)
+            if any(p[0] == begin and not p[2] for p in run) and any(p[1] == end and not p[3] for p in run):
+                out.append((begin, end, sum(p[4] for p in run)))
+            run = []
+        run.append(part)
+    return out
+
+
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
     """For each text its base spans, and the spans that the tagger adds where no base span is."""
     base, owner, starts, windows = [base_spans(t) for t in texts], [], [], []
@@ -183,7 +198,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
         if TELLING.search(text):
             at, x = _windows(_classes(text))
             owner.append(np.full(len(at), i)), starts.append(at), windows.append(x)
-    added = {}
+    added, cut = {}, {}
     if windows:
         owner, starts, windows = map(np.concatenate, (owner, starts, windows))
         for part in range(0, len(windows), 2_048):
@@ -198,12 +213,19 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
                     b += 1
                 i, begin = owner[part + w], int(starts[part + w])
                 text = texts[i]
-                if (a == 0 and begin) or (b == WINDOW and begin + WINDOW < len(text)):
-                    continue  # cut by the window's edge; its neighbour sees it whole
+                open_left, open_right = a == 0 and begin > 0, b == WINDOW and begin + WINDOW < len(text)
+                if open_left or open_right:  # cut by the window's edge
+                    cut.setdefault((i, KINDS[kind[w, a] - 1]), []).append((begin + int(a), begin + int(b), open_left, open_right, float(gain[w, a:b].sum())))
+                    continue
                 key = (begin + int(a), min(begin + int(b), len(text)), KINDS[kind[w, a] - 1])
                 if key[0] < key[1] and _plausible(key[2], text[key[0]: key[1]]):
                     mine = added.setdefault(i, {})
                     mine[key] = mine.get(key, 0.0) + float(gain[w, a:b].sum())
+    for (i, name), parts in cut.items():
+        for begin, end, score in _joined(parts):
+            mine = added.setdefault(i, {})
+            if _plausible(name, texts[i][begin:end]) and not any(k == name and a < end and begin < b for a, b, k in mine):
+                mine[begin, end, name] = score
     out = []
     for i, known in enumerate(base):
         taken = sorted((a, b) for _, a, b in known)

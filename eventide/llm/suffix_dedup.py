@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from eventide.llm.texts import BASE_INVERSE, Texts, mix, powers, slices, span_ha
 
 LENGTH, ANCHOR = 50, 24
 SLICE = 4 << 20
+#: Bytes whose anchors are found at once; longer texts are cut into parts that overlap by less than a window.
+PART = 1 << 20
 #: Bits that hold a place within a slice; the rest of 64 order the anchors of a window.
 PLACE_BITS = 26
 FIELDS = [("part", "<u4"), ("anchor", "<u4"), ("context", "<u8"), ("id", "<i8"), ("version", "<i8"), ("start", "<u4"), ("more", "u1")]
@@ -37,7 +40,7 @@ def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
     a hash of the anchor, and one of all bytes in the windows."""
     n = len(texts.data) - ANCHOR + 1
     if n < LENGTH - ANCHOR + 1:
-        return tuple(np.zeros(0, np.uint64) for _ in range(5))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     sums = texts.prefix_sums()
     value = (sums[ANCHOR:] - sums[:-ANCHOR]) * powers(BASE_INVERSE, n) * np.uint64(0x9FB21C651E98DF25)
     bits = np.uint64(max(PLACE_BITS, int(n).bit_length()))
@@ -60,14 +63,31 @@ def anchors(texts: Texts) -> tuple[np.ndarray, ...]:
     return row[new], start - first[row[new]], last - new, mix(value[place[new]]), context
 
 
+def all_anchors(texts: Texts) -> tuple[np.ndarray, ...]:
+    """``anchors`` of any number of texts of any length, part by part to bound memory."""
+    found, row = [anchors(texts.part(0, 0))], 0
+    while row < len(texts):
+        begin = texts.offsets[row]
+        stop = max(row + 1, int(np.searchsorted(texts.offsets, begin + PART, side="right")) - 1)
+        size = int(texts.offsets[stop] - begin)
+        for at in range(0, size, PART) if stop == row + 1 else (0,):
+            part = texts.part(row, stop) if size <= PART else texts.part(row, stop).cut(at, at + PART + LENGTH - 1)
+            of, start, *rest = anchors(part)
+            found.append((of + row, start + at, *rest))
+        row = stop
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def _packed(docs: DataFrame, parts: int) -> DataFrame:
     """Anchors of all documents, in one binary value for each part of the anchor hashes and slice of documents.
 
-    Of equal contexts in a slice only that of the smallest id is looked up for all (``known`` tells the others)."""
+    Of equal contexts in a slice only that of the smallest id is looked up for all (``known`` tells the others).  Those
+    need nothing from other slices, so ``deal`` spreads them evenly, however many documents share an anchor."""
 
     def run(batches):
+        number = TaskContext.get().partitionId() * 7_919
         for batch, texts in slices(batches, "text", SLICE):
-            row, start, more, anchor, context = anchors(texts)
+            row, start, more, anchor, context = all_anchors(texts)
             if not len(row):
                 continue
             table = np.zeros(len(row), FIELDS)
@@ -83,14 +103,16 @@ def _packed(docs: DataFrame, parts: int) -> DataFrame:
                 own = table[known == flag]
                 if not len(own):
                     continue
+                number += 1
                 bounds = np.append(np.flatnonzero(np.append(True, own["part"][1:] != own["part"][:-1])[: len(own)]), len(own))
                 # byte by byte of all rows: equal high bytes stand together and compress well
                 data = own.view(np.uint8).reshape(len(own), -1)[:, 4:]
+                part = own["part"][bounds[:-1]].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own["part"][bounds[:-1]].astype(np.int32)), pa.array([flag] * (len(bounds) - 1), pa.bool_()),
-                     pa.array([data[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["part", "known", "rows"])
+                    [pa.array((part + number) % parts if flag else part, pa.int32()), pa.array(part), pa.array([flag] * (len(bounds) - 1), pa.bool_()),
+                     pa.array([data[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["deal", "part", "known", "rows"])
 
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "version").mapInArrow(run, "part int, known boolean, rows binary")
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "version").mapInArrow(run, "deal int, part int, known boolean, rows binary")
 
 
 def _matched(packed: DataFrame) -> DataFrame:
@@ -125,7 +147,7 @@ def _matched(packed: DataFrame) -> DataFrame:
         compare = several[of] & ~covered
         yield _spans(table[compare], anchor[compare])
 
-    return packed.repartition("part").select("part", "known", "rows").mapInArrow(run, "id long, version long, start long, size int, anchor long")
+    return packed.repartition("deal").select("part", "known", "rows").mapInArrow(run, "id long, version long, start long, size int, anchor long")
 
 
 def _spans(table: np.ndarray, anchor: np.ndarray | None) -> pa.RecordBatch:

@@ -57,11 +57,25 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> Texts:
+        texts = object.__new__(cls)
+        texts.data, texts.offsets = data, offsets
+        return texts
+
     def lower(self) -> Texts:
         """The same texts with A-Z in lower case."""
-        other = object.__new__(Texts)
-        other.data, other.offsets = LOWER[self.data], self.offsets
-        return other
+        return Texts.of(LOWER[self.data], self.offsets)
+
+    def part(self, first: int, stop: int) -> Texts:
+        """Some of the texts."""
+        at = self.offsets[first: stop + 1]
+        return Texts.of(self.data[at[0]: at[-1]], at - at[0])
+
+    def cut(self, begin: int, end: int) -> Texts:
+        """The bytes from ``begin`` to ``end`` as one text."""
+        data = self.data[begin:end]
+        return Texts.of(data, np.array([0, len(data)]))
 
     def words(self, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of each word, and how many words each text has."""

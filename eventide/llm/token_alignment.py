@@ -39,7 +39,7 @@ WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 #: Longer runs of white space exceed the stack of the fast encoder.
 LONG_BLANK = re.compile(r"\s{2000}")
 #: Bytes of text whose links are counted together, and windows remembered by a worker.
-SLICE, REMEMBERED = 4 << 20, 200_000
+SLICE, REMEMBERED = 3 << 20, 150_000
 #: Stands between the two id tuples of a window.
 APART = np.int32(-1).tobytes()
 DOCUMENT = "struct<doc_id:{kind},n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string,pairs:binary,times:binary>"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.linear import balanced, fit_logistic, sigmoid
-from eventide.llm.samples import labelled_sample
+from eventide.llm.samples import fitted, labelled_sample
 from eventide.llm.texts import BASE, WORD_BYTE, Texts, mix, pieces, slices, span_hashes
 
 #: From the rarest to the broadest; the last one decides.
@@ -123,8 +123,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, per_value: int = PER_VALUE) -> ToxicityModel:
     """Fit on at most ``per_value`` labelled documents of each kind."""
-    sample = labelled_sample(docs, labels, "toxic", per_value, ["text"])
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return fitted(labelled_sample(docs, labels, "toxic", per_value, ["text"]), lambda t: fit(t["text"].combine_chunks(), t["label"].to_numpy()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

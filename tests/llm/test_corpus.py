@@ -6,10 +6,12 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, packing, pii, quality_model, quality_rules,
                           suffix_dedup, toxicity)
+from eventide.llm.texts import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, digest string"
 
@@ -176,3 +178,76 @@ def test_empty_tables(spark, odd):
     for result in (suffix_dedup.dedupe(none), jaccard_join.groups(none), chunk_dedup.dedupe(none), packing.pack(none),
                    decontaminate.report(none, bench), quality_rules.judge(none), pii.find(none, pii.train(none)), language.identify(none, language.train(none))):
         assert result.count() == 0
+
+
+def test_votes_outweigh_each_other():
+    """One bad vote does not decide against many good ones, but several do."""
+    often = [((1, 1, 1, 1, 1, 1), 900), ((1, 1, 1, 1, -1, 1), 10), ((-1, -1, 1, -1, 1, -1), 50), ((1, -1, 0, -1, -1, -1), 40)]
+    prior, odds = quality_rules.estimate(often)
+    good = [quality_rules.log_odds(prior, odds, votes) > 0 for votes, _ in often]
+    assert good == [True, True, False, False]
+
+
+def test_a_text_with_one_bad_vote_is_kept(spark):
+    fine = [f"{words(k, 70)}\n{words(k + 900, 40)}\n{words(k + 1_800, 20)}" for k in range(60)]
+    junk = ["### $$$ %%% ||| " * 20 + words(k, 10) for k in range(6)]
+    shouted = fine[0].upper()
+    docs = spark.createDataFrame(list(enumerate([*fine, *junk, shouted])), "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs).collect()}
+    assert all(kept[k] for k in range(60)) and not any(kept[k] for k in range(60, 66)) and kept[66]
+
+
+def test_every_language_is_learnt(spark):
+    """Far more languages than rows for each: every one keeps some."""
+    def text(k, seed):
+        own = random.Random(k)
+        letters = own.sample("abcdefghijklmnopqrstuvwxyz", 7)
+        r = random.Random(seed)
+        return " ".join("".join(r.choices(letters, k=5)) for _ in range(80))
+
+    rows = [(201 * n + k, text(k, 201 * n + k), f"l{k:03}") for k in range(201) for n in range(8)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(frame, all_rows=1_000)
+    assert len(model.languages) == 201
+    named = language.identify(frame, model).join(frame, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0]
+    assert named > 0.9
+    odd = spark.createDataFrame([(1, "½ ² Ⅷ 12"), (2, "")], "doc_id long, text string")
+    assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
+
+
+def test_many_passages_are_looked_up_in_parts(spark, monkeypatch):
+    bench = spark.createDataFrame([(k, words(k, 30)) for k in range(20)], "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"{words(k + 50, 20)} {words(k, 30)}") for k in range(25)], "doc_id long, text string")
+    whole = sorted(decontaminate.report(docs, bench).drop("digest").collect())
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 100)
+    assert sorted(decontaminate.report(docs, bench).drop("digest").collect()) == whole
+    assert sum(r.contaminated for r in whole) == 20
+
+
+class Lasting:
+    """A tagger that takes every run of characters between blanks for an email."""
+
+    def decode(self, windows):
+        inside = (windows != 0) & (windows != pii._classes(" ")[0])
+        follows = np.column_stack([np.ones(len(inside), bool), inside[:, :-1]])
+        return np.where(inside, np.where(follows, 2, 1), 0), inside.astype(float)
+
+
+def test_a_span_longer_than_half_a_window_is_found_at_every_offset():
+    span = "a" * 28 + "@@" + "b" * 26 + ".com"
+    for offset in range(110):
+        found = pii.find_spans([" " * offset + span + " " * 150], Lasting())
+        assert found == [([], [("email", offset, offset + len(span))])], offset
+
+
+def test_anchors_do_not_depend_on_how_texts_are_cut(monkeypatch):
+    texts = Texts(pa.array([PASSAGE, "", words(77, 3_000), "short", None, words(78, 300), "a" * 5_000]))
+
+    def windows():
+        row, start, more, anchor, _ = suffix_dedup.all_anchors(texts)
+        return {(r, s + k, h) for r, s, m, h in zip(row.tolist(), start.tolist(), more.tolist(), anchor.tolist(), strict=True) for k in range(m + 1)}
+
+    whole = windows()
+    assert len(whole) == sum(max(0, n - 49) for n in np.diff(texts.offsets).tolist())
+    monkeypatch.setattr(suffix_dedup, "PART", 2_000)
+    assert windows() == whole
