@@ -52,3 +52,14 @@ def string(v: Column, path: str) -> Column:
 def has_key(v: Column, key: str) -> Column:
     """True when the object has a top-level member ``key``, whatever its value (null too)."""
     return F.coalesce(kind(v, f"$.{key}").isNotNull(), F.lit(False))
+
+
+#: Standard JSON only: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_object_text(col: str | Column) -> Column:
+    """Whether a text is one JSON object and nothing else.  Unlike ``parse``, keys may be repeated at any depth."""
+    # between brackets, trailing text makes the array invalid or longer
+    items = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(_c(col).rlike(r"^\s*\{") & (F.size(items) == 1), F.lit(False))

@@ -165,3 +165,28 @@ def retention_cohorts(ev: DataFrame, key: str = "user_id") -> DataFrame:
     return (act.join(sizes, "cohort_week")
                .select("cohort_week", "week_offset", "cohort_size", "active_users",
                        (F.col("active_users") / F.col("cohort_size")).alias("retention")))
+
+
+#: Pages of a session that one task pairs with all others of the session.
+PAGES_AT_ONCE = 500
+
+
+def related_pages(ev: DataFrame, k: int = 5, at_once: int = PAGES_AT_ONCE) -> DataFrame:
+    """For each page the ``k`` others that share most sessions with it, relative to the sessions of either.
+
+    Only the distinct pages of a session are paired, each pair once, and the pages of a long session are dealt to several
+    tasks.  ``similarity`` is the number of shared sessions divided by that of sessions with at least one of both pages."""
+    visits = ev.filter("session_id is not null and page is not null").select("session_id", "page").distinct()
+    sizes = visits.groupBy("session_id").agg(F.ceil(F.count(F.lit(1)) / at_once).cast("int").alias("parts"))
+    dealt = visits.join(sizes, "session_id")
+    one = dealt.select("session_id", F.col("page").alias("a"), F.pmod(F.xxhash64("page"), "parts").cast("int").alias("part"))
+    other = dealt.select("session_id", F.col("page").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    shared = one.join(other, ["session_id", "part"]).filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    sessions = visits.groupBy("page").agg(F.count(F.lit(1)).alias("n"))
+    known = (shared.join(sessions.select(F.col("page").alias("a"), F.col("n").alias("n_a")), "a")
+                   .join(sessions.select(F.col("page").alias("b"), F.col("n").alias("n_b")), "b")
+                   .select("a", "b", "shared", (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("similarity")))
+    both = known.select(F.col("a").alias("page"), F.col("b").alias("related_page"), F.col("shared").alias("shared_sessions"), "similarity")
+    both = both.union(known.select("b", "a", "shared", "similarity"))
+    best = Window.partitionBy("page").orderBy(F.desc("similarity"), "related_page")
+    return both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("page", "rank", "related_page", "shared_sessions", "similarity")

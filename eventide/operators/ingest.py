@@ -138,7 +138,7 @@ def event_fields(v: Column, numeric_zero_as_null: bool, text_zero_as_null: bool)
 
 def _parsed(requests: DataFrame, route: str | None) -> DataFrame:
     df = requests if route is None else requests.filter(F.col("route") == route)
-    return df.withColumn("v", J.parse("body"))
+    return df.withColumn("v", body_variant())
 
 
 def _malformed(v: Column) -> tuple[Column, str]:
@@ -226,10 +226,7 @@ def metric_requests(requests: DataFrame, route: str | None = ROUTE_METRIC) -> Da
 def lenient_fields(body: Column) -> tuple[Column, list[Column]]:
     """(accepted, columns) of a demo-route body: accepted when it is a JSON object
     (repeated keys allowed, last wins); event_type, user_id and value with defaults."""
-    keys = F.json_object_keys(body)
-    strict = J.parse(body)
-    repeated = F.size(keys) != F.size(F.array_distinct(keys))
-    is_obj = F.coalesce(J.is_object(strict), F.lit(False)) | (keys.isNotNull() & repeated)
+    is_obj = J.is_object_text(body)
     # Reading into a struct of VARIANT fields keeps JSON types and lets a repeated key
     # overwrite the earlier one.
     p = F.from_json(body, "event_type variant, user_id variant, value variant")
@@ -268,6 +265,12 @@ def window_minutes(v: Column) -> Column:
         (wk == "STRING") & wtxt.rlike(INTEGER_TEXT), F.trim(wtxt).try_cast("int"))
 
 
+def body_variant() -> Column:
+    """The parsed body of a request.  A rule may repeat keys, of which the last one counts; other strict routes may not."""
+    rule = F.from_json("body", "name variant, metric_name variant, condition variant, threshold variant, window_minutes variant", J.STRICT)
+    return F.coalesce(J.parse("body"), F.when((F.col("route") == ROUTE_RULE) & J.is_object_text("body"), F.to_variant_object(rule)))
+
+
 def rule_checks(v: Column) -> list[tuple[Column, str]]:
     return [
         _malformed(v),
@@ -333,7 +336,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     route, combined with a union), so no request is parsed by another route's rule.
     Unions and filters work the same on a stream."""
     keep = ["request_id", "route", "received_at", "body", "ip_address", "user_agent"]
-    parsed = requests.select(*keep, J.parse("body").alias("v"))
+    parsed = requests.select(*keep, body_variant().alias("v"))
     v = F.col("v")
 
     def part(route: str, checks, rows: Column) -> DataFrame:
@@ -366,6 +369,34 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                      "reason")
 
 
+STORED = ["request_id", "item_index", "time", "event_type", "user_id", "session_id", "page", "value", "properties",
+          "ip_address", "user_agent"]
+
+
+def stored_rows(accepted: DataFrame) -> dict[str, DataFrame]:
+    """What accepted requests (with their parsed body ``v``) add to each table: ``events`` (single events and batch
+    items), ``lenient_events``, ``metrics`` and ``rules``."""
+    v = F.col("v")
+    single = accepted.filter(F.col("route") == ROUTE_EVENT).select(
+        "request_id", F.lit(0).alias("item_index"), F.col("received_at").alias("time"), *event_fields(v, True, True),
+        "ip_address", F.when(F.col("user_agent") == "", None).otherwise(F.col("user_agent")).alias("user_agent"))
+    items = (accepted.filter(F.col("route") == ROUTE_BATCH)
+                     .select("request_id", "received_at", "ip_address", "user_agent",
+                             F.posexplode(F.try_variant_get(v, "$.events", "array<variant>")).alias("item_index", "it"))
+                     .select("request_id", F.col("item_index").cast("int"), F.col("received_at").alias("time"),
+                             *event_fields(F.col("it"), True, False), "ip_address",
+                             F.coalesce("user_agent", F.lit("")).alias("user_agent")))
+    _, lenient = lenient_fields(F.col("body"))
+    return {
+        "events": single.unionByName(items).select(*STORED),
+        "lenient_events": accepted.filter(F.col("route") == ROUTE_LENIENT).select(
+            "request_id", F.col("received_at").alias("time"), *lenient),
+        "metrics": accepted.filter(F.col("route") == ROUTE_METRIC).select(
+            "request_id", F.col("received_at").alias("time"), *metric_fields(v)),
+        "rules": accepted.filter(F.col("route") == ROUTE_RULE).select("request_id", "received_at", *rule_fields(v)),
+    }
+
+
 def reject_report(status: DataFrame) -> DataFrame:
     """Per route and UTC day of receipt: requests, accepted, rejected and stored rows."""
     return (status.groupBy("route", F.to_date("received_at").alias("day"))

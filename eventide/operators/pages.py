@@ -48,3 +48,22 @@ def referrer_host_stats(pv: DataFrame) -> DataFrame:
     """Views, distinct visitors and mean duration per referring host (NULL is a group)."""
     df = pv.select(url_host("referrer").alias("referrer_host"), "user_id", "duration")
     return _view_stats(df, "referrer_host")
+
+
+def referrer_conversion(pv: DataFrame, ev: DataFrame) -> DataFrame:
+    """Visitors, buyers, purchases and revenue by the referring host of each user's first page view.
+
+    ``ev`` has one row per event.  Purchases count from the first page view on.  Both logs are reduced to narrow rows before they
+    meet, and purchases are added up by user first, so a user with very many views or purchases loads no single task."""
+    host = url_host("referrer")
+    first = (pv.filter("user_id is not null").groupBy("user_id")
+               .agg(F.min(F.struct("time", host.isNull().alias("unknown"), host.alias("host"))).alias("first"))
+               .select("user_id", F.col("first.time").alias("since"), F.col("first.host").alias("referrer_host")))
+    bought = ev.filter("event_type = 'purchase' and user_id is not null").select("user_id", "time", "value")
+    spent = (bought.join(first.select("user_id", "since"), "user_id").filter("time >= since")
+                   .groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("value").alias("revenue")))
+    return first.join(spent, "user_id", "left").groupBy("referrer_host").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count("purchases").alias("buyers"),
+        F.coalesce(F.sum("purchases"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,9)").alias("revenue"),
+        (F.count("purchases") / F.count(F.lit(1))).alias("conversion"))

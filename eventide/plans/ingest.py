@@ -53,8 +53,7 @@ def ingest_single_events(spark, base):
     return _read_back(spark, f"{root}/events", EVENT_OUT)
 
 
-BATCH_OUT = ["request_id", "item_index", "time", "event_type", "user_id", "session_id", "page", "value",
-             "properties", "ip_address", "user_agent"]
+BATCH_OUT = ig.STORED
 
 
 def ingest_event_batches(spark, base):
@@ -125,30 +124,13 @@ def ingest_all(spark: SparkSession, requests: DataFrame, rules: DataFrame, root:
     ig.validate_requests(requests).write.mode("overwrite").parquet(f"{root}/validated")
     val = spark.read.parquet(f"{root}/validated")
     acc = val.filter(F.col("status") == "accepted")
-    v = F.col("v")
-
-    single = acc.filter(F.col("route") == ig.ROUTE_EVENT).select(
-        "request_id", F.lit(0).alias("item_index"), F.col("received_at").alias("time"),
-        *ig.event_fields(v, True, True), "ip_address",
-        F.when(F.col("user_agent") == "", None).otherwise(F.col("user_agent")).alias("user_agent"))
-    items = (acc.filter(F.col("route") == ig.ROUTE_BATCH)
-                .select("request_id", "received_at", "ip_address", "user_agent",
-                        F.posexplode(F.try_variant_get(v, "$.events", "array<variant>")).alias("item_index", "it"))
-                .select("request_id", F.col("item_index").cast("int"), F.col("received_at").alias("time"),
-                        *ig.event_fields(F.col("it"), True, False), "ip_address",
-                        F.coalesce("user_agent", F.lit("")).alias("user_agent")))
-    metrics = acc.filter(F.col("route") == ig.ROUTE_METRIC).select(
-        "request_id", F.col("received_at").alias("time"), *ig.metric_fields(v))
-    _, lenient_cols = ig.lenient_fields(F.col("body"))
-    lenient = acc.filter(F.col("route") == ig.ROUTE_LENIENT).select(
-        "request_id", F.col("received_at").alias("time"), *lenient_cols)
-    new_rules = acc.filter(F.col("route") == ig.ROUTE_RULE).select(
-        "request_id", "received_at", *ig.rule_fields(v), F.lit(None).cast("string").alias("reason"))
+    rows = ig.stored_rows(acc)
+    new_rules = rows["rules"].withColumn("reason", F.lit(None).cast("string"))
     q = val.filter(F.col("status") == "rejected").select(*QUARANTINE)
     concurrently(
-        lambda: st.write_partitioned(single.unionByName(items).select(*BATCH_OUT), f"{root}/events"),
-        lambda: st.write_partitioned(metrics, f"{root}/metrics"),
-        lambda: st.write_partitioned(lenient, f"{root}/lenient_events"),
+        lambda: st.write_partitioned(rows["events"], f"{root}/events"),
+        lambda: st.write_partitioned(rows["metrics"], f"{root}/metrics"),
+        lambda: st.write_partitioned(rows["lenient_events"], f"{root}/lenient_events"),
         lambda: ig.register_rules(rules, new_rules).write.mode("overwrite").parquet(f"{root}/alert_rules"),
         lambda: st.write_partitioned(q, f"{root}/quarantine", "received_at"),
     )

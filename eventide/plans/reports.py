@@ -647,6 +647,42 @@ SELECT CASE WHEN ok AND h <> '' THEN lower(h) END AS referrer_host, count(*) AS
 FROM r GROUP BY 1"""
 
 
+def related_pages(spark, base, k=5):
+    """For every page, the pages most often visited in the same sessions."""
+    return bh.related_pages(_ev(spark, base), k)
+
+
+RELATED_PAGES_SQL = """WITH v AS (SELECT DISTINCT session_id, page FROM tracked_events WHERE session_id IS NOT NULL AND page IS NOT NULL),
+n AS (SELECT page, count(*) AS n FROM v GROUP BY 1),
+s AS (SELECT x.page, y.page AS related_page, count(*) AS shared FROM v x JOIN v y USING (session_id) WHERE x.page <> y.page GROUP BY 1, 2),
+r AS (SELECT s.page, related_page, shared, shared / (a.n + b.n - shared) AS similarity
+      FROM s JOIN n a ON a.page = s.page JOIN n b ON b.page = related_page)
+SELECT page, (row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page))::INT AS rank, related_page,
+       shared AS shared_sessions, similarity
+FROM r QUALIFY rank <= 5"""
+
+
+def referrer_conversion(spark, base):
+    """Purchases and revenue by the referring host of each user's first page view."""
+    events = E.one_per_event(_ev(spark, base).select("event_id", "time", "event_type", "user_id", "value"))
+    return pg.referrer_conversion(_pv(spark, base), events)
+
+
+REFERRER_CONVERSION_SQL = r"""WITH r AS (
+  SELECT user_id, "time" AS t, regexp_replace(regexp_replace(regexp_extract(referrer, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)', 2),
+                                                             '^.*@', ''), ':[0-9]*$', '') AS h,
+         regexp_matches(referrer, '^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)') AS ok
+  FROM page_views WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, t, CASE WHEN ok AND h <> '' THEN lower(h) END AS host FROM r
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY t, host NULLS LAST) = 1),
+p AS (SELECT f.user_id, count(*) AS purchases, sum(value) AS revenue
+      FROM f JOIN (SELECT DISTINCT event_id, "time", event_type, user_id, value FROM tracked_events) e ON e.user_id = f.user_id
+      WHERE e.event_type = 'purchase' AND e."time" >= f.t GROUP BY 1)
+SELECT host AS referrer_host, count(*) AS visitors, count(purchases) AS buyers, coalesce(sum(purchases), 0)::BIGINT AS purchases,
+       coalesce(sum(revenue), 0)::DECIMAL(38, 9) AS revenue, count(purchases) / count(*) AS conversion
+FROM f LEFT JOIN p USING (user_id) GROUP BY 1"""
+
+
 # ------------------------------------------------------------- alerts
 
 def list_alert_rules(spark, base):

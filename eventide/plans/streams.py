@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -319,8 +319,9 @@ def find_retries(keys: DataFrame, window: str = "60s") -> DataFrame:
                 .mapInArrow(run, "request_id long").distinct())
 
 
-def _mark_retries(batch: DataFrame, batch_id: int, path: str, window: str = "60s") -> DataFrame:
-    """The requests of a micro-batch with ``duplicate``: whether they repeat an accepted one, of this batch or stored at ``path``.
+def mark_retries(batch: DataFrame, path: str, is_earlier: Column, window: str = "60s") -> DataFrame:
+    """The requests of a batch with ``duplicate``: whether they repeat an accepted one, of this batch or of those rows at ``path``
+    that ``is_earlier`` selects.
 
     Only the dates that the window of some request reaches are searched, however late it comes."""
     spark = batch.sparkSession
@@ -329,7 +330,7 @@ def _mark_retries(batch: DataFrame, batch_id: int, path: str, window: str = "60s
     if st.exists(spark, path):
         reach = F.array(F.to_date("received_at"), F.to_date(F.col("received_at") - F.expr(f"interval {tu.micros(tu.period(window))} microseconds")))
         dates = [r[0] for r in keys.select(F.explode(reach)).distinct().collect()]
-        earlier = sc.stored(spark, path, ACCEPTED).filter((F.col(sc.BATCH_COL) < batch_id) & F.col(st.DATE_COL).isin(dates))
+        earlier = sc.stored(spark, path, ACCEPTED).filter(is_earlier & F.col(st.DATE_COL).isin(dates))
         rows = rows.unionByName(earlier.select(*ACCEPTED.names, F.lit(True).alias("known")))
     retries = find_retries(rows, window).withColumn("duplicate", F.lit(True))
     return batch.join(retries, "request_id", "left").withColumn("duplicate", F.coalesce("duplicate", F.lit(False)))
@@ -339,13 +340,13 @@ def _write_request_batch(root: str):
     """``foreachBatch`` writer of the request stream: status, stored rows and
     quarantine of one micro-batch, each under that batch's own ``batch_id``
     partition, so replaying a batch after a failure replaces instead of adding."""
-    from eventide.plans.ingest import BATCH_OUT, METRIC_OUT, QUARANTINE
+    from eventide.plans.ingest import QUARANTINE
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Several tables come from one micro-batch: keep it for the duration of the
         # batch instead of validating and comparing its requests for every write.
         batch.persist()
-        marked = _mark_retries(batch, batch_id, f"{root}/accepted").persist()
+        marked = mark_retries(batch, f"{root}/accepted", F.col(sc.BATCH_COL) < batch_id).persist()
         try:
             _write_all(marked, batch_id)
         finally:
@@ -360,24 +361,8 @@ def _write_request_batch(root: str):
                        "reason")
                .write.mode("overwrite").parquet(f"{root}/status/batch_id={batch_id}"))
         good = (marked.filter((F.col("status") == "accepted") & ~F.col("duplicate"))
-                      .withColumn("v", F.try_parse_json("body")))
-        v = F.col("v")
-        single = good.filter(F.col("route") == ig.ROUTE_EVENT).select(
-            "request_id", F.lit(0).alias("item_index"), F.col("received_at").alias("time"),
-            *ig.event_fields(v, True, True), "ip_address",
-            F.when(F.col("user_agent") == "", None).otherwise(F.col("user_agent")).alias("user_agent"))
-        items = (good.filter(F.col("route") == ig.ROUTE_BATCH)
-                     .select("request_id", "received_at", "ip_address", "user_agent",
-                             F.posexplode(F.try_variant_get(v, "$.events", "array<variant>")).alias("item_index", "it"))
-                     .select("request_id", F.col("item_index").cast("int"), F.col("received_at").alias("time"),
-                             *ig.event_fields(F.col("it"), True, False), "ip_address",
-                             F.coalesce("user_agent", F.lit("")).alias("user_agent")))
-        metrics = good.filter(F.col("route") == ig.ROUTE_METRIC).select(
-            "request_id", F.col("received_at").alias("time"), *ig.metric_fields(v))
-        _, lenient_cols = ig.lenient_fields(F.col("body"))
-        lenient = good.filter(F.col("route") == ig.ROUTE_LENIENT).select(
-            "request_id", F.col("received_at").alias("time"), *lenient_cols)
-        rules = good.filter(F.col("route") == ig.ROUTE_RULE).select("request_id", "received_at", *ig.rule_fields(v))
+                      .withColumn("v", ig.body_variant()))
+        rows = ig.stored_rows(good)
 
         def by_date_and_batch(df: DataFrame, path: str, time_col: str = "time") -> None:
             (df.withColumn(st.DATE_COL, F.to_date(time_col)).withColumn("batch_id", F.lit(batch_id))
@@ -387,10 +372,10 @@ def _write_request_batch(root: str):
         concurrently(
             lambda: (st.with_date(request_keys(good), "received_at").write.mode("overwrite").partitionBy(st.DATE_COL)
                      .parquet(f"{root}/accepted/batch_id={batch_id}")),
-            lambda: by_date_and_batch(single.unionByName(items).select(*BATCH_OUT), f"{root}/events"),
-            lambda: by_date_and_batch(metrics.select(*METRIC_OUT), f"{root}/metrics"),
-            lambda: by_date_and_batch(lenient, f"{root}/lenient_events"),
-            lambda: rules.write.mode("overwrite").parquet(f"{root}/new_rules/batch_id={batch_id}"),
+            lambda: by_date_and_batch(rows["events"], f"{root}/events"),
+            lambda: by_date_and_batch(rows["metrics"], f"{root}/metrics"),
+            lambda: by_date_and_batch(rows["lenient_events"], f"{root}/lenient_events"),
+            lambda: rows["rules"].write.mode("overwrite").parquet(f"{root}/new_rules/batch_id={batch_id}"),
             lambda: by_date_and_batch(marked.filter(F.col("status") == "rejected").select(*QUARANTINE),
                                       f"{root}/quarantine", "received_at"),
         )

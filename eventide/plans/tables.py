@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from eventide.functions import timeutil as tu
 from eventide.operators import alerts as al
+from eventide.operators import event_alerts as ea
 from eventide.operators import events as E
 from eventide.operators.dedupe import drop_retries
 from eventide.plans.reports import DENSE_ALERT_EVALUATION
@@ -285,6 +286,27 @@ def build_alert_history(spark, base, root=None, as_of=AS_OF):
     return hist
 
 
+def event_metric_alerts(spark, base, root=None, as_of=AS_OF):
+    """Trigger / resolve episodes of the rules on metrics computed from the event log, such as the error rate.
+
+    Writes the alert history table under ``root`` and returns it read back."""
+    use_utc(spark)
+    root = root or run_folder(spark, "event_metric_alerts")
+    events = E.one_per_event(src.events(spark, base).select("event_id", "time", "event_type", "user_id"))
+    hist = ea.event_metric_history(src.rules(spark, base), events, HISTORY_START + timedelta(minutes=1), as_of)
+    hist.write.mode("overwrite").parquet(f"{root}/alert_history")
+    return spark.read.parquet(f"{root}/alert_history")
+
+
+def alert_impact(spark, base, as_of=AS_OF):
+    """What users went through during every alert episode, against the equally long time before."""
+    use_utc(spark)
+    folder = run_folder(spark, "alert_impact")
+    al.alert_history(src.rules(spark, base), src.metrics(spark, base), HISTORY_START + timedelta(minutes=1), as_of).write.parquet(folder)
+    events = E.one_per_event(src.events(spark, base).select("event_id", "time", "event_type", "user_id"))
+    return ea.impact(spark.read.parquet(folder), events, as_of)
+
+
 # --------------------------------------------------------------- export
 
 ROLLUP_DAILY = T.StructType([
@@ -404,3 +426,11 @@ SELECT rule_id AS alert_id, make_timestamp(m0 * 60000000) AS triggered_at, first
        CASE WHEN m1 < (SELECT t1 FROM bounds) THEN make_timestamp((m1 + 1) * 60000000) END AS resolved_at
 FROM ep"""
 
+ALERT_IMPACT_SQL = f"""WITH history AS ({BUILD_ALERT_HISTORY_SQL}),
+ev AS (SELECT DISTINCT event_id, "time" AT TIME ZONE 'UTC' AS t, event_type, user_id FROM tracked_events),
+span AS (SELECT alert_id, triggered_at AS a, resolved_at, coalesce(resolved_at, TIMESTAMP '2026-12-01 00:00:00') AS b FROM history)
+SELECT alert_id, a AS triggered_at, resolved_at, count(*) FILTER (t >= a) AS events,
+       count(*) FILTER (t >= a AND event_type = 'error') AS errors,
+       count(DISTINCT user_id) FILTER (t >= a AND event_type = 'error') AS affected_users,
+       count(*) FILTER (t < a) AS events_before, count(*) FILTER (t < a AND event_type = 'error') AS errors_before
+FROM span LEFT JOIN ev ON t >= a - (b - a) AND t < b GROUP BY ALL"""
