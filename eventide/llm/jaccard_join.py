@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.sizing import small_side
@@ -69,6 +69,11 @@ def frequent_shingles(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     return fitted(hashed_sample(docs, SAMPLE, ["text"]), count)
 
 
+def _version(docs: DataFrame) -> Column:
+    """Tells apart the texts that share an id."""
+    return F.xxhash64(docs["text"].cast("string"))
+
+
 def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) -> DataFrame:
     """For each row ``doc_id``, the ``digest``, size ``n`` and ``counts`` of its set, and the shingles to compare."""
 
@@ -86,13 +91,13 @@ def profiles(docs: DataFrame, frequent: np.ndarray, percent: int, words: int) ->
             few = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             first = np.repeat(ends - n - (np.cumsum(few) - few), few) + np.arange(few.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(n.astype(np.int64)),
+                [batch.column("doc_id"), batch.column("version"), pa.array([d.tobytes() for d in digest], pa.binary()), pa.array(n.astype(np.int64)),
                  counts,
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(few)), pa.int32()), pa.array(found[first].view(np.int64)))],
-                ["doc_id", "digest", "n", "counts", "compare"])
+                ["doc_id", "version", "digest", "n", "counts", "compare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, digest binary, n long, counts binary, compare array<long>")
+    return docs.select("doc_id", F.col("text").cast("string"), _version(docs).alias("version")).mapInArrow(run, f"doc_id {kind}, version long, digest binary, n long, counts binary, compare array<long>")
 
 
 def _counts(found: np.ndarray, row: np.ndarray, rows: int, groups: int) -> pa.Array:
@@ -214,6 +219,11 @@ def groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataF
 
     Texts without words are alike to nothing.  Rows that share an id count as one document; rows without an id
     get the group of an equal set, or none.  Ids must be integers."""
+    return _grouped(docs, percent, words).drop("version")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """The result of ``groups`` with the ``version`` of each row's text."""
     found = settled(profiles(docs, frequent_shingles(docs, words), percent, words))
     filled = found.where("n > 0 and doc_id is not null")
     nodes = settled(filled.groupBy("digest").agg(F.min("doc_id").alias("id")))  # alone, so that Spark can split the rows of a digest with many
@@ -230,16 +240,16 @@ def groups(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataF
     more = alike(docs, _across(mixed, percent), points, percent, words)
     final = components(links.union(more))
     return (found.join(nodes, "digest", "left").join(final, "id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "id")).alias("component_id")))
+            .select("doc_id", "version", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "id")).alias("component_id")))
 
 
 def keep_one(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """``docs`` with one document of each group, all columns as they were; repeated rows stay once.
 
-    Rows without an id stay."""
-    found = settled(groups(docs, percent, words))
-    gone = found.where("component_id != doc_id").select("doc_id").distinct()
+    Rows without an id stay.  Of several texts under one id, those that are near copies of earlier documents go."""
+    found = settled(_grouped(docs, percent, words))
+    gone = found.where("component_id != doc_id").select(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version")).distinct()
     again = found.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (_version(docs) == gone["gone_version"]), "left_anti")
     again = small_side(settled(again))
     return kept.join(again, "doc_id", "left_anti").union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)

@@ -251,3 +251,8 @@ def test_anchors_do_not_depend_on_how_texts_are_cut(monkeypatch):
     assert len(whole) == sum(max(0, n - 49) for n in np.diff(texts.offsets).tolist())
     monkeypatch.setattr(suffix_dedup, "PART", 2_000)
     assert windows() == whole
+
+
+def test_other_texts_under_the_id_of_a_near_copy_stay(spark):
+    docs = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE), (2, words(70, 50)), (3, PASSAGE + " x")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard_join.keep_one(docs).collect()) == [(1, PASSAGE), (2, words(70, 50))]
