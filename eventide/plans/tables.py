@@ -118,8 +118,7 @@ def compact_cold(spark: SparkSession, path: str, as_of=AS_OF, older_than="7d", s
     if cold:
         staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
         df = st.read_partitioned(spark, path, schema).filter(F.col(st.DATE_COL).isin(cold))
-        (df.repartition(st.DATE_COL).sortWithinPartitions(st.DATE_COL, *(sort_by or []))
-           .write.option("compression", "zstd").partitionBy(st.DATE_COL).parquet(staging))
+        st.write_partitioned(df, staging, sort_by=sort_by, compression="zstd")
         st.swap_partitions(spark, path, staging, cold)
         st.remove_tree(spark, staging)
     after = partition_rows(spark, path)
@@ -238,10 +237,18 @@ def refresh_daily_rollup(spark, base, first_run="2026-11-20T00:00:00", last_run=
 
 def retain_newest(spark: SparkSession, path: str, n: int = 10000) -> None:
     """Rewrite the date-partitioned event table at ``path`` with only its ``n`` newest
-    events (one row per event).  The cap is the feature: ``n`` rows are kept."""
+    events (one row per event).  The cap is the feature: ``n`` rows are kept.
+
+    The oldest event to keep is found from ids and times alone; the table is then only filtered, so no task sorts it."""
     dates = st.list_dates(spark, path)
     df = st.read_partitioned(spark, path, src.EVENTS).drop(st.DATE_COL)
-    top = E.newest_events(df, n)
+    at = F.unix_micros("time")
+    newest = df.select(at.alias("t"), "event_id").distinct().orderBy(F.desc("t"), F.desc("event_id")).limit(n)
+    edge = newest.agg(F.min(F.struct("t", "event_id")).alias("edge")).select("edge.*").first()
+    top = df
+    if edge.t is not None:
+        since = F.timestamp_micros(F.lit(edge.t))
+        top = df.filter((F.col("time") >= since) & ((F.col("time") > since) | (F.col("event_id") >= edge.event_id))).distinct()
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     st.write_partitioned(top, staging)
     st.swap_partitions(spark, path, staging, sorted(set(dates) | set(st.list_dates(spark, staging))))

@@ -102,7 +102,8 @@ def swap_partitions(spark: SparkSession, table: str, staging: str, dates: list[d
 
     Each swap renames the live folder aside, renames the staged folder into place and
     only then deletes the old files, so a date is never doubled and is absent only
-    between two renames.  A staged date with no folder (no rows) removes the live one."""
+    between two renames.  When a rename fails, the live folder is put back and the swap stops with an error.
+    A staged date with no folder (no rows) removes the live one."""
     fs, _, jvm = _fs(spark, table)
     Path = jvm.org.apache.hadoop.fs.Path
     token = uuid.uuid4().hex
@@ -111,10 +112,11 @@ def swap_partitions(spark: SparkSession, table: str, staging: str, dates: list[d
         new = Path(partition_path(staging, d))
         old = Path(f"{table.rstrip('/')}/_old_{token}_{d.isoformat()}")
         had_live = fs.exists(live)
-        if had_live:
-            fs.rename(live, old)
-        if fs.exists(new):
-            fs.rename(new, live)
+        if had_live and not fs.rename(live, old):
+            raise OSError(f"{live} could not be moved aside; it is unchanged")
+        if fs.exists(new) and not fs.rename(new, live):
+            back = not had_live or fs.rename(old, live)
+            raise OSError(f"{new} could not be moved into place; the old rows are at {live if back else old}")
         if had_live:
             fs.delete(old, True)
 

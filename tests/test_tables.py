@@ -5,11 +5,13 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import AS_OF, event, events_df, ts
 from eventide.operators import events as E
 from eventide.plans import tables as pt
+from eventide.session import run_folder
 from eventide.sources import store as st
 from eventide.sources import tables as src
 
@@ -159,3 +161,26 @@ def test_csv_export_keeps_empty_text_apart_from_null(spark, tmp_folder):
     df = spark.createDataFrame(rows, "name string, n int")
     back = tables.read_csv_export(spark, tables.export(df, f"{tmp_folder}/csv", "csv"), df.schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_a_failed_swap_keeps_the_old_rows(spark, monkeypatch):
+    """The second of the two renames fails, as it may on a full or unreachable disk."""
+    root = run_folder(spark, "test_swap")
+    day = "timestamp'2026-09-01 12:00:00' as time"
+    st.write_partitioned(spark.range(5).selectExpr("id", day), f"{root}/live")
+    st.write_partitioned(spark.range(9).selectExpr("id", day), f"{root}/staged")
+    real = st._fs(spark, root)[0]
+
+    class Failing:
+        exists, delete = real.exists, real.delete
+
+        def rename(self, source, target):
+            return "staged" not in str(source) and real.rename(source, target)
+
+    with monkeypatch.context() as m:
+        m.setattr(st, "_fs", lambda s, path, fs=st._fs: (Failing(), *fs(s, path)[1:]))
+        with pytest.raises(OSError):
+            st.swap_partitions(spark, f"{root}/live", f"{root}/staged", [dt.date(2026, 9, 1)])
+    assert st.read_partitioned(spark, f"{root}/live").count() == 5
+    st.swap_partitions(spark, f"{root}/live", f"{root}/staged", [dt.date(2026, 9, 1)])
+    assert st.read_partitioned(spark, f"{root}/live").count() == 9
