@@ -15,6 +15,7 @@ Conventions shared by every operator here:
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -209,7 +210,7 @@ NAMED_METRICS = {
     "unique_visitors": lambda: F.count_distinct("user_id"),
     "active_users": lambda: F.count_distinct("user_id"),
     "events": lambda: F.count(F.lit(1)),
-    "error_rate": lambda: F.count_if(F.col("event_type") == "error") / F.count(F.lit(1)) * 100,
+    "error_rate": lambda: F.try_divide(F.count_if(F.col("event_type") == "error"), F.count(F.lit(1))) * 100,
 }
 
 
@@ -219,6 +220,30 @@ def named_metric(name: str) -> Column:
     return NAMED_METRICS[name]().alias(name)
 
 
+def _by_metric(df: DataFrame, metrics: Sequence[str], **keys: Column) -> DataFrame:
+    """One row for each group and metric: the ``keys``, ``metric`` and ``value``.  A rate without events is NULL."""
+    groups = df.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(*[named_metric(m) for m in metrics])
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+    return groups.select(*keys, each.alias("m")).select(*keys, "m.*")
+
+
+def named_metric_reports(ev: DataFrame, as_of, metrics: Sequence[str] = ("pageviews", "unique_visitors", "error_rate"), k: int = 10) -> DataFrame:
+    """Four reports on each of the named ``metrics``: the ``k`` pages with the highest value in a week (``top``), values by hour and
+    page over a day (``timeseries``), by day over a week (``trend``), and one value for the last five minutes (``realtime``)."""
+    cols = ["event_type", "user_id", "page"]
+    week = _narrow(ev, cols, tu.trailing("time", "7d", as_of))
+    day = _narrow(ev, cols, tu.closed_range("time", tu.relative_bound("now-24h", as_of), tu.relative_bound("now", as_of)))
+    now = _narrow(ev, cols, tu.trailing("time", "5m", as_of))
+    best = Window.partitionBy("metric").orderBy(F.desc("value"), "page")
+    top = _by_metric(week.filter("page is not null"), metrics, page=F.col("page")).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    parts = {"top": top, "timeseries": _by_metric(day, metrics, bucket=F.date_trunc("hour", "time"), page=F.col("page")),
+             "trend": _by_metric(week, metrics, bucket=F.date_trunc("day", "time")), "realtime": _by_metric(now, metrics)}
+    kinds = {"bucket": "timestamp", "page": "string", "rank": "int"}
+    rows = [df.select(F.lit(name).alias("report"), "metric", *[F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()], "value")
+            for name, df in parts.items()]
+    return reduce(DataFrame.union, rows)
+
+
 # ---------------------------------------------------------------- whole-log rollups
 
 

@@ -191,6 +191,29 @@ SELECT date_trunc('hour', t) AS bucket, count(*) FILTER (WHERE event_type = 'pag
 FROM ev WHERE t BETWEEN {_NOW} - INTERVAL 24 HOUR AND {_NOW} GROUP BY 1 ORDER BY 1"""
 
 
+def named_metric_reports(spark, base, as_of=AS_OF):
+    """Top pages, time series, trend and current value of page views, unique visitors and error rate."""
+    return E.named_metric_reports(_ev(spark, base), as_of)
+
+
+_METRICS = """count(*) FILTER (WHERE event_type = 'page_view')::DOUBLE AS pageviews, count(DISTINCT user_id)::DOUBLE AS unique_visitors,
+         count(*) FILTER (WHERE event_type = 'error') / nullif(count(*), 0) * 100 AS error_rate"""
+_EACH_METRIC = "UNPIVOT INCLUDE NULLS (value FOR metric IN (pageviews, unique_visitors, error_rate))"
+NAMED_METRIC_REPORTS_SQL = f"""WITH {_EV},
+week AS (SELECT * FROM ev WHERE t > {_NOW} - INTERVAL 7 DAY AND t <= {_NOW}),
+top AS (SELECT page, {_METRICS} FROM week WHERE page IS NOT NULL GROUP BY 1),
+hours AS (SELECT date_trunc('hour', t) AS bucket, page, {_METRICS} FROM ev
+          WHERE t BETWEEN {_NOW} - INTERVAL 24 HOUR AND {_NOW} GROUP BY 1, 2),
+days AS (SELECT date_trunc('day', t) AS bucket, {_METRICS} FROM week GROUP BY 1),
+now_ AS (SELECT {_METRICS} FROM ev WHERE t > {_NOW} - INTERVAL 5 MINUTE AND t <= {_NOW})
+SELECT 'top' AS report, metric, NULL::TIMESTAMP AS bucket, page,
+       (row_number() OVER (PARTITION BY metric ORDER BY value DESC, page))::INT AS rank, value
+FROM (FROM top {_EACH_METRIC}) QUALIFY rank <= 10
+UNION ALL SELECT 'timeseries', metric, bucket, page, NULL, value FROM (FROM hours {_EACH_METRIC})
+UNION ALL SELECT 'trend', metric, bucket, NULL, NULL, value FROM (FROM days {_EACH_METRIC})
+UNION ALL SELECT 'realtime', metric, NULL, NULL, NULL, value FROM (FROM now_ {_EACH_METRIC})"""
+
+
 def entity_timeline(spark, base, as_of=AS_OF):
     """Last seven days of events of the most active user, newest first."""
     return E.entity_timeline(_ev(spark, base), as_of)
