@@ -25,7 +25,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 RULES = [
     ("length", "n_words < 50", "n_words >= 100"),
     ("symbols", "n_symbols >= 0.15 * n_words", "n_symbols <= 0.02 * n_words"),
-    ("letters", "n_letters < 0.9 * word_chars", "n_letters >= 0.95 * word_chars"),
+    ("letters", "n_marks > 0.1 * word_chars", "n_marks <= 0.05 * word_chars"),
     ("repeated_lines", "n_dup_lines >= 0.3 * n_lines and n_dup_lines > 2", "n_lines > 2 and n_dup_lines <= 0.05 * n_lines"),
     ("repeated_words", "n_repeat_words >= 0.45 * n_words", "n_repeat_words <= 0.2 * n_words"),
     ("capitals", "n_capitals >= 0.5 * word_chars", "n_capitals <= 0.15 * word_chars"),
@@ -68,13 +68,13 @@ def measures(docs: DataFrame) -> DataFrame:
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))).alias("lines"),
             _covered(words).alias("n_repeat_words"), F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]")).cast("long").alias("n_letters"))
+            F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]")).cast("long").alias("n_marks"))
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     return (docs.select("doc_id", let(words, lambda w: measured(w, text)).alias("m"))
             .select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", F.col("m.lines.again").alias("n_dup_lines"),
-                    "m.n_repeat_words", F.col("m.lines.n").alias("n_lines"), "m.n_capitals", "m.n_letters"))
+                    "m.n_repeat_words", F.col("m.lines.n").alias("n_lines"), "m.n_capitals", "m.n_marks"))
 
 
 def votes() -> list[Column]:
