@@ -108,15 +108,31 @@ def evaluate_minutes(rules: DataFrame, sums: DataFrame, first_tick, last_tick) -
                         "mean_value", "firing")
 
 
-def evaluate_rules(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
-    """Evaluate enabled rules over raw samples, of which only those are read that a rule's window can reach."""
+def samples_in_reach(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
+    """The samples that the window of an enabled rule reaches from some tick in the range; older files are not read."""
     longest = max(0, rules.filter("enabled").agg(F.max("window_minutes")).first()[0] or 0)
     first, last = (minute * 60_000_000 for minute in (int(tu.instant(first_tick).timestamp()) // 60 - longest - 1,
                                                       int(tu.instant(last_tick).timestamp()) // 60 + 1))
-    near = samples.filter(F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    return samples.filter(F.col("time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+
+
+def evaluate_rules(rules: DataFrame, samples: DataFrame, first_tick, last_tick) -> DataFrame:
+    """Evaluate enabled rules over raw samples, of which only those are read that a rule's window can reach."""
+    near = samples_in_reach(rules, samples, first_tick, last_tick)
     return evaluate_minutes(rules, minute_sums(near), first_tick, last_tick)
 
 
+def state_changes(seg: DataFrame, open_alerts: DataFrame) -> DataFrame:
+    """Where rules begin or stop firing: alert_id, kind ('triggered' or 'resolved'), occurred_at and the mean at that tick.
+
+    ``open_alerts`` holds the ``alert_id`` of every rule that was firing before the first segment."""
+    was_open = open_alerts.select(F.col("alert_id").alias("rule_id"), F.lit(True).alias("was_open"))
+    before = F.coalesce(F.lag("firing").over(Window.partitionBy("rule_id").orderBy("m0")), "was_open", F.lit(False))
+    return (seg.join(was_open, "rule_id", "left").withColumn("before", before).filter("firing != before")
+               .select(F.col("rule_id").alias("alert_id"), F.when(F.col("firing"), "triggered").otherwise("resolved").alias("kind"),
+                       F.timestamp_micros(F.col("m0") * F.lit(MINUTE)).alias("occurred_at"), F.col("mean_value").alias("metric_value")))
+
+
 def firing_runs(seg: DataFrame, last_tick) -> DataFrame:
     """Episodes from segments: maximal runs of consecutive firing ticks per rule.
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from eventide.functions import timeutil as tu
 
 DATE_COL = "date"
+#: Begins the names of files that are being replaced; Spark's readers skip names that begin with ``_``.
+HIDDEN = "_replaced-"
 
 
 def with_date(df: DataFrame, time_col: str = "time") -> DataFrame:
@@ -73,6 +75,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sorted names of the files and folders in ``path`` that begin with ``prefix``."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(n for n in (s.getPath().getName() for s in fs.listStatus(p)) if n.startswith(prefix)) if fs.exists(p) else []
+
+
 def list_dates(spark: SparkSession, path: str) -> list[date]:
     """Dates of the ``date=YYYY-MM-DD`` partition folders under ``path``."""
     fs, p, _ = _fs(spark, path)
@@ -121,6 +129,56 @@ def swap_partitions(spark: SparkSession, table: str, staging: str, dates: list[d
             fs.delete(old, True)
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> bool:
+    """Make a finished folder visible as ``target`` by one rename; False if there is one already, which stays as it is.
+
+    Give ``staged`` a name that begins with ``_``: should two writers pass the check at once, the later folder ends up
+    inside the earlier one, where Spark's readers skip it."""
+    fs, p, jvm = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    return not fs.exists(p) and fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
+
+
+def replace_files(spark: SparkSession, staging: str, files: list[str]) -> None:
+    """Put the files under ``staging`` in the place of ``files`` (full paths) of a partitioned table.
+
+    Works partition by partition: the old files get a hidden name, the new ones are moved in, then the old ones are
+    deleted.  If a rename fails, the old files of that partition are shown again and an error is raised."""
+    fs, _, jvm = _fs(spark, staging)
+    Path = jvm.org.apache.hadoop.fs.Path
+    folders: dict[str, list] = {}
+    for name in files:
+        folders.setdefault(str(Path(name).getParent()), []).append(Path(name))
+
+    def move(source, target):
+        if not fs.rename(source, target):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    for folder, old in folders.items():
+        staged = Path(staging, Path(folder).getName())
+        new = [s.getPath() for s in fs.listStatus(staged)] if fs.exists(staged) else []
+        moved = []
+        try:
+            for source, target in [(f, Path(folder, HIDDEN + f.getName())) for f in old] + [
+                    (f, Path(folder, f.getName())) for f in new if not f.getName().startswith(("_", "."))]:
+                move(source, target)
+                moved.append((source, target))
+        except Exception:
+            for source, target in reversed(moved):
+                move(target, source)
+            raise
+        for f in old:
+            fs.delete(Path(folder, HIDDEN + f.getName()), False)
+        if not fs.listStatus(Path(folder)):
+            fs.delete(Path(folder), False)
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Old files that a stopped :func:`replace_files` left in a table: hidden from readers, but still on disk."""
+    fs, _, jvm = _fs(spark, path)
+    return [str(s.getPath()) for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/{HIDDEN}*")) or []]
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this package created (staging areas)."""
     fs, p, _ = _fs(spark, path)

@@ -5,10 +5,10 @@ repeated keys."""
 import pytest
 
 from conftest import data_dir, duck_for, duck_rows, rows_of
-from eventide.plans import reports, tables
+from eventide.plans import notifications, privacy, reports, tables
 
 CASES = []
-for module in (reports, tables):
+for module in (notifications, privacy, reports, tables):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             fn = getattr(module, name[:-4].lower(), None)
