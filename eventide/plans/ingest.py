@@ -2,15 +2,18 @@
 
 Each job validates its route's requests, writes accepted rows to their table
 (partitioned by UTC date), writes rejected requests with their reason to a
-quarantine table, and returns its result read back from storage.  Every write
-replaces exactly the dates it covers, so rerunning a job after a failure rewrites the
-same rows instead of adding them twice.
+quarantine table, and returns its result read back from storage.  The jobs of a single
+route append: given the ``root`` of an earlier run they add what is new in the log.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators import ingest as ig
 from eventide.session import concurrently, run_folder, use_utc
@@ -28,75 +31,67 @@ def _quarantine(requests: DataFrame, checked: DataFrame, path: str) -> None:
     st.write_partitioned(q, path, "received_at")
 
 
-def _store(spark: SparkSession, requests: DataFrame, checked: DataFrame, root: str, cols: list[str],
-           table: str) -> None:
-    """Write the checked requests once, then the accepted rows and the quarantine
-    from that fixed copy, as two concurrent jobs."""
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
-    fixed = spark.read.parquet(f"{root}/checked")
-    concurrently(
-        lambda: st.write_partitioned(fixed.filter(F.col("reason").isNull()).select(*cols), f"{root}/{table}"),
-        lambda: _quarantine(requests, fixed, f"{root}/quarantine"),
-    )
-
-
-def _read_back(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
-    return st.read_partitioned(spark, path).select(*cols)
-
-
-def ingest_single_events(spark, base):
-    """Accepted single-event requests as event rows; rejected ones quarantined."""
+def stored(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """One table of all finished loads at ``root``."""
+    if not st.list_names(spark, root, "load="):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/load=*/table={table}").select(*schema.names)
+
+
+def append(requests: DataFrame, root: str, check: Callable[[DataFrame], DataFrame], accepted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the requests that no earlier load holds to the tables at ``root``; return the whole table of accepted rows.
+
+    ``check`` gives each request's fields and ``reason`` (NULL when accepted), ``accepted`` the rows to store.  A load
+    writes ``events`` and ``quarantine`` by date, ``stored`` (rows per accepted request) and ``checked`` (the requests it
+    dealt with), then shows all of them by one rename.  So earlier rows stay, a stopped load leaves nothing to be read, and
+    a repeated one adds nothing."""
+    spark = requests.sparkSession
+    known = stored(spark, root, "checked", T.StructType([T.StructField("request_id", T.LongType())]))
+    loads = st.list_names(spark, root, "load=")
+    new = requests.join(known, "request_id", "left_anti") if loads else requests
+    staged = f"{root}/_{uuid.uuid4().hex}"
+    check(new).write.parquet(f"{staged}/table=checked")
+    fixed = spark.read.parquet(f"{staged}/table=checked")
+    rows = accepted(fixed.filter(F.col("reason").isNull()))
+    if not fixed.isEmpty():
+        concurrently(lambda: st.write_partitioned(rows, f"{staged}/table=events"),
+                     lambda: rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_stored")).write.parquet(f"{staged}/table=stored"),
+                     lambda: _quarantine(new, fixed, f"{staged}/table=quarantine"))
+        if not st.publish(spark, staged, f"{root}/load={len(loads):08d}"):
+            raise RuntimeError("another load finished meanwhile; run this one again")
+    return stored(spark, root, "events", rows.schema)
+
+
+def _ingest(spark: SparkSession, base: str, route: str, root: str | None, check, accepted) -> DataFrame:
     use_utc(spark)
-    root = run_folder(spark, "ingest_event")
-    req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_EVENT)
-    _store(spark, req, ig.single_events(req), root, EVENT_OUT, "events")
-    return _read_back(spark, f"{root}/events", EVENT_OUT)
+    requests = src.requests(spark, base).filter(F.col("route") == route)
+    return append(requests, root or run_folder(spark, "ingest"), check, accepted)
 
 
-BATCH_OUT = ig.STORED
+def ingest_single_events(spark, base, root=None):
+    """Accepted single-event requests as event rows; rejected ones quarantined."""
+    return _ingest(spark, base, ig.ROUTE_EVENT, root, ig.single_events, lambda good: good.select(*EVENT_OUT))
 
 
-def ingest_event_batches(spark, base):
+def ingest_event_batches(spark, base, root=None):
     """Items of fully valid batch requests as event rows; the rest quarantined."""
-    use_utc(spark)
-    root = run_folder(spark, "ingest_batch")
-    req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_BATCH)
-    checked = ig.event_batches(req)
-    staged = f"{root}/checked"
-    checked.write.parquet(staged)
-    checked = spark.read.parquet(staged)
-    concurrently(
-        lambda: st.write_partitioned(ig.batch_items(checked).select(*BATCH_OUT), f"{root}/events"),
-        lambda: (checked.filter(F.col("reason").isNull())
-                        .select("request_id", F.size("items").cast("bigint").alias("items_stored"))
-                        .write.parquet(f"{root}/stored_per_request")),
-        lambda: _quarantine(req, checked, f"{root}/quarantine"),
-    )
-    return _read_back(spark, f"{root}/events", BATCH_OUT)
+    return _ingest(spark, base, ig.ROUTE_BATCH, root, ig.event_batches, lambda good: ig.batch_items(good).select(*ig.STORED))
 
 
 METRIC_OUT = ["request_id", "time", "metric_name", "metric_value", "tags", "dimensions"]
 
 
-def ingest_metric_samples(spark, base):
+def ingest_metric_samples(spark, base, root=None):
     """Accepted metric requests as metric samples; the rest quarantined."""
-    use_utc(spark)
-    root = run_folder(spark, "ingest_metric")
-    req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_METRIC)
-    _store(spark, req, ig.metric_requests(req), root, METRIC_OUT, "metrics")
-    return _read_back(spark, f"{root}/metrics", METRIC_OUT)
+    return _ingest(spark, base, ig.ROUTE_METRIC, root, ig.metric_requests, lambda good: good.select(*METRIC_OUT))
 
 
 LENIENT_OUT = ["request_id", "time", "event_type", "user_id", "value"]
 
 
-def ingest_lenient_events(spark, base):
+def ingest_lenient_events(spark, base, root=None):
     """Demo-route events stored with defaults; only non-object bodies are quarantined."""
-    use_utc(spark)
-    root = run_folder(spark, "ingest_lenient")
-    req = src.requests(spark, base).filter(F.col("route") == ig.ROUTE_LENIENT)
-    _store(spark, req, ig.lenient_events(req), root, LENIENT_OUT, "events")
-    return _read_back(spark, f"{root}/events", LENIENT_OUT)
+    return _ingest(spark, base, ig.ROUTE_LENIENT, root, ig.lenient_events, lambda good: good.select(*LENIENT_OUT))
 
 
 def register_alert_rules(spark, base):
