@@ -584,6 +584,23 @@ SELECT symbol, t AS "time", n AS trades_at_time,
 FROM p"""
 
 
+def daily_trading_profit(spark, base):
+    """Daily profit and loss of every traded symbol, open positions valued at the closing price."""
+    return se.daily_profit(_ms(spark, base))
+
+
+DAILY_TRADING_PROFIT_SQL = """WITH ms AS (SELECT DISTINCT * FROM metric_samples WHERE metric_name = 'trade_price'),
+tr AS (SELECT tags->>'$.symbol' AS symbol, "time" AT TIME ZONE 'UTC' AS t, metric_value AS price, CAST(dimensions->>'$.qty' AS DECIMAL(9, 0)) AS qty
+       FROM ms WHERE json_valid(tags) AND json_type(tags, '$.symbol') = 'VARCHAR'
+         AND json_valid(dimensions) AND json_type(dimensions, '$.qty') IN ('BIGINT', 'UBIGINT')),
+days AS (SELECT symbol, CAST(unnest(range(min(t)::DATE, (SELECT max(t)::DATE + 1 FROM tr), INTERVAL 1 DAY)) AS DATE) AS "day" FROM tr GROUP BY 1),
+held AS (SELECT symbol, "day", arg_max(price, (t, price)) AS "close", sum(qty) AS position, sum(qty * price) AS paid
+         FROM days JOIN tr USING (symbol) WHERE t::DATE <= "day" GROUP BY 1, 2),
+worth AS (SELECT *, CAST(position AS DECIMAL(9, 0)) * "close" - paid AS total_profit FROM held)
+SELECT symbol, "day", "close", CAST(position AS BIGINT) AS position,
+       total_profit - coalesce(lag(total_profit) OVER (PARTITION BY symbol ORDER BY "day"), 0) AS profit, total_profit FROM worth"""
+
+
 def moving_average(spark, base):
     """Trailing one-hour average of CPU usage per host at every sample time."""
     return se.moving_average(_ms(spark, base))
