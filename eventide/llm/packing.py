@@ -13,6 +13,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ def pack_lengths(pieces: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhea
     """The sequence of each piece, and the final length of each sequence.  No piece may exceed the longest length."""
     order = np.argsort(-pieces, kind="stable")
     sizes = pieces[order]
+    falling = -sizes
     left = np.append(np.cumsum(sizes[::-1])[::-1], 0)  # tokens from each place in the order to the end
     bins, used, size = np.zeros(len(pieces), np.int64), [], []
     room, stacks, free = [], {}, 0  # distinct amounts of free space, the sequences with each, and their sum
@@ -39,7 +41,7 @@ def pack_lengths(pieces: np.ndarray, lengths: tuple[int, ...] = LENGTHS, overhea
             free -= space
         else:
             def cost(length, n=n, at=at):
-                fitting = left[max(at + 1, int(np.searchsorted(-sizes, n - length)))]
+                fitting = left[max(at + 1, int(np.searchsorted(falling, n - length)))]
                 return (length + overhead) / (n + min(length - n, max(0, fitting - free))), length
 
             chosen, space = len(used), min((x for x in lengths if x >= n), key=cost)
@@ -67,14 +69,17 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, overhead: int = OV
     texts = docs.where(F.octet_length("text") > 0)
     total = texts.agg(F.sum(F.ceil((F.octet_length("text") + 1) / longest))).first()[0] or 0
     groups = max(1, -(-int(total) // per_group))
-    piece = F.explode(F.sequence(F.lit(0), (F.ceil((F.octet_length("text") + 1) / longest) - 1).cast("int"))).alias("piece")
-    pieces = (texts.select("doc_id", data.alias("data"), piece)
-              .select("doc_id", (F.col("piece") * longest).cast("long").alias("start"), F.expr(f"substring(data, piece * {longest} + 1, {longest})").alias("tokens"))
+    places = F.sequence(F.lit(0), (F.ceil((F.octet_length("text") + 1) / longest) - 1).cast("int"))
+    # the outer array makes a text's bytes a value of their own, built once and not again for each piece
+    cut = F.transform(F.array(data), lambda whole: F.transform(places, lambda at: whole.substr(at * longest + 1, F.lit(longest))))[0]
+    cut = F.when(F.octet_length("text") < longest, F.array(data)).otherwise(cut)
+    pieces = (texts.select("doc_id", F.posexplode(cut).alias("piece", "tokens"))
+              .select("doc_id", (F.col("piece") * longest).cast("long").alias("start"), "tokens")
               .withColumn("part", F.pmod(F.xxhash64("doc_id", "start", F.xxhash64("tokens")), F.lit(groups))))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
-        sizes = np.array([len(t) for t in table["tokens"].to_pylist()], np.int64)
+        sizes = pc.binary_length(table["tokens"]).to_numpy().astype(np.int64)
         bins, length = pack_lengths(sizes, lengths, overhead)
         order = np.argsort(bins, kind="stable")
         ends = np.cumsum(np.bincount(bins, minlength=len(length)))

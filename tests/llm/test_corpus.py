@@ -2,12 +2,14 @@
 
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, packing, pii, quality_model, quality_rules,
                           suffix_dedup, toxicity)
@@ -140,6 +142,13 @@ def test_packing_loses_nothing(odd):
     assert len(parts[5]) == 2 and None in parts
 
 
+def test_time_of_packing_grows_no_faster_than_a_text(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("abcdefg "), 4 << 20).alias("text"))
+    start = time.monotonic()
+    assert packing.pack(docs).agg(F.sum("n_tokens")).first()[0] == (32 << 20) + 1
+    assert time.monotonic() - start < 40
+
+
 def test_personal_data_patterns_and_mask():
     text = "to a.b@c.de, 10.0.0.1, 999.1.1.1, 4111 1111 1111 1111, +49 (30) 1234-567"
     assert pii.listed(pii.base_spans(text)) == "email:3:11,ip:13:21,card:34:53,phone:55:72"
