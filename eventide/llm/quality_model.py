@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, per_value: int = PER_VALUE, unlabe
     known = labels.where("quality in (0, 1)")
     share = known.agg(F.avg("quality")).first()[0]
     sample = labelled_sample(docs, known, "quality", per_value, COLUMNS).toArrow()
-    pool = hashed_sample(docs.join(known.select("doc_id"), "doc_id", "left_anti"), unlabelled, COLUMNS).toArrow()
+    pool = hashed_sample(docs, unlabelled, COLUMNS, without=known).toArrow()
     views, pools = ([np.vstack([np.zeros((0, 261), np.float32), *map(text_view, pieces(t["text"].combine_chunks()))]), page_view(t)] for t in (sample, pool))
     return cotrain(views, sample["label"].to_numpy().astype(float), pools, 0.5 if share is None else float(share))
 

@@ -41,8 +41,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
     return rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select(*columns, "label")
 
 
-def hashed_sample(docs: DataFrame, rows: int, columns: list[str]) -> DataFrame:
-    """At most about ``rows`` of ``docs`` (those with the smallest hash of their ``doc_id``), with ``columns``."""
+def hashed_sample(docs: DataFrame, rows: int, columns: list[str], without: DataFrame | None = None) -> DataFrame:
+    """At most about ``rows`` of ``docs`` (those with the smallest hash of their ``doc_id``), with ``columns``.
+
+    Rows whose ``doc_id`` is in ``without`` are left out.  Only ids are compared and ranked; texts are read for the chosen ids."""
     docs = docs.where(F.col("doc_id").isNotNull() & (F.length("text") <= TRAIN_CHARS))
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
+    ids = docs.select("doc_id")
+    if without is not None:
+        ids = ids.join(without.select("doc_id"), "doc_id", "left_anti")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
     return docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select(*columns).limit(rows)

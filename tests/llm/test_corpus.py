@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (chunk_dedup, decontaminate, jaccard_join, language, packing, pii, quality_model, quality_rules,
                           suffix_dedup, toxicity)
+from eventide.llm.samples import hashed_sample
 from eventide.llm.texts import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, digest string"
@@ -149,6 +150,16 @@ def test_time_of_packing_grows_no_faster_than_a_text(spark):
     assert time.monotonic() - start < 40
 
 
+def test_samples_shuffle_no_texts_but_those_chosen(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    known = spark.range(0, 40, 2).select(F.col("id").alias("doc_id"))
+    sample = hashed_sample(docs, 100, ["doc_id", "text"], without=known)
+    assert [r.doc_id for r in sample.collect()] == list(range(1, 40, 2))
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    anti = plan[plan.index("LeftAnti"):]
+    assert "Project [doc_id" in anti and "text" not in anti.split("Project [doc_id", 1)[1].split("]", 1)[0]
+
+
 def test_personal_data_patterns_and_mask():
     text = "to a.b@c.de, 10.0.0.1, 999.1.1.1, 4111 1111 1111 1111, +49 (30) 1234-567"
     assert pii.listed(pii.base_spans(text)) == "email:3:11,ip:13:21,card:34:53,phone:55:72"
