@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from helpers import AS_OF, event, events_df, metric, metrics_df, random_events, ts
 from eventide.functions import timeutil as tu
 from eventide.operators import behavior as bh
@@ -397,3 +398,15 @@ def test_anomalies_need_thirty_earlier_points_within_the_first_day(spark):
 def _far_out(values):
     import statistics
     return abs(values[-1] - statistics.fmean(values[:-1])) > 3 * statistics.stdev(values[:-1])
+
+
+def test_a_large_sample_table_is_shared_by_more_tasks_with_the_same_anomalies(spark, monkeypatch):
+    samples = spark.range(6_000).selectExpr(
+        "timestamp'2026-09-01' + make_interval(0, 0, 0, 0, 0, id) AS time", "'cpu' AS metric_name",
+        "CAST(IF(id % 997 = 996, 90, id % 7) AS DECIMAL(28,9)) AS metric_value",
+        "concat('{\"host\": \"h', id % 5, '\"}') AS tags", "CAST(NULL AS STRING) AS dimensions")
+    expected = rows_of(se.metric_anomalies(samples))
+    monkeypatch.setattr(se, "ROWS_PER_TASK", 200)
+    found = se.metric_anomalies(samples)
+    assert expected and rows_of(found) == expected
+    assert found.rdd.getNumPartitions() == 30
