@@ -21,12 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.staging import settled
+from eventide.llm.staging import LARGE_ROWS, settled
 from eventide.llm.texts import WORD_BYTE, Texts, mix, slices, span_hashes
 
 #: Occurrences that have entries of their own in the signatures.
 LEVELS = (1, 2, 4, 8)
 SLICE = 4 << 20
+#: Bytes of text that are split into terms at once, which takes many times their memory.
+TERM_BYTES = 512 << 10
+#: Pairs of a term and a document that are looked up at once.
+CELLS = 4 << 20
 #: Slots for each entry of the fullest document of a block; blocks hold documents of similar size.
 SLOTS_PER_ENTRY = 8
 #: Queries that are searched in one pass over the index.
@@ -36,7 +40,20 @@ FIRST_BLOCKS = 8
 
 
 def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of each text (as 64-bit hashes, text by text), their text and occurrences, and each text's length in terms."""
+    """The distinct terms of each text (as 64-bit hashes, text by text), their text and occurrences, and each text's length in terms.
+
+    Texts are taken in parts of at most ``TERM_BYTES`` (a longer text comes alone), so memory follows the parts."""
+    found, first = [], 0
+    while first < len(texts) or not found:
+        stop = max(first + 1, int(np.searchsorted(texts.offsets, texts.offsets[first] + TERM_BYTES, side="right")) - 1)
+        stop = min(stop, len(texts))
+        term, row, times, length = _terms(texts.part(first, stop))
+        found.append((term, row + first, times, length))
+        first = stop
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+
+def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     low = texts.lower()
     starts, ends, length = low.words(WORD_BYTE)
     found, row = span_hashes(low.prefix_sums(), starts, ends), np.repeat(np.arange(len(texts)), length)
@@ -85,7 +102,7 @@ def build(docs: DataFrame) -> DataFrame:
                 number += 1
 
     filled = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return settled(filled.mapInArrow(run, "number long, documents long, words long, ids binary, lengths binary, slots long, bitmaps binary, terms binary, times binary, ends binary"))
+    return settled(filled.mapInArrow(run, "number long, documents long, words long, ids binary, lengths binary, slots long, bitmaps binary, terms binary, times binary, ends binary"), LARGE_ROWS)
 
 
 def _query_blocks(items: DataFrame) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
@@ -155,11 +172,14 @@ def _search(index: DataFrame, every: np.ndarray, weight: np.ndarray, queries: li
         steps = [share(np.minimum(most, up), m) for up in (*(2 * level - 1 for level in LEVELS[:-1]), 1 << 32)]
         gains = [steps[0], *(b - a for a, b in zip(steps, steps[1:], strict=False))]
         bound = np.zeros((len(queries), len(ids)))
+        step = max(1, CELLS // 8 // max(1, len(every)))  # bytes of a bitmap, with eight documents each
         for level, gain in zip(LEVELS, gains, strict=True):
             one, two = _slots(every, level, slots)
-            held = np.unpackbits(bitmaps[one] & bitmaps[two], axis=1, count=len(ids)).astype(np.float64)
-            for q, own in enumerate(queries):
-                bound[q] += (weights[q] @ held[own]) * gain
+            for begin in range(0, bitmaps.shape[1], step):
+                cut = slice(begin * 8, min((begin + step) * 8, len(ids)))
+                held = np.unpackbits(bitmaps[one, begin: begin + step] & bitmaps[two, begin: begin + step], axis=1, count=cut.stop - cut.start)
+                for q, own in enumerate(queries):
+                    bound[q, cut] += (weights[q] @ held[own].astype(np.float64)) * gain[cut]
         wanted = (bound >= best.least[:, None]) & (bound > 0)
         rows = np.flatnonzero(wanted.any(0))
         if not len(rows):

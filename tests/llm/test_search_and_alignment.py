@@ -3,16 +3,19 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from math import floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from eventide.llm import lexical_search, token_alignment, vector_graph
+from eventide.llm.texts import Texts
 
 r = random.Random(4)
 VOCABULARY = ["".join(r.choice("aeioubdklmnrst") for _ in range(r.randint(2, 9))) for _ in range(300)]
@@ -136,3 +139,14 @@ def test_empty_tables(spark, docs):
     assert lexical_search.search(lexical_search.build(none), items).count() == 0
     assert lexical_search.search(lexical_search.build(docs), items.limit(0)).count() == 0
     assert vector_graph.search(*vector_graph.build(vectors), vectors).count() == 0
+
+
+def test_splitting_many_texts_into_terms_takes_little_memory():
+    texts = Texts(pa.array([" ".join(r.choices(VOCABULARY, k=500)) for _ in range(1_500)]))
+    lexical_search.terms(texts)
+    tracemalloc.start()
+    try:
+        lexical_search.terms(texts)
+        assert tracemalloc.get_traced_memory()[1] < 12 * len(texts.data)
+    finally:
+        tracemalloc.stop()
