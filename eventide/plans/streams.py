@@ -345,7 +345,8 @@ def _write_request_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Several tables come from one micro-batch: keep it for the duration of the
         # batch instead of validating and comparing its requests for every write.
-        batch.persist()
+        # Counting fills the copy; else the two sides of the next join would both validate.
+        batch.persist().count()
         marked = mark_retries(batch, f"{root}/accepted", F.col(sc.BATCH_COL) < batch_id).persist()
         try:
             _write_all(marked, batch_id)
@@ -364,18 +365,19 @@ def _write_request_batch(root: str):
                       .withColumn("v", ig.body_variant()))
         rows = ig.stored_rows(good)
 
+        # Without the rebalancing every task would write a file for each date it holds.
         def by_date_and_batch(df: DataFrame, path: str, time_col: str = "time") -> None:
-            (df.withColumn(st.DATE_COL, F.to_date(time_col)).withColumn("batch_id", F.lit(batch_id))
+            (st.with_date(df, time_col).hint("rebalance", st.DATE_COL).withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(st.DATE_COL, "batch_id").parquet(path))
 
         concurrently(
-            lambda: (st.with_date(request_keys(good), "received_at").write.mode("overwrite").partitionBy(st.DATE_COL)
+            lambda: (st.with_date(request_keys(good), "received_at").hint("rebalance", st.DATE_COL).write.mode("overwrite").partitionBy(st.DATE_COL)
                      .parquet(f"{root}/accepted/batch_id={batch_id}")),
             lambda: by_date_and_batch(rows["events"], f"{root}/events"),
             lambda: by_date_and_batch(rows["metrics"], f"{root}/metrics"),
             lambda: by_date_and_batch(rows["lenient_events"], f"{root}/lenient_events"),
-            lambda: rows["rules"].write.mode("overwrite").parquet(f"{root}/new_rules/batch_id={batch_id}"),
+            lambda: rows["rules"].hint("rebalance").write.mode("overwrite").parquet(f"{root}/new_rules/batch_id={batch_id}"),
             lambda: by_date_and_batch(marked.filter(F.col("status") == "rejected").select(*QUARANTINE),
                                       f"{root}/quarantine", "received_at"),
         )

@@ -250,6 +250,24 @@ def test_late_requests_are_stored(spark, tmp_folder):
     assert len(got) == 7 and spark.read.parquet(f"{tmp_folder}/lenient_events").count() == 6
 
 
+def test_requests_of_a_date_are_stored_together(spark, tmp_folder):
+    """However many tasks read a micro-batch, each date gets one small file per table.  Made-up requests."""
+    base = tempfile.mkdtemp(prefix="eventide-request-dates-")
+    os.makedirs(f"{base}/ingest_requests.parquet")
+    start = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    bodies = [(ig.ROUTE_LENIENT, "{}"), (ig.ROUTE_EVENT, '{"event_type": "a"}'), (ig.ROUTE_EVENT, "[]"),
+              (ig.ROUTE_METRIC, '{"metric_name": "m", "metric_value": 1}')]
+    for part in range(4):
+        rows = [(100 * part + 10 * day + i, start + dt.timedelta(days=day, hours=part), route, body, None, None)
+                for day in range(3) for i, (route, body) in enumerate(bodies)]
+        table = spark.createDataFrame(rows, "request_id long, received_at timestamp, route string, body string, ip_address string, user_agent string").toArrow()
+        pq.write_table(table.cast(_micros(table.schema)), f"{base}/ingest_requests.parquet/{part}.parquet")
+    assert ps.stream_ingest_requests(spark, base, root=tmp_folder).count() == 48
+    for name in ("accepted", "events", "metrics", "lenient_events", "quarantine"):
+        table = spark.read.parquet(f"{tmp_folder}/{name}")
+        assert (table.count(), len(table.inputFiles())) == (36 if name == "accepted" else 12, 3), name
+
+
 def _micros(schema):
     return pa.schema([pa.field(f.name, pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(f.type) else f.type) for f in schema])
 
